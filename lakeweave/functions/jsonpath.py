@@ -1,0 +1,12 @@
+"""Reading fields out of JSON text columns."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def json_field(text: Column, path: str, data_type: str | None = None) -> Column:
+    """Value at a JSONPath in ``text``, optionally cast (NULL when absent or not castable)."""
+    value = F.get_json_object(text, path)
+    return value.try_cast(data_type) if data_type else value
