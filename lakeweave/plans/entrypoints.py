@@ -31,7 +31,12 @@ from lakeweave.operators.history import versions_as_of
 from lakeweave.plans import governance, gold, reports, silver, telemetry
 from lakeweave.plans.retail import RetailModel
 from lakeweave.sources.lakehouse import row_counts
+from lakeweave.plans.refresh import log_refresh_telemetry, refresh_gold, refresh_silver
+from lakeweave.session import lakehouse_root
+from lakeweave.sources.audit import AuditLog
+from lakeweave.sources.lakehouse import Lakehouse
 from lakeweave.sources.raw import RawTables
+from lakeweave.streaming.ingest import ingest_topic, message_log_stream, read_bronze
 from lakeweave.sources.topic import INVENTORY_PAYLOAD, ORDER_PAYLOAD, decode, distinct_messages, message_problem
 
 DEFAULT_PIPELINE = "retail-gold"
@@ -420,3 +425,46 @@ def governance_report(spark, folder):
     m = _model(spark, folder)
     raw = m.raw
     return governance.governance_report(spark, raw["catalog_objects"], raw["object_tags"], raw["access_grants"], m.silver_customers)
+
+
+# ---- jobs that store tables ---------------------------------------------------------
+
+def _workspace(spark):
+    lakehouse = Lakehouse(spark, lakehouse_root(spark))
+    return lakehouse, AuditLog(spark, lakehouse.folder("audit", "audit_logs"))
+
+
+def silver_refresh(spark, folder):
+    lakehouse, audit = _workspace(spark)
+    return refresh_silver(spark, folder, lakehouse, audit)
+
+
+def gold_refresh(spark, folder):
+    lakehouse, audit = _workspace(spark)
+    refresh_silver(spark, folder, lakehouse, audit)
+    return refresh_gold(spark, lakehouse, audit, folder)
+
+
+def run_telemetry_audit(spark, folder, pipeline_name: str = DEFAULT_PIPELINE):
+    lakehouse, audit = _workspace(spark)
+    log_refresh_telemetry(RawTables(spark, folder)["run_events"], pipeline_name, audit, datetime.now(timezone.utc))
+    return audit.read()
+
+
+def _topic_ingest(spark, folder, topic, payload, target):
+    lakehouse, audit = _workspace(spark)
+    records = message_log_stream(spark, folder, "topic_messages.parquet")
+    path = lakehouse.folder("bronze", target)
+    clock = datetime.now(timezone.utc)
+    with audit.task("bronze_kafka_ingestion", target) as run:
+        result = ingest_topic(records, topic, payload, path, lakehouse.checkpoint(target), clock)
+        run.records_processed = result.rows_written
+    return read_bronze(spark, path)
+
+
+def orders_topic_ingest(spark, folder):
+    return _topic_ingest(spark, folder, "order-stream-v2", ORDER_PAYLOAD, "raw_orders")
+
+
+def inventory_topic_ingest(spark, folder):
+    return _topic_ingest(spark, folder, "inventory-stream-v2", INVENTORY_PAYLOAD, "raw_inventory")

@@ -6,6 +6,7 @@ calendar-day computation states its time zone explicitly.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,7 +61,12 @@ def lakehouse_root(spark: SparkSession) -> str:
         return f"{configured.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
     root = checkpoint_root(spark)
     if not root:
-        raise RuntimeError(
-            "No shared folder to write to: set spark.checkpoint.dir or lakeweave.lakehouse.root"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "No shared folder to write to: set spark.checkpoint.dir or lakeweave.lakehouse.root"
+            )
+        # A single-machine session: its local disk is the only disk, so a private folder
+        # there serves as the checkpoint directory.
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
     return f"{root.rstrip('/')}/lakeweave/run-{uuid.uuid4().hex[:12]}"

@@ -1,62 +1,90 @@
-"""Layered table storage: ``<root>/<layer>/<table>`` Parquet folders registered in the
-session catalog with a comment and properties.
-
-Writes replace a table's data and schema. A job never overwrites a table it reads in the
-same plan; history and snapshot jobs write a new folder and switch readers afterwards.
+"""Layered table storage under one root: ``<root>/<layer>/<table>``.
+
+Published tables are written as versions (``<root>/<layer>/<table>/v<n>``) and a small
+version log records each commit; readers take the latest committed version. Spark cannot
+overwrite a table it reads in the same plan, and a half-written overwrite would expose
+partial data, so a refresh writes a new version and switches readers only after it
+succeeded. The previous version stays readable, which is what change capture diffs.
+Each version is also registered in the session catalog with its comment and properties.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
 class Lakehouse:
-    LAYERS = ("bronze", "silver", "gold", "audit", "work")
-
     def __init__(self, spark: SparkSession, root: str, database_prefix: str = "lakeweave"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database_prefix = database_prefix
 
+    # plain folders (append-only bronze tables, checkpoints, audit log)
+    def folder(self, layer: str, name: str) -> str:
+        return f"{self.root}/{layer}/{name}"
+
+    def checkpoint(self, name: str) -> str:
+        return f"{self.root}/_checkpoints/{name}"
+
+    @property
+    def _versions(self) -> str:
+        return f"{self.root}/_versions"
+
+    def versions(self, layer: str, table: str) -> list[str]:
+        """Committed version paths of a table, oldest first."""
+        try:
+            log = self.spark.read.parquet(self._versions)
+        except Exception:
+            return []
+        rows = log.filter((F.col("layer") == layer) & (F.col("table") == table)).orderBy("version").collect()
+        return [r["path"] for r in rows]
+
     def path(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
+        versions = self.versions(layer, table)
+        if not versions:
+            raise FileNotFoundError(f"table {layer}.{table} has no committed version")
+        return versions[-1]
+
+    def exists(self, layer: str, table: str) -> bool:
+        return bool(self.versions(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))
 
-    def exists(self, layer: str, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(layer, table)).schema
-            return True
-        except Exception:
-            return False
+    def previous(self, layer: str, table: str) -> DataFrame | None:
+        versions = self.versions(layer, table)
+        return self.spark.read.parquet(versions[-2]) if len(versions) > 1 else None
 
     def write(
         self,
         df: DataFrame,
         layer: str,
         table: str,
-        mode: str = "overwrite",
         comment: str | None = None,
         properties: dict | None = None,
         cluster_by: list[str] | None = None,
-    ) -> str:
-        """Store ``df`` as a table and register its comment and properties."""
-        out = df
-        if cluster_by:
-            out = clustered(out, cluster_by)
-        path = self.path(layer, table)
-        out.write.mode(mode).parquet(path)
-        self.register(layer, table, comment, properties)
-        return path
-
-    def register(self, layer: str, table: str, comment: str | None, properties: dict | None) -> None:
+    ) -> int:
+        """Store ``df`` as the table's next version; returns the rows written."""
+        out = clustered(df, cluster_by) if cluster_by else df
+        version = time.time_ns() // 1000
+        path = f"{self.root}/{layer}/{table}/v{version}"
+        obs = Observation()
+        out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        self.spark.createDataFrame([(layer, table, version, path)], "layer string, table string, version long, path string").write.mode(
+            "append"
+        ).parquet(self._versions)
+        self.register(layer, table, path, comment, properties)
+        return int(obs.get.get("rows", 0))
+
+    def register(self, layer: str, table: str, path: str, comment: str | None, properties: dict | None) -> None:
         database = f"{self.database_prefix}_{layer}"
         name = f"{database}.{table}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        ddl = f"CREATE TABLE {name} USING parquet LOCATION '{self.path(layer, table)}'"
+        ddl = f"CREATE TABLE {name} USING parquet LOCATION '{path}'"
         if comment:
             ddl += " COMMENT '" + comment.replace("'", "\\'") + "'"
         if properties:
