@@ -20,11 +20,17 @@ QUANTILE_ACCURACY = 10_000
 COUNTRY_VOCABULARY = ("USA", "Canada", "Mexico")
 
 
+def money_sum(column: str):
+    """Sum of a money column, accumulated as an exact decimal so the result does not depend
+    on how rows are partitioned, returned as double."""
+    return F.sum(F.col(column).cast("decimal(38,10)")).cast("double")
+
+
 def revenue_by_region(sales: DataFrame) -> DataFrame:
     return sales.groupBy("data_region").agg(
         F.count(F.lit(1)).cast("long").alias("transactions"),
-        F.sum("total_revenue").alias("revenue"),
-        F.sum("total_profit").alias("profit"),
+        money_sum("total_revenue").alias("revenue"),
+        money_sum("total_profit").alias("profit"),
     )
 
 
@@ -35,8 +41,8 @@ def sales_by_store_month(sales: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).cast("long").alias("transactions"),
             F.sum("quantity").cast("long").alias("units"),
-            F.sum("total_revenue").alias("revenue"),
-            F.sum("total_profit").alias("profit"),
+            money_sum("total_revenue").alias("revenue"),
+            money_sum("total_profit").alias("profit"),
         )
     )
 
@@ -65,7 +71,7 @@ def top_products_by_region(sales: DataFrame, k: int = 10) -> DataFrame:
     The rank filter lets Spark limit each region's candidates inside each map task
     before the shuffle.
     """
-    per_product = sales.groupBy("data_region", "product_id").agg(F.sum("total_revenue").alias("revenue"))
+    per_product = sales.groupBy("data_region", "product_id").agg(money_sum("total_revenue").alias("revenue"))
     w = Window.partitionBy("data_region").orderBy(F.col("revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last())
     return (
         per_product.withColumn("rank", F.row_number().over(w))
@@ -99,7 +105,7 @@ def reorder_alerts(inventory: DataFrame) -> DataFrame:
 def customer_sales_summary(sales: DataFrame, customers: DataFrame) -> DataFrame:
     per_customer = sales.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("long").alias("transactions"),
-        F.sum("total_revenue").alias("revenue"),
+        money_sum("total_revenue").alias("revenue"),
     )
     cards = customers.select("customer_id", "member_card")
     return per_customer.join(cards, "customer_id", "left").select("customer_id", "member_card", "transactions", "revenue")
@@ -111,7 +117,7 @@ def sales_by_day_of_week(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     per_day = (
         sales.filter(F.col("transaction_date").isNotNull())
         .groupBy(utc_day(F.col("transaction_date")).alias("day"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("total_revenue").alias("rev"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("total_revenue").cast("decimal(38,10)")).alias("rev"))
     )
     days = calendar.select(
         F.try_to_date(F.col("calendar_date"), "M/d/yyyy").alias("day"), "day_of_week", "calendar_year"
@@ -119,7 +125,7 @@ def sales_by_day_of_week(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     one_per_day = days.groupBy("day").agg(F.min(F.struct("calendar_year", "day_of_week")).alias("_c"))
     joined = per_day.join(one_per_day, "day", "inner")
     return joined.groupBy(F.col("_c.calendar_year").alias("calendar_year"), F.col("_c.day_of_week").alias("day_of_week")).agg(
-        F.sum("n").cast("long").alias("transactions"), F.sum("rev").alias("revenue")
+        F.sum("n").cast("long").alias("transactions"), F.sum("rev").cast("double").alias("revenue")
     )
 
 
