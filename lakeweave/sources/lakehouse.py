@@ -15,6 +15,8 @@ import time
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakeweave.sources.raw import path_exists
+
 
 class Lakehouse:
     def __init__(self, spark: SparkSession, root: str, database_prefix: str = "lakeweave"):
@@ -35,10 +37,9 @@ class Lakehouse:
 
     def versions(self, layer: str, table: str) -> list[str]:
         """Committed version paths of a table, oldest first."""
-        try:
-            log = self.spark.read.parquet(self._versions)
-        except Exception:
+        if not path_exists(self.spark, self._versions):
             return []
+        log = self.spark.read.parquet(self._versions)
         rows = log.filter((F.col("layer") == layer) & (F.col("table") == table)).orderBy("version").collect()
         return [r["path"] for r in rows]
 
