@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from lakeweave.functions import utc_day, utc_month_start
 
-# Relative standard error of the distinct-customer sketch; 0.01 keeps estimates well
-# inside a 5% error band.
-DISTINCT_RSD = 0.01
+# Size of the distinct-customer sketch (log2 of its buckets). A DataSketches HLL sketch
+# counts small sets exactly (coupon list and set modes) and, once it switches to buckets,
+# has a relative standard error of about 1.04 / sqrt(2 ** 14) = 0.8%, so estimates stay well
+# inside a 5% band. Sketches merge, so Spark aggregates partially before the shuffle.
+DISTINCT_SKETCH_LG_K = 14
 # Rank accuracy of the revenue quantile sketch (rank error about n / accuracy).
 QUANTILE_ACCURACY = 10_000
 COUNTRY_VOCABULARY = ("USA", "Canada", "Mexico")
@@ -47,11 +49,12 @@ def sales_by_store_month(sales: DataFrame) -> DataFrame:
     )
 
 
-def approx_customers_by_store_month(sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_customers_by_store_month(sales: DataFrame, lg_k: int = DISTINCT_SKETCH_LG_K) -> DataFrame:
+    sketch = F.hll_sketch_agg(F.col("customer_id"), lg_k)
     return (
         sales.withColumn("month", utc_month_start(F.col("transaction_date")))
         .groupBy("store_id", "month")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("long").alias("approx_customers"))
+        .agg(F.hll_sketch_estimate(sketch).cast("long").alias("approx_customers"))
     )
 
 
