@@ -13,19 +13,13 @@ from pyspark.sql import functions as F
 # An optional minus sign followed by ASCII digits only.
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
-# Date text layouts understood by the loaders: pattern name -> (regex, group indexes of
-# year, month, day, hour, minute, second; None means zero).
+# Date text layouts understood by the loaders: pattern name -> whole-text regex. Parts
+# are then cut by position (ISO layouts) or split on '/' (US layout).
 _LAYOUTS = {
-    "yyyy-MM-dd": (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", (1, 2, 3, None, None, None)),
-    "yyyy-MM-dd HH:mm:ss": (
-        r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$",
-        (1, 2, 3, 4, 5, 6),
-    ),
-    "yyyy-MM-dd'T'HH:mm:ss": (
-        r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$",
-        (1, 2, 3, 4, 5, 6),
-    ),
-    "M/d/yyyy": (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", (3, 1, 2, None, None, None)),
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    "yyyy-MM-dd'T'HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
 }
 
 # Formats tried, in order, when landing sales, returns and inventory dates.
@@ -36,15 +30,20 @@ ISO_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss")
 
 
 def _layout_timestamp(text: Column, layout: str, zone: str) -> Column:
-    regex, groups = _LAYOUTS[layout]
-
-    def part(index):
-        if index is None:
-            return F.lit(0)
-        return F.regexp_extract(text, regex, index).cast("int")
-
-    y, mo, d, h, mi, s = (part(i) for i in groups)
-    return F.when(text.rlike(regex), F.try_make_timestamp(y, mo, d, h, mi, s, F.lit(zone)))
+    def cut(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
+
+    if layout == "M/d/yyyy":
+        parts = F.split(text, "/")
+        y, mo, d = parts[2].cast("int"), parts[0].cast("int"), parts[1].cast("int")
+        h = mi = sec = F.lit(0)
+    else:
+        y, mo, d = cut(1, 4), cut(6, 2), cut(9, 2)
+        if layout == "yyyy-MM-dd":
+            h = mi = sec = F.lit(0)
+        else:
+            h, mi, sec = cut(12, 2), cut(15, 2), cut(18, 2)
+    return F.when(text.rlike(_LAYOUTS[layout]), F.try_make_timestamp(y, mo, d, h, mi, sec, F.lit(zone)))
 
 
 def parse_timestamp(text: Column, formats=DATE_FORMATS, zone: str = "UTC") -> Column:

@@ -1,21 +1,20 @@
 """Deduplication with a stated, total choice of the surviving row.
 
-``first_per_key`` is an aggregation, not a window: Spark combines rows of a key inside
-each map task before the shuffle, so a key holding a large share of the input (a hot
-store, or the single NULL key) reaches the reducer as one row per task instead of
-being materialised whole in one task.
+``first_per_key`` filters ``row_number() == 1`` over a window partitioned by the key.
+Spark plans that with a partial ``WindowGroupLimit`` before the shuffle: each map task
+keeps only its best row per key, so a key holding a large share of the input (a hot
+store, or the single NULL key) reaches the reducer as one row per task instead of being
+materialised whole in one task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_NEGATABLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-
 
 @dataclass(frozen=True)
 class SortKey:
@@ -25,6 +24,12 @@ class SortKey:
     descending: bool = False
     nulls_last: bool = True
 
+    def expr(self) -> Column:
+        c = F.col(self.column)
+        if self.descending:
+            return c.desc_nulls_last() if self.nulls_last else c.desc_nulls_first()
+        return c.asc_nulls_last() if self.nulls_last else c.asc_nulls_first()
+
 
 def asc(column: str, nulls_last: bool = True) -> SortKey:
     return SortKey(column, False, nulls_last)
@@ -34,30 +39,14 @@ def desc(column: str, nulls_last: bool = True) -> SortKey:
     return SortKey(column, True, nulls_last)
 
 
-def _sort_fields(df: DataFrame, order: list[SortKey]) -> list[Column]:
-    types = {f.name: f.dataType for f in df.schema.fields}
-    fields = []
-    for i, key in enumerate(order):
-        col = F.col(key.column)
-        flag = col.isNull() if key.nulls_last else col.isNotNull()
-        if key.descending:
-            dtype = types[key.column]
-            if isinstance(dtype, T.TimestampType):
-                value = -F.unix_micros(col)
-            elif isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType)):
-                value = -col.cast("long")
-            elif isinstance(dtype, _NEGATABLE):
-                value = -col
-            elif isinstance(dtype, T.DateType):
-                value = -F.unix_date(col)
-            elif isinstance(dtype, T.BooleanType):
-                value = ~col
-            else:
-                raise TypeError(f"descending order is not supported for {key.column}: {dtype}")
-        else:
-            value = col
-        fields += [flag.alias(f"_null{i}"), value.alias(f"_key{i}")]
-    return fields
+def _orderable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.MapType):
+        return False
+    if isinstance(dtype, T.ArrayType):
+        return _orderable(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return all(_orderable(f.dataType) for f in dtype.fields)
+    return True
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[SortKey]) -> DataFrame:
@@ -66,8 +55,10 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[SortKey]) -> DataF
     Rows still tied after ``order`` are resolved by the remaining column values, so the
     result is deterministic.
     """
-    packed = F.struct(*_sort_fields(df, order), F.struct(*[F.col(c) for c in df.columns]).alias("_row"))
-    return df.groupBy(*keys).agg(F.min(packed).alias("_best")).select("_best._row.*")
+    named = set(keys) | {k.column for k in order}
+    rest = [f.name for f in df.schema.fields if f.name not in named and _orderable(f.dataType)]
+    w = Window.partitionBy(*keys).orderBy(*[k.expr() for k in order], *[F.col(c).asc_nulls_first() for c in rest])
+    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeweave.operators.dedup import first_per_key
+
 ORDER_TOPIC = "order-stream-v2"
 INVENTORY_TOPIC = "inventory-stream-v2"
 
@@ -28,7 +30,7 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 
 def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): repeated rows of a message log are copies."""
-    return log.dropDuplicates(MESSAGE_ID)
+    return first_per_key(log, MESSAGE_ID, [])
 
 
 def decode(messages: DataFrame, payload_ddl: str, keep_position: bool = False) -> DataFrame:
