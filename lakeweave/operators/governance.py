@@ -201,11 +201,13 @@ def mask_name_columns(df: DataFrame, user: str, ents: Entitlements) -> DataFrame
     return mask_columns(df, [c for c in NAME_COLUMNS if c in df.columns], NAME_MASK)
 
 
-def governed_read(df: DataFrame, ref: TableRef, user: str, tags: DataFrame, ents: Entitlements) -> DataFrame:
+def governed_read(
+    df: DataFrame, ref: TableRef, user: str, tags: DataFrame, ents: Entitlements, view_name: str | None = None
+) -> DataFrame:
     """One user's view of a table: all applicable row filters (AND), then all masks.
 
     Filters see unmasked values; where a name mask and a PII mask both apply, the name
-    mask wins.
+    mask wins. With ``view_name`` the result is also registered as a temporary view.
     """
     d = decide_access(df, ref, user, tags, ents)
     view = _apply_country(df, d, user, ents)
@@ -216,4 +218,7 @@ def governed_read(df: DataFrame, ref: TableRef, user: str, tags: DataFrame, ents
         masks.update({c: PII_MASK for c in d.pii_columns})
     if not d.name_exempt:
         masks.update({c: NAME_MASK for c in d.name_columns})
-    return view.select(*[F.lit(masks[c]).alias(c) if c in masks else F.col(c) for c in view.columns])
+    out = view.select(*[F.lit(masks[c]).alias(c) if c in masks else F.col(c) for c in view.columns])
+    if view_name:
+        out.createOrReplaceTempView(view_name)
+    return out

@@ -341,7 +341,11 @@ def _gov(spark, folder):
 
 
 def tag_assignment(spark, folder):
-    return effective_tags(RawTables(spark, folder)["object_tags"])
+    """Effective tags; rejected assignments are stored with their reason in a side table."""
+    tags = RawTables(spark, folder)["object_tags"]
+    lakehouse, _ = _workspace(spark)
+    lakehouse.write(rejected_tags(tags), "audit", "rejected_tag_assignments", "Tag assignments outside the vocabulary")
+    return effective_tags(tags)
 
 
 def rejected_tag_assignments(spark, folder):

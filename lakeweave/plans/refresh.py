@@ -12,6 +12,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeweave.operators.change_feed import change_feed
 from lakeweave.operators.quality import evaluate_rules, quarantined_rows, valid_rows
@@ -43,6 +44,15 @@ def refresh_silver(
         rules = silver.TRANSACTION_RULES
         lakehouse.write(evaluate_rules(model.staged_transactions, rules), "work", "staged_evaluated")
         evaluated = lakehouse.read("work", "staged_evaluated")
+        raw = model.raw
+        metrics = silver.expectation_metrics(evaluated, raw["raw_returns"], raw["raw_customers"], raw["raw_products"])
+        lakehouse.write(
+            metrics.withColumn("evaluated_at", F.lit(clock).cast("timestamp")),
+            "audit",
+            "expectation_results",
+            "Passed and failed rows per quality rule for the latest silver refresh",
+            {"quality": "audit"},
+        )
         outputs = {
             "silver_transactions": ("silver", valid_rows(evaluated, rules)),
             "quarantine_transactions": ("audit", quarantined_rows(evaluated, rules, clock)),

@@ -98,3 +98,28 @@ def test_audit_task_logs_failure_and_reraises(spark, tmp_path):
     assert rows["ok"].execution_status == "SUCCESS" and rows["ok"].records_processed == 5
     assert rows["bad"].execution_status == "FAILED" and rows["bad"].error_message == "boom"
     assert "ValueError" in rows["bad"].stack_trace and rows["bad"].end_time >= rows["bad"].start_time
+
+
+def test_external_csv_table_and_table_stream(spark, tmp_path):
+    from lakeweave.sources.external import register_csv_table
+    from lakeweave.streaming.ingest import table_stream
+
+    path = tmp_path / "returns.csv"
+    # A small returns file made up for the test.
+    path.write_text("return_date,product_id,quantity\n1997-01-02,1,3\n1997-01-03,2,x\n")
+    t = register_csv_table(spark, "returns_in_place", str(path))
+    assert t.count() == 2 and dict(t.dtypes)["product_id"] == "int"
+
+    table = str(tmp_path / "appends")
+    spark.createDataFrame([(1,)], "k int").write.parquet(f"{table}/b=0")
+    seen = []
+
+    def collect(batch, batch_id):
+        seen.append(batch.count())
+
+    for n in (1, 2):
+        q = table_stream(spark, table, spark.read.parquet(f"{table}/b=0").schema).writeStream.foreachBatch(collect)
+        q = q.option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start()
+        q.awaitTermination()
+        spark.createDataFrame([(n + 1,)], "k int").write.parquet(f"{table}/b={n}")
+    assert seen == [1, 1]
