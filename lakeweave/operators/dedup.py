@@ -39,13 +39,13 @@ def desc(column: str, nulls_last: bool = True) -> SortKey:
     return SortKey(column, True, nulls_last)
 
 
-def _orderable(dtype: T.DataType) -> bool:
+def orderable(dtype: T.DataType) -> bool:
     if isinstance(dtype, T.MapType):
         return False
     if isinstance(dtype, T.ArrayType):
-        return _orderable(dtype.elementType)
+        return orderable(dtype.elementType)
     if isinstance(dtype, T.StructType):
-        return all(_orderable(f.dataType) for f in dtype.fields)
+        return all(orderable(f.dataType) for f in dtype.fields)
     return True
 
 
@@ -56,7 +56,7 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[SortKey]) -> DataF
     result is deterministic.
     """
     named = set(keys) | {k.column for k in order}
-    rest = [f.name for f in df.schema.fields if f.name not in named and _orderable(f.dataType)]
+    rest = [f.name for f in df.schema.fields if f.name not in named and orderable(f.dataType)]
     w = Window.partitionBy(*keys).orderBy(*[k.expr() for k in order], *[F.col(c).asc_nulls_first() for c in rest])
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 

@@ -168,7 +168,7 @@ def _month(col: str) -> str:
 
 _STATE = "json_extract_string(details, '$.pipeline_state_change.state')"
 _EVENTS = "events AS (SELECT DISTINCT ON (id) * FROM run_events)"
-_ROWS = ("(CASE WHEN regexp_full_match(json_extract_string(details, '$.flow_progress.metrics.num_output_rows'), '-?[0-9]+') "
+_ROWS = ("(CASE WHEN try(json_type(details, '$.flow_progress.metrics.num_output_rows')) IN ('BIGINT', 'UBIGINT') "
          "THEN TRY_CAST(json_extract_string(details, '$.flow_progress.metrics.num_output_rows') AS BIGINT) END)")
 
 _VOCAB = """

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeweave.functions import utc_day, utc_month_start
+from lakeweave.functions import parse_timestamp, utc_day, utc_month_start
 
 # Size of the distinct-customer sketch (log2 of its buckets). A DataSketches HLL sketch
 # counts small sets exactly (coupon list and set modes) and, once it switches to buckets,
@@ -123,7 +123,7 @@ def sales_by_day_of_week(sales: DataFrame, calendar: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("total_revenue").cast("decimal(38,10)")).alias("rev"))
     )
     days = calendar.select(
-        F.try_to_date(F.col("calendar_date"), "M/d/yyyy").alias("day"), "day_of_week", "calendar_year"
+        utc_day(parse_timestamp(F.col("calendar_date"), ("M/d/yyyy",))).alias("day"), "day_of_week", "calendar_year"
     ).filter(F.col("day").isNotNull())
     one_per_day = days.groupBy("day").agg(F.min(F.struct("calendar_year", "day_of_week")).alias("_c"))
     joined = per_day.join(one_per_day, "day", "inner")

@@ -21,8 +21,6 @@ EXPECTATIONS = "$.flow_progress.data_quality.expectations"
 TERMINAL_FOR_STATUS = ("COMPLETED", "FAILED")
 TERMINAL_FOR_RUNS = ("COMPLETED", "FAILED", "CANCELED")
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
-
 
 def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["id"])
@@ -33,8 +31,16 @@ def _state() -> Column:
 
 
 def _long_at(path: str) -> Column:
-    text = F.get_json_object(F.col("details"), path)
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("long"))
+    """A JSON integer at ``path`` as a 64-bit integer; strings, decimals and absent
+    values are NULL."""
+    *parents, leaf = path.removeprefix("$.").split(".")
+    ddl = f"{leaf} bigint"
+    for name in reversed(parents):
+        ddl = f"{name} struct<{ddl}>"
+    value = F.from_json(F.col("details"), ddl)
+    for name in parents + [leaf]:
+        value = value[name]
+    return value
 
 
 def _latest(cond: Column, value: Column) -> Column:
