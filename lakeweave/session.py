@@ -12,18 +12,29 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job of the library is designed for: adaptive execution re-plans joins
-# (runtime broadcast of small sides, skew splitting) and coalesces small shuffle partitions.
+# (runtime broadcast of small sides, skew splitting) and coalesces small shuffle partitions
+# towards the advisory size, so the initial shuffle partition count only needs to be large
+# enough for the biggest shuffle (see ``shuffle_partitions_for``).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
-    "spark.sql.shuffle.partitions": "200",
-    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.partitions": "2000",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+
+def shuffle_partitions_for(shuffle_bytes: int, target_bytes: int = 256 << 20) -> int:
+    """Initial shuffle partition count for a job whose largest shuffle moves
+    ``shuffle_bytes``: about one partition per ``target_bytes``; adaptive execution merges
+    partitions that turn out smaller."""
+    return max(1, -(-shuffle_bytes // target_bytes))
+
 WAREHOUSE_CONF = "lakeweave.lakehouse.root"
 
 

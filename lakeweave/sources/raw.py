@@ -56,9 +56,9 @@ def spread_narrow_scan(df: DataFrame, min_bytes: int = 1 << 20) -> DataFrame:
     """
     spark = df.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) >= parallelism or input_bytes(spark, files) < min_bytes:
-        return df
     if df.rdd.getNumPartitions() >= parallelism:
         return df
+    # Fewer splits than cores means few files, so listing them here is cheap.
+    if input_bytes(spark, df.inputFiles()) < min_bytes:
+        return df
     return df.repartition(parallelism)
