@@ -381,6 +381,89 @@ SELECT origin_update_id AS update_id, origin_flow_name AS flow_name,
   arg_max(fs, ("timestamp", id)) FILTER (WHERE fs IN ('COMPLETED', 'FAILED')) AS final_status,
   date_diff('microsecond', queued_at, finished_at) / 1e6 AS seconds
 FROM e GROUP BY 1, 2"""
+
+_CUSTOMER_COLUMNS = [
+    "customer_id", "first_name", "last_name", "customer_address", "customer_city", "customer_state_province",
+    "customer_postal_code", "customer_country", "birthdate", "marital_status", "yearly_income", "gender",
+    "total_children", "member_card", "email", "phone", "loyalty", "_source_system", "_ingestion_timestamp",
+    "__START_AT", "__END_AT",
+]
+_TEXT_COLUMNS = {
+    "first_name", "last_name", "customer_address", "customer_city", "customer_state_province", "customer_postal_code",
+    "customer_country", "birthdate", "marital_status", "yearly_income", "gender", "member_card", "email", "phone",
+    "_source_system",
+}
+
+
+def _in_groups(user: str, groups: tuple) -> str:
+    names = ", ".join(f"'{g}'" for g in groups)
+    return (f"EXISTS (SELECT 1 FROM access_grants WHERE user_email = '{user}' AND grant_type = 'group' "
+            f"AND grant_value IN ({names}))")
+
+
+def _grant_values(user: str, kind: str) -> str:
+    return (f"(SELECT grant_value FROM access_grants WHERE user_email = '{user}' AND grant_type = '{kind}' "
+            "AND grant_value IS NOT NULL)")
+
+
+def _tagged(table: str, column: str | None, tag: str, value: str | None = None) -> str:
+    col = "column_name IS NULL" if column is None else f"column_name = '{column}'"
+    val = "" if value is None else f" AND tag_value = '{value}'"
+    return (f"EXISTS (SELECT 1 FROM eff_obj WHERE schema_name = 'gold' AND table_name = '{table}' AND {col} "
+            f"AND tag_name = '{tag}'{val})")
+
+
+def _country_filter(alias: str, table: str, column: str, user: str) -> str:
+    exempt = _in_groups(user, ("Admin", "pipeline_service_principals"))
+    return (f"(NOT {_tagged(table, None, 'data_country')} OR {exempt} OR NOT {_tagged(table, column, 'data_country')} "
+            f"OR {alias}.{column} IN {_grant_values(user, 'country')})")
+
+
+def _region_filter(alias: str, user: str) -> str:
+    return f"({_in_groups(user, ('Admin',))} OR {alias}.sales_region IN {_grant_values(user, 'region')})"
+
+
+def _customer_projection(user: str, pii: bool = True, names: bool = True) -> str:
+    pii_exempt = _in_groups(user, ("Admin", "Data_Compliance", "pipeline_service_principals"))
+    name_exempt = _in_groups(user, ("Admin", "Data_Compliance"))
+    out = []
+    for c in _CUSTOMER_COLUMNS:
+        expr = f"d.{c}"
+        if c in _TEXT_COLUMNS:
+            if pii:
+                expr = (f"CASE WHEN {_tagged('dim_customers', c, 'classification', 'PII')} AND NOT {pii_exempt} "
+                        f"THEN '***MASKED_PII***' ELSE {expr} END")
+            if names and c in ("first_name", "last_name"):
+                expr = f"CASE WHEN NOT {name_exempt} THEN '***MASKED***' ELSE {expr} END"
+        out.append(f"{expr} AS {c}")
+    return ", ".join(out)
+
+
+ROW_FILTER_BY_COUNTRY_SQL = f"""WITH {_VOCAB}, {_STORES}
+SELECT d.* FROM dim_stores d WHERE {_country_filter('d', 'dim_stores', 'store_country', 'ca@example.com')}"""
+ROW_FILTER_BY_REGION_SQL = f"""WITH {_STORES}
+SELECT d.* FROM dim_stores d WHERE {_region_filter('d', 'mx@example.com')}"""
+MASK_PII_COLUMNS_SQL = f"""WITH {_VOCAB}, {_DIMS}
+SELECT {_customer_projection('guest@example.com', names=False)} FROM dim_customers d"""
+MASK_NAME_COLUMNS_SQL = f"""WITH {_VOCAB}, {_DIMS}
+SELECT {_customer_projection('ca@example.com', pii=False)} FROM dim_customers d"""
+GOVERNED_READ_SQL = f"""WITH {_VOCAB}, {_DIMS}
+SELECT {_customer_projection('mx@example.com')} FROM dim_customers d
+WHERE {_country_filter('d', 'dim_customers', 'customer_country', 'mx@example.com')}"""
+GOVERNED_PREVIEW_SQL = f"""WITH {_VOCAB}, {_DIMS},
+v AS (SELECT {_customer_projection('ca@example.com')} FROM dim_customers d
+      WHERE {_country_filter('d', 'dim_customers', 'customer_country', 'ca@example.com')})
+SELECT customer_id, first_name, customer_address, customer_country FROM v ORDER BY customer_id LIMIT 10"""
+VISIBLE_ROWS_BY_COUNTRY_SQL = f"""WITH {_VOCAB}, {_DIMS}
+SELECT table_name, country, visible_rows FROM (
+  SELECT 'dim_stores' AS table_name, d.store_country AS country, count(*) AS visible_rows FROM dim_stores d
+  WHERE {_country_filter('d', 'dim_stores', 'store_country', 'ca@example.com')} AND {_region_filter('d', 'ca@example.com')}
+  GROUP BY 1, 2
+  UNION ALL
+  SELECT 'dim_customers', d.customer_country, count(*) FROM dim_customers d
+  WHERE {_country_filter('d', 'dim_customers', 'customer_country', 'ca@example.com')} GROUP BY 1, 2)
+ORDER BY table_name, country NULLS FIRST"""
+
 QUERIES = {
     "staged_transactions": STAGED_TRANSACTIONS_SQL,
     "silver_transactions": SILVER_TRANSACTIONS_SQL,
@@ -424,4 +507,11 @@ QUERIES = {
     "latest_state_event": LATEST_STATE_EVENT_SQL,
     "expectation_results_by_run": EXPECTATION_RESULTS_BY_RUN_SQL,
     "flow_durations": FLOW_DURATIONS_SQL,
+    "row_filter_by_country": ROW_FILTER_BY_COUNTRY_SQL,
+    "row_filter_by_region": ROW_FILTER_BY_REGION_SQL,
+    "mask_pii_columns": MASK_PII_COLUMNS_SQL,
+    "mask_name_columns": MASK_NAME_COLUMNS_SQL,
+    "governed_read": GOVERNED_READ_SQL,
+    "governed_preview": GOVERNED_PREVIEW_SQL,
+    "visible_rows_by_country": VISIBLE_ROWS_BY_COUNTRY_SQL,
 }
