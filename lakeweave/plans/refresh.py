@@ -32,6 +32,9 @@ SILVER_COMMENTS = {
 }
 SILVER_PROPERTIES = {"quality": "silver"}
 
+# Suffix of the task name under which refresh telemetry is audited (pipeline name + suffix).
+TELEMETRY_TASK_SUFFIX = "_dlt_run"
+
 
 def refresh_silver(
     spark: SparkSession, raw_folder: str, lakehouse: Lakehouse, audit: AuditLog, clock: datetime | None = None
@@ -118,7 +121,7 @@ def log_refresh_telemetry(events: DataFrame, pipeline_name: str, audit: AuditLog
     summary = telemetry.refresh_summary(events, pipeline_name, clock)
     return audit.log(
         pipeline_name,
-        f"{pipeline_name}_dlt_run",
+        f"{pipeline_name}{TELEMETRY_TASK_SUFFIX}",
         summary["execution_status"],
         summary["start_time"],
         summary["records_processed"],
