@@ -23,6 +23,7 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database_prefix = database_prefix
+        self._written: dict[tuple[str, str], str] = {}
 
     # plain folders (append-only bronze tables, checkpoints, audit log)
     def folder(self, layer: str, name: str) -> str:
@@ -44,6 +45,8 @@ class Lakehouse:
         return [r["path"] for r in rows]
 
     def path(self, layer: str, table: str) -> str:
+        if (layer, table) in self._written:
+            return self._written[(layer, table)]
         versions = self.versions(layer, table)
         if not versions:
             raise FileNotFoundError(f"table {layer}.{table} has no committed version")
@@ -77,21 +80,23 @@ class Lakehouse:
         self.spark.createDataFrame([(layer, table, version, path)], "layer string, table string, version long, path string").write.mode(
             "append"
         ).parquet(self._versions)
-        self.register(layer, table, path, comment, properties)
+        self._written[(layer, table)] = path
+        self.register(layer, table, path, comment, properties, schema=df.schema)
         return int(obs.get.get("rows", 0))
 
-    def register(self, layer: str, table: str, path: str, comment: str | None, properties: dict | None) -> None:
+    def register(
+        self, layer: str, table: str, path: str, comment: str | None, properties: dict | None, schema=None
+    ) -> None:
+        """Register a version in the session catalog; with ``schema`` given, no files are
+        read to infer it."""
         database = f"{self.database_prefix}_{layer}"
         name = f"{database}.{table}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/_catalog/{database}'")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        ddl = f"CREATE TABLE {name} USING parquet LOCATION '{path}'"
-        if comment:
-            ddl += " COMMENT '" + comment.replace("'", "\\'") + "'"
+        self.spark.catalog.createTable(name, path=path, source="parquet", schema=schema, description=comment)
         if properties:
             props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
-            ddl += f" TBLPROPERTIES ({props})"
-        self.spark.sql(ddl)
+            self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
 
     def properties(self, layer: str, table: str) -> dict:
         name = f"{self.database_prefix}_{layer}.{table}"

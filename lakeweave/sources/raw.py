@@ -19,13 +19,16 @@ class RawTables:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.rebalance = rebalance
+        self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
-        return spread_narrow_scan(df) if self.rebalance else df
+        if name not in self._tables:
+            df = self.spark.read.parquet(self.path(name))
+            self._tables[name] = spread_narrow_scan(df) if self.rebalance else df
+        return self._tables[name]
 
     __getitem__ = table
 
