@@ -240,9 +240,11 @@ def _visible_counts(df: DataFrame, ref: TableRef, tags, grants: DataFrame, users
     """Rows of ``df`` each user sees under the row filters, for all users at once.
 
     The table is reduced to row counts per combination of filter-column values in one
-    scan. Each user's entitlement values (or a wildcard where the user is exempt from a
-    filter) form a few candidate tuples, which are matched to the combinations with
-    equi-joins; no per-user job and no cross product of users and rows.
+    scan. Users are grouped by which filters they are exempt from; for each group, the
+    combinations are joined to the user's values of the first filter column they are
+    subject to and semi-joined on the others, so every emitted row is a combination the
+    user can see. No per-user job, no product of users and rows, and no pairing of a
+    user's values with each other.
     """
     table_tags = {
         (r["column_name"], r["tag_name"]): r["tag_value"]
@@ -263,28 +265,34 @@ def _visible_counts(df: DataFrame, ref: TableRef, tags, grants: DataFrame, users
         return g.select("user_email").distinct()
 
     exempt = {"country": members(COUNTRY_FILTER_EXEMPT), "region": members(REGION_FILTER_EXEMPT)}
-    candidates = users.select("user_email")
-    for key, kind in zip(keys, kinds):
-        values = (
+
+    def values(kind, key):
+        return (
             grants.filter((F.col("grant_type") == kind) & F.col("grant_value").isNotNull())
             .select("user_email", F.col("grant_value").alias(key))
             .distinct()
-            .join(exempt[kind], "user_email", "left_anti")
         )
-        wildcard = exempt[kind].select("user_email", F.lit(None).cast("string").alias(key))
-        candidates = candidates.join(values.unionByName(wildcard), "user_email")
+
+    flags = users.select("user_email")
+    for kind in sorted(set(kinds)):
+        flags = flags.join(exempt[kind].withColumn(f"_x_{kind}", F.lit(True)), "user_email", "left")
     pieces = []
-    for mask in range(1 << len(keys)):
-        exact = [k for j, k in enumerate(keys) if not (mask >> j) & 1]
-        subset = candidates
-        for j, k in enumerate(keys):
-            subset = subset.filter(F.col(k).isNull() if (mask >> j) & 1 else F.col(k).isNotNull())
-        if exact:
-            grouped = combos.groupBy(*exact).agg(F.sum("_n").alias("_n"))
-            piece = subset.select("user_email", *exact).join(grouped, exact).select("user_email", "_n")
-        else:
-            piece = subset.select("user_email", F.lit(total).cast("long").alias("_n"))
-        pieces.append(piece)
+    for mask in range(1 << len(set(kinds))):
+        exempt_kinds = {k for j, k in enumerate(sorted(set(kinds))) if (mask >> j) & 1}
+        group = flags
+        for kind in sorted(set(kinds)):
+            flag = F.col(f"_x_{kind}").isNotNull()
+            group = group.filter(flag if kind in exempt_kinds else ~flag)
+        group = group.select("user_email")
+        subject = [(k, kind) for k, kind in zip(keys, kinds) if kind not in exempt_kinds]
+        if not subject:
+            pieces.append(group.select("user_email", F.lit(total).cast("long").alias("_n")))
+            continue
+        (first_key, first_kind), rest = subject[0], subject[1:]
+        matched = values(first_kind, first_key).join(group, "user_email", "left_semi").join(combos, first_key)
+        for key, kind in rest:
+            matched = matched.join(values(kind, key), ["user_email", key], "left_semi")
+        pieces.append(matched.select("user_email", "_n"))
     out = pieces[0]
     for p in pieces[1:]:
         out = out.unionByName(p)

@@ -36,13 +36,18 @@ class Lakehouse:
     def _versions(self) -> str:
         return f"{self.root}/_versions"
 
-    def versions(self, layer: str, table: str) -> list[str]:
-        """Committed version paths of a table, oldest first."""
+    def versions(self, layer: str, table: str, last: int = 2) -> list[str]:
+        """The ``last`` committed version paths of a table, oldest first."""
         if not path_exists(self.spark, self._versions):
             return []
         log = self.spark.read.parquet(self._versions)
-        rows = log.filter((F.col("layer") == layer) & (F.col("table") == table)).orderBy("version").collect()
-        return [r["path"] for r in rows]
+        rows = (
+            log.filter((F.col("layer") == layer) & (F.col("table") == table))
+            .orderBy(F.col("version").desc())
+            .limit(last)
+            .collect()
+        )
+        return [r["path"] for r in reversed(rows)]
 
     def path(self, layer: str, table: str) -> str:
         if (layer, table) in self._written:
