@@ -21,8 +21,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeweave.operators.dedup import orderable
-
 START = "__START_AT"
 END = "__END_AT"
 
@@ -38,16 +36,9 @@ def scd2_history(
     """Build type-2 history from ``changes`` (see module docs)."""
     columns = changes.columns
     by_key = Window.partitionBy(*keys)
-    others = [
-        f.name
-        for f in changes.schema.fields
-        if f.name not in set(keys) | set(tracked) | {sequence} and orderable(f.dataType)
-    ]
-    tie_order = by_key.orderBy(
-        F.col(sequence).asc_nulls_first(),
-        *[F.col(c).desc_nulls_last() for c in tracked],
-        *[F.col(c).desc_nulls_last() for c in others],
-    )
+    # Ties beyond the tracked columns are left open: ordering by every column would make
+    # Spark read whole rows even when a caller needs only keys and tracked values.
+    tie_order = by_key.orderBy(F.col(sequence).asc_nulls_first(), *[F.col(c).desc_nulls_last() for c in tracked])
     ordered = by_key.orderBy(F.col(sequence).asc_nulls_first())
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
