@@ -184,8 +184,9 @@ def customers_as_of(spark, folder, instant: datetime = DEFAULT_AS_OF):
 def customer_change_feed(spark, folder):
     """Changes of the customer dimension between the previous load and the latest one."""
     raw = RawTables(spark, folder)["raw_customers"]
-    latest = raw.agg(F.max("_ingestion_timestamp")).collect()[0][0]
-    previous = raw.filter(F.col("_ingestion_timestamp") < F.lit(latest)) if latest is not None else raw.filter(F.lit(False))
+    load_micros = F.unix_micros(F.col("_ingestion_timestamp"))
+    latest = raw.agg(F.max(load_micros)).collect()[0][0]
+    previous = raw.filter(load_micros < F.lit(latest)) if latest is not None else raw.filter(F.lit(False))
     old = gold.dim_customers(silver.silver_customers(previous))
     new = gold.dim_customers(silver.silver_customers(raw))
     return change_feed(old, new, ["customer_id"], ignore=("_ingestion_timestamp",))
