@@ -32,13 +32,21 @@ def scd2_history(
     tracked: list[str],
     start_col: str = START,
     end_col: str = END,
+    tie_break: list[str] = (),
 ) -> DataFrame:
-    """Build type-2 history from ``changes`` (see module docs)."""
+    """Build type-2 history from ``changes`` (see module docs).
+
+    Rows sharing key and sequence that also tie on the tracked columns are resolved by
+    ``tie_break`` (greatest first, NULL lowest); with none given, such ties stay open and
+    Spark reads only the columns the caller uses.
+    """
     columns = changes.columns
     by_key = Window.partitionBy(*keys)
-    # Ties beyond the tracked columns are left open: ordering by every column would make
-    # Spark read whole rows even when a caller needs only keys and tracked values.
-    tie_order = by_key.orderBy(F.col(sequence).asc_nulls_first(), *[F.col(c).desc_nulls_last() for c in tracked])
+    tie_order = by_key.orderBy(
+        F.col(sequence).asc_nulls_first(),
+        *[F.col(c).desc_nulls_last() for c in tracked],
+        *[F.col(c).desc_nulls_last() for c in tie_break],
+    )
     ordered = by_key.orderBy(F.col(sequence).asc_nulls_first())
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

@@ -98,11 +98,12 @@ dim_stores AS (
   FROM stores1 s LEFT JOIN regions1 r ON s.region_id = r.region_id)"""
 
 
-def _scd2(name: str, source: str, key: str, tracked: list[str], others: list[str]) -> str:
+def _scd2(name: str, source: str, key: str, tracked: list[str], others: list[str], drop_null_key: bool = True) -> str:
     order = ", ".join(f"{c} DESC NULLS LAST" for c in tracked + others)
+    where = f"WHERE {key} IS NOT NULL" if drop_null_key else ""
     same = " AND ".join(f"(lag({c}) OVER w IS NOT DISTINCT FROM {c})" for c in tracked)
     return f"""
-{name}_one AS (SELECT * FROM {source} WHERE {key} IS NOT NULL
+{name}_one AS (SELECT * FROM {source} {where}
   QUALIFY row_number() OVER (PARTITION BY {key}, _ingestion_timestamp ORDER BY {order}) = 1),
 {name}_flag AS (SELECT *, CASE WHEN row_number() OVER w = 1 THEN 1 WHEN {same} THEN 0 ELSE 1 END AS _opens
   FROM {name}_one WINDOW w AS (PARTITION BY {key} ORDER BY _ingestion_timestamp)),
@@ -113,7 +114,8 @@ def _scd2(name: str, source: str, key: str, tracked: list[str], others: list[str
 {name} AS (
   SELECT v.* EXCLUDE (_opens, _v), s._start AS __START_AT,
          lead(s._start) OVER (PARTITION BY v.{key} ORDER BY s._start) AS __END_AT
-  FROM {name}_ver v JOIN {name}_span s ON v.{key} = s.{key} AND v._v = s._v AND v._ingestion_timestamp = s._last)"""
+  FROM {name}_ver v JOIN {name}_span s ON v.{key} IS NOT DISTINCT FROM s.{key} AND v._v = s._v
+    AND v._ingestion_timestamp = s._last)"""
 
 
 _CUSTOMER_TRACKED = ["customer_address", "customer_city", "customer_state_province", "marital_status", "yearly_income", "member_card"]
@@ -193,7 +195,7 @@ SILVER_CUSTOMERS_SQL = f"WITH {_CUSTOMERS} SELECT * FROM silver_customers"
 SILVER_PRODUCTS_SQL = f"WITH {_PRODUCTS} SELECT * FROM silver_products"
 STORE_HISTORY_SQL = "WITH " + _scd2(
     "store_history", "raw_stores", "store_id", ["region_id", "store_type", "total_sqft", "grocery_sqft"],
-    ["store_name", "store_city", "store_state", "store_country", "_source_file"],
+    ["store_name", "store_city", "store_state", "store_country", "_source_file"], drop_null_key=False,
 ) + " SELECT * FROM store_history"
 DIM_CUSTOMERS_SQL = f"WITH {_DIMS} SELECT * FROM dim_customers"
 DIM_PRODUCTS_SQL = f"WITH {_DIMS} SELECT * FROM dim_products"
@@ -236,8 +238,10 @@ CUSTOMER_SALES_SUMMARY_SQL = f"""WITH {_FACT_SALES},
 per AS (SELECT customer_id, count(*) AS transactions, {_dec_sum('total_revenue')} AS revenue FROM fact_sales GROUP BY 1)
 SELECT per.customer_id, c.member_card, per.transactions, per.revenue FROM per LEFT JOIN dim_customers c ON per.customer_id = c.customer_id"""
 SALES_BY_DAY_OF_WEEK_SQL = f"""WITH {_FACT_SALES},
-cal AS (SELECT CAST(try_strptime(calendar_date, '%m/%d/%Y') AS DATE) AS d, any_value(calendar_year) AS calendar_year,
-        any_value(day_of_week) AS day_of_week FROM raw_calendar WHERE try_strptime(calendar_date, '%m/%d/%Y') IS NOT NULL GROUP BY 1)
+cal0 AS (SELECT CAST({_ts('calendar_date', iso_t=False)} AS DATE) AS d, calendar_year, day_of_week FROM raw_calendar
+        WHERE regexp_full_match(calendar_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')),
+cal AS (SELECT d, calendar_year, day_of_week FROM cal0 WHERE d IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY d ORDER BY calendar_year ASC NULLS LAST, day_of_week ASC NULLS LAST) = 1)
 SELECT cal.calendar_year, cal.day_of_week, count(*) AS transactions, {_dec_sum('total_revenue')} AS revenue
 FROM fact_sales f JOIN cal ON CAST(f.transaction_date AS DATE) = cal.d GROUP BY ALL"""
 ORPHAN_TRANSACTIONS_REPORT_SQL = f"""WITH {_FACT_SALES}
@@ -319,7 +323,7 @@ CUSTOMERS_AS_OF_SQL = f"""WITH {_CUSTOMERS}
 SELECT * FROM silver_customers WHERE __START_AT <= TIMESTAMP '2026-03-15 00:00:00'
   AND (__END_AT IS NULL OR TIMESTAMP '2026-03-15 00:00:00' < __END_AT)"""
 PRODUCT_PRICE_SUMMARY_SQL = f"""WITH {_PRODUCTS}
-SELECT product_id, count(*) AS versions, arg_min(product_retail_price, __START_AT) AS first_price,
+SELECT product_id, count(*) AS versions, arg_min_null(product_retail_price, __START_AT) AS first_price,
   max(product_retail_price) FILTER (WHERE __END_AT IS NULL) AS current_price,
   min(product_retail_price) AS min_price, max(product_retail_price) AS max_price
 FROM silver_products GROUP BY 1"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeweave.functions import parse_timestamp, utc_day, utc_month_start
+from lakeweave.operators.dedup import asc, first_per_key
 
 # Size of the distinct-customer sketch (log2 of its buckets). A DataSketches HLL sketch
 # counts small sets exactly (coupon list and set modes) and, once it switches to buckets,
@@ -125,9 +126,9 @@ def sales_by_day_of_week(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     days = calendar.select(
         utc_day(parse_timestamp(F.col("calendar_date"), ("M/d/yyyy",))).alias("day"), "day_of_week", "calendar_year"
     ).filter(F.col("day").isNotNull())
-    one_per_day = days.groupBy("day").agg(F.min(F.struct("calendar_year", "day_of_week")).alias("_c"))
+    one_per_day = first_per_key(days, ["day"], [asc("calendar_year"), asc("day_of_week")])
     joined = per_day.join(one_per_day, "day", "inner")
-    return joined.groupBy(F.col("_c.calendar_year").alias("calendar_year"), F.col("_c.day_of_week").alias("day_of_week")).agg(
+    return joined.groupBy("calendar_year", "day_of_week").agg(
         F.sum("n").cast("long").alias("transactions"), F.sum("rev").cast("double").alias("revenue")
     )
 

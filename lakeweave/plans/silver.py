@@ -45,6 +45,20 @@ CUSTOMER_TRACKED = [
     "yearly_income",
     "member_card",
 ]
+# Further order among a customer's documents of one load that agree on every tracked
+# column (repeated documents, some with fields missing).
+CUSTOMER_TIE_BREAK = [
+    "first_name",
+    "last_name",
+    "customer_postal_code",
+    "customer_country",
+    "birthdate",
+    "gender",
+    "total_children",
+    "email",
+    "phone",
+    "_source_system",
+]
 PRODUCT_TRACKED = ["product_retail_price", "product_cost"]
 STORE_TRACKED = ["region_id", "store_type", "total_sqft", "grocery_sqft"]
 
@@ -194,7 +208,11 @@ def silver_inventory(topic_log: DataFrame) -> DataFrame:
 def silver_customers(raw_customers: DataFrame) -> DataFrame:
     """Customer type-2 history keyed by id, sequenced by load time."""
     return scd2_history(
-        expect_or_drop(raw_customers, CUSTOMER_RULES), ["customer_id"], "_ingestion_timestamp", CUSTOMER_TRACKED
+        expect_or_drop(raw_customers, CUSTOMER_RULES),
+        ["customer_id"],
+        "_ingestion_timestamp",
+        CUSTOMER_TRACKED,
+        tie_break=CUSTOMER_TIE_BREAK,
     )
 
 

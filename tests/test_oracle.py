@@ -1,4 +1,7 @@
-"""Every job with a DuckDB statement returns the same rows as that statement at sf0.01."""
+"""Every job with a DuckDB statement returns the same rows as that statement, at sf0.01
+and on the small tables seeded with NULLs, repeated rows and repeated keys."""
+
+import os
 
 import duckdb
 import pytest
@@ -14,19 +17,23 @@ TABLES = (
 )
 
 
-@pytest.fixture(scope="module")
-def duck():
+FOLDERS = ["sf0.01"] + (["odd"] if os.path.isdir(data_dir("odd")) else [])
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def duck(request):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    folder = data_dir("sf0.01")
+    folder = data_dir(request.param)
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
+    return con, folder
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_job_matches_sql(spark, duck, name):
-    df = getattr(jobs, name)(spark, data_dir("sf0.01"))
+    duck, folder = duck
+    df = getattr(jobs, name)(spark, folder)
     got = df.collect()
     cur = duck.execute(QUERIES[name])
     expected = cur.fetchall()
