@@ -35,3 +35,8 @@ def test_dimension_scan_reads_only_needed_columns(spark):
     plan = jobs.revenue_by_region(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     product_scans = [line for line in plan.splitlines() if "raw_products" in line and "ReadSchema" in line]
     assert product_scans and all("product_name" not in line for line in product_scans)
+
+
+def test_top_k_is_limited_before_the_shuffle(spark):
+    plan = jobs.top_products_by_region(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
