@@ -72,8 +72,8 @@ def rejected_tags(object_tags: DataFrame) -> DataFrame:
     """Assignments that change nothing, with the reason."""
     vocab = vocabulary_frame(object_tags.sparkSession)
     known = vocab.select("tag_name").distinct().withColumn("_known", F.lit(True))
-    accepted = _accepted(object_tags)
-    rejected = object_tags.exceptAll(accepted)
+    cond = (object_tags.tag_name == vocab.tag_name) & (object_tags.tag_value == vocab.allowed_value)
+    rejected = object_tags.join(F.broadcast(vocab), cond, "left_anti")
     return rejected.join(F.broadcast(known), "tag_name", "left").select(
         *object_tags.columns,
         F.when(F.col("_known").isNull(), F.lit("unknown tag")).otherwise(F.lit("value not allowed")).alias("reason"),
