@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeweave.session import checkpoint_root
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """The rows written to the session's checkpoint folder, so that later steps neither
-    repeat the work nor depend on one executor's disk. A single-machine session without
-    such a folder gets a private one."""
-    context = df.sparkSession.sparkContext
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. A single-machine session without one gets a private
+    folder; on a cluster all executors must share it, so there it has to be configured."""
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = checkpoint_root(df.sparkSession)
+        folder = checkpoint_root(spark)
         if not folder and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="run-"))
+    return context.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows written to the checkpoint folder, so that later steps neither repeat the work
+    nor depend on one executor's disk."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
@@ -38,3 +46,17 @@ def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[p
         held.append(batch.iloc[tail:])
     if held:
         yield pd.concat(held, ignore_index=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Like ``stored``, as a Parquet table: smaller, and later steps read only the columns
+    they use. The table stays in the checkpoint folder."""
+    path = f"{shared_folder(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """``df`` marked to be sent to every executor if it has at most ``rows`` rows, which
+    should be few and short columns; else unchanged, and Spark shuffles both sides."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
