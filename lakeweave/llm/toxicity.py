@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeweave.llm.words import ALPHANUMERIC, Words, chunks, find_words, range_hashes
+from lakeweave.llm.words import ALPHANUMERIC, Words, chunks, find_words
 
 SAMPLE_PER_LABEL = 3000  #: documents of either label that training uses at most
 CHAIN_WORDS = 64
@@ -105,6 +105,10 @@ class ToxicityModel:
         scores = chains.lay(self.weights[self._numbers(words)])
         return marginals(scores, chains.filled, self.links)[0][chains.row, chains.column]
 
+    def features(self, texts: list[bytes]) -> np.ndarray:
+        words = find_words(texts, ALPHANUMERIC, lower=True)
+        return _features(words, self.tag(words))
+
     def score(self, texts: list[bytes]) -> pd.DataFrame:
         words = find_words(texts, ALPHANUMERIC, lower=True)
         tagged = self.tag(words)
@@ -134,11 +138,16 @@ def _spans(texts: list[bytes], words: Words, toxic: np.ndarray) -> list[list[dic
     return spans
 
 
-def _contexts(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Words and in how many different neighbourhoods (one word on either side) they stand."""
-    at, around = words.windows(3)
-    _, one = np.unique(around, return_index=True)
-    return np.unique(words.hashes[at[one] + 1], return_counts=True)
+    pairs = []
+    for chunk in chunks(texts):
+        words = find_words(chunk, ALPHANUMERIC, lower=True)
+        at, around = words.windows(3)
+        around, one = np.unique(around, return_index=True)
+        pairs.append((around, words.hashes[at[one] + 1]))
+    around, middle = (np.concatenate([x[i] for x in pairs] or [np.zeros(0, np.uint64)]) for i in (0, 1))
+    return np.unique(middle[np.unique(around, return_index=True)[1]], return_counts=True)
 
 
 def _counts(words: np.ndarray, found: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -149,10 +158,7 @@ def _counts(words: np.ndarray, found: tuple[np.ndarray, np.ndarray]) -> np.ndarr
 def train(toxic: list[bytes], clean: list[bytes], toxic_share: float) -> ToxicityModel:
     """A model from texts of either label; ``toxic_share`` is the share of toxic documents
     among all labelled ones, which the sample need not reflect."""
-    texts = [*toxic, *clean]
-    words = find_words(texts, ALPHANUMERIC, lower=True)
-    is_toxic = np.arange(len(texts)) < len(toxic)
-    by_label = [_contexts(find_words(part, ALPHANUMERIC, lower=True)) for part in (toxic, clean)]
+    by_label = [_contexts(toxic), _contexts(clean)]
     known = np.union1d(*(found[0][found[1] >= _MIN_CONTEXTS] for found in by_label))
     seen = [_counts(known, found) for found in by_label]
     total = [max(1, found[1].sum()) for found in by_label]
@@ -162,9 +168,9 @@ def train(toxic: list[bytes], clean: list[bytes], toxic_share: float) -> Toxicit
     marked = np.append((lift >= _MIN_LIFT) & (evidence >= _MIN_EVIDENCE), False)
 
     model = ToxicityModel(known, np.append(np.where(marked[:-1], 2.0, -2.0), -2.0), np.zeros((2, 2)), np.zeros(3))
-    if len(words.start):
-        _fit_field(model, words, marked[model._numbers(words)] & is_toxic[words.owner])
-    inputs = _features(words, model.tag(words))
+    _fit_field(model, [*_tagged_chains(model, toxic, marked), *_tagged_chains(model, clean, np.zeros_like(marked))])
+    inputs = np.concatenate([np.zeros((0, 3)), *(model.features(chunk) for part in (toxic, clean) for chunk in chunks(part))])
+    is_toxic = np.arange(len(inputs)) < len(toxic)
     weight = np.where(is_toxic, toxic_share / max(1, len(toxic)), (1 - toxic_share) / max(1, len(clean)))
     for _ in range(25):  # Newton steps of a slightly regularised logistic regression
         p = 1 / (1 + np.exp(-inputs @ model.scale))
@@ -174,19 +180,26 @@ def train(toxic: list[bytes], clean: list[bytes], toxic_share: float) -> Toxicit
     return model
 
 
-def _fit_field(model: ToxicityModel, words: Words, tags: np.ndarray) -> None:
+def _tagged_chains(model: ToxicityModel, texts: list[bytes], marked: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Word numbers, tags and filled places of the chains of each chunk of texts."""
+    for chunk in chunks(texts):
+        words = find_words(chunk, ALPHANUMERIC, lower=True)
+        if len(words.start):
+            chains, numbers = Chains(words), model._numbers(words)
+            yield chains.lay(numbers.astype(np.int32)), chains.lay(marked[numbers]), chains.filled
+
+
+def _fit_field(model: ToxicityModel, parts: list[tuple[np.ndarray, ...]]) -> None:
     """Adam steps on the regularised likelihood of the tags."""
-    chains, numbers = Chains(words), model._numbers(words)
-    tag_grid = chains.lay(tags)
-    pair = 2 * tag_grid[:-1] + tag_grid[1:]
-    observed = np.bincount(pair[chains.filled[1:]], minlength=4).reshape(2, 2)
     size = len(model.weights)
     values = np.concatenate((model.weights, model.links.ravel()))
     first, second = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
-        chance, pairs = marginals(chains.lay(values[:size][numbers]), chains.filled, values[size:].reshape(2, 2))
-        slope = np.concatenate((np.bincount(numbers, tags - chance[chains.row, chains.column], size), (observed - pairs).ravel()))
-        slope -= 0.05 * values
+        slope = -0.05 * values
+        for numbers, tags, filled in parts:
+            chance, pairs = marginals(values[numbers], filled, values[size:].reshape(2, 2))
+            slope[:size] += np.bincount(numbers[filled], (tags - chance)[filled], size)
+            slope[size:] += np.bincount((2 * tags[:-1] + tags[1:])[filled[1:]], minlength=4) - pairs.ravel()
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope**2
         values = values + 0.2 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
