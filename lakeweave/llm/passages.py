@@ -13,6 +13,7 @@ the copy in the document with the smallest key.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -106,21 +107,35 @@ def _paragraphs(documents: DataFrame, key: str, text: str, bands: int, shingle_w
 
 
 def similar_pairs(hashes: list[int], shingles: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
-    """Links that connect all paragraphs of at least this Jaccard similarity. Each one is
-    compared with all others that it is not yet connected to."""
-    sets = [frozenset(x.tolist()) for x in shingles]
-    groups = [[0]]
+    """Links that connect all paragraphs of at least this Jaccard similarity.
+
+    Two sets that similar share one of the few rarest shingles of each, however many sets
+    there are, so only those lead to comparisons; connected sets are not compared again."""
+    values, place, counts = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    rank = np.empty(len(values), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(values))
+    ends = np.cumsum([len(x) for x in shingles])
+    sets = [np.sort(x).tolist() for x in np.split(rank[place], ends[:-1])]
+    group = list(range(len(sets)))
+
+    def top(i: int) -> int:
+        while group[i] != i:
+            group[i] = group[group[i]]
+            i = group[i]
+        return i
+
+    holders: dict[int, list[int]] = defaultdict(list)
     links = []
-    for i in range(1, len(sets)):
-        joined, apart = [i], []
-        for group in groups:
-            near = next((j for j in group if _jaccard(sets[i], sets[j]) >= similarity), None)
-            if near is None:
-                apart.append(group)
-            else:
-                links.append((hashes[i], hashes[near]))
-                joined = group + joined
-        groups = [*apart, joined]
+    for i, own in enumerate(sets):
+        content, compared = frozenset(own), set()
+        for shingle in own[: len(own) - math.ceil(similarity * len(own)) + 1]:
+            for j in holders[shingle]:
+                if j not in compared and top(i) != top(j):
+                    compared.add(j)
+                    if _jaccard(content, frozenset(sets[j])) >= similarity:
+                        links.append((hashes[i], hashes[j]))
+                        group[top(i)] = top(j)
+            holders[shingle].append(i)
     return links
 
 

@@ -56,7 +56,7 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
+def small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
     """``df`` marked to be sent to every executor if it has at most ``rows`` rows, which
     should be few and short columns; else unchanged, and Spark shuffles both sides."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
