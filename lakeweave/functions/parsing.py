@@ -11,15 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional minus sign followed by ASCII digits only.
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 # Date text layouts understood by the loaders: pattern name -> whole-text regex. Parts
 # are then cut by position (ISO layouts) or split on '/' (US layout).
 _LAYOUTS = {
-    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
-    "yyyy-MM-dd'T'HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$",
-    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
+    "yyyy-MM-dd'T'HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z",
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z",
 }
 
 # Formats tried, in order, when landing sales, returns and inventory dates.
@@ -43,7 +43,8 @@ def _layout_timestamp(text: Column, layout: str, zone: str) -> Column:
             h = mi = sec = F.lit(0)
         else:
             h, mi, sec = cut(12, 2), cut(15, 2), cut(18, 2)
-    return F.when(text.rlike(_LAYOUTS[layout]), F.try_make_timestamp(y, mo, d, h, mi, sec, F.lit(zone)))
+    # A second of 60 would carry over into the next minute.
+    return F.when(text.rlike(_LAYOUTS[layout]) & (sec < 60), F.try_make_timestamp(y, mo, d, h, mi, sec, F.lit(zone)))
 
 
 def parse_timestamp(text: Column, formats=DATE_FORMATS, zone: str = "UTC") -> Column:

@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeweave.operators.joins import broadcast_if_bounded
 
 # Governed tag vocabulary: tag name -> allowed values (exact, case-sensitive).
 TAG_VOCABULARY = {
@@ -124,7 +123,6 @@ class Entitlements:
 
 def filter_by_entitlement(df: DataFrame, column: str, allowed: DataFrame) -> DataFrame:
     """Rows whose ``column`` equals one of ``allowed.value`` exactly; NULL never matches."""
-    allowed = broadcast_if_bounded(allowed)
     return df.join(allowed, df[column] == allowed["value"], "left_semi")
 
 

@@ -3,23 +3,12 @@
 Dimension joins carry no hints: with adaptive execution Spark measures each side at run
 time and switches a sort-merge join to a broadcast hash join only when the measured side
 is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``, and splits skewed partitions
-otherwise. ``broadcast_if_bounded`` is for sides whose size is checked explicitly.
+otherwise.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest row count a side may have to be broadcast after an explicit check.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows; otherwise leave it to
-    a shuffled join. The check reads at most ``max_rows + 1`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def lookup_left_join(left: DataFrame, lookup: DataFrame, key: str) -> DataFrame:

@@ -458,7 +458,7 @@ def run_telemetry_audit(spark, folder, pipeline_name: str = DEFAULT_PIPELINE):
 
 def _topic_ingest(spark, folder, topic, payload, target):
     lakehouse, audit = _workspace(spark)
-    records = message_log_stream(spark, folder, "topic_messages.parquet")
+    records = message_log_stream(spark, RawTables(spark, folder).path("topic_messages"))
     path = lakehouse.folder("bronze", target)
     clock = datetime.now(timezone.utc)
     with audit.task("bronze_kafka_ingestion", target) as run:

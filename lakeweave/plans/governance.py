@@ -6,6 +6,8 @@ Each check is a query over ordinary tables; the report collects eight named resu
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from lakeweave.operators.governance import (
     decide_access,
     effective_tags,
     governed_read,
+    mask_columns,
 )
 
 REQUIRED_TABLE_TAGS = ("owner_team", "data_sensitivity")
@@ -32,6 +35,11 @@ EXPECTED_PII_COLUMNS = (
     ("silver", "silver_customers", "customer_address"),
     ("gold", "dim_customers", "customer_address"),
 )
+# Of those, the ones that the governance report requires.
+REPORTED_PII_COLUMNS = (
+    ("bronze", "raw_customers", "customer_address"),
+    ("silver", "silver_customers", "customer_address"),
+)
 # Objects the governance setup must contain.
 REQUIRED_POLICIES = ("pii_column_mask", "region_row_filter")
 REQUIRED_FUNCTIONS = ("mask_pii_fn", "filter_by_region_fn")
@@ -131,38 +139,32 @@ def mask_verification(
     ref: TableRef = TableRef("silver", "silver_customers"),
     column: str = "customer_address",
 ) -> DataFrame:
-    """For each user, every row's masked address against the real one, in one scan.
+    """For each user, every row's address as the masking operator returns it, beside the
+    real one.
 
     Exempt users must see the real value (NULL equal to NULL); others must see the mask.
     """
     ents = Entitlements(grants)
     tags = effective_tags(object_tags)
-    aggs = [F.count(F.lit(1)).alias("rows_checked")]
-    exempt = {}
-    for i, user in enumerate(users):
+    results = []
+    for user in users:
         decision = decide_access(customers, ref, user, tags, ents)
-        exempt[user] = decision.pii_exempt
-        masked = F.lit(PII_MASK) if (not decision.pii_exempt and column in decision.pii_columns) else F.col(column)
-        if decision.pii_exempt:
-            aggs += [F.lit(0).alias(f"l{i}"), F.count_if(~masked.eqNullSafe(F.col(column))).alias(f"w{i}")]
-        else:
-            aggs += [F.count_if(~masked.eqNullSafe(F.lit(PII_MASK))).alias(f"l{i}"), F.lit(0).alias(f"w{i}")]
-    totals = customers.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
+        seen = customers.withColumn("_real", F.col(column))
+        if not decision.pii_exempt:
+            seen = mask_columns(seen, decision.pii_columns, PII_MASK)
+        expected = F.col("_real") if decision.pii_exempt else F.lit(PII_MASK)
+        wrong = F.count_if(~F.col(column).eqNullSafe(expected))
+        none = F.lit(0).cast("long")
+        results.append(
+            seen.agg(F.count(F.lit(1)).alias("rows_checked"), wrong.alias("wrong")).select(
                 F.lit(user).alias("user_email"),
-                F.lit(exempt[user]).alias("exempt"),
-                F.col("rows_checked").cast("long").alias("rows_checked"),
-                F.col(f"l{i}").cast("long").alias("leaked"),
-                F.col(f"w{i}").cast("long").alias("wrongly_masked"),
+                F.lit(decision.pii_exempt).alias("exempt"),
+                "rows_checked",
+                (none if decision.pii_exempt else F.col("wrong")).alias("leaked"),
+                (F.col("wrong") if decision.pii_exempt else none).alias("wrongly_masked"),
             )
-            for i, user in enumerate(users)
-        ]
-    )
-    return totals.select(F.inline(rows)).withColumn(
-        "passed", (F.col("leaked") == 0) & (F.col("wrongly_masked") == 0)
-    )
+        )
+    return reduce(DataFrame.unionByName, results).withColumn("passed", (F.col("leaked") == 0) & (F.col("wrongly_masked") == 0))
 
 
 def governance_report(
@@ -173,7 +175,7 @@ def governance_report(
     silver_customers: DataFrame,
 ) -> DataFrame:
     """Eight named pass or fail results of the governance checks."""
-    missing_pii = pii_tag_coverage(object_tags, EXPECTED_PII_COLUMNS[:2]).collect()
+    missing_pii = pii_tag_coverage(object_tags, REPORTED_PII_COLUMNS).collect()
     non_compliant = tag_compliance_audit(catalog_objects, object_tags).collect()
     missing = {(r["kind"], r["name"]) for r in required_objects_check(catalog_objects).collect()}
     guest = mask_verification(silver_customers, object_tags, grants, users=("guest@example.com",)).collect()[0]

@@ -46,7 +46,7 @@ def run_workflow(
         try:
             detail = action()
         except Exception as exc:
-            steps.append((name, "FAILED", str(exc)[:500]))
+            steps.append((name, "FAILED", str(exc)))
             raise WorkflowFailed(f"workflow step {name} failed: {exc}", report()) from exc
         steps.append((name, "SUCCESS", detail))
 

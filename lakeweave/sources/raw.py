@@ -8,17 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 class RawTables:
     """Lazily reads raw tables from ``folder``; each read is a plain Parquet scan, so
     Catalyst prunes columns and pushes filters into it.
-
-    A table stored as one unsplittable file (a single row group) scans as one task, which
-    would run all parsing before the first shuffle on one core. Such narrow scans are
-    spread over the session's parallelism with a round-robin repartition; scans that
-    already have enough splits (any large input) are left untouched.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rebalance: bool = True):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.rebalance = rebalance
         self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -26,8 +20,7 @@ class RawTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            df = self.spark.read.parquet(self.path(name))
-            self._tables[name] = spread_narrow_scan(df) if self.rebalance else df
+            self._tables[name] = self.spark.read.parquet(self.path(name))
         return self._tables[name]
 
     __getitem__ = table
@@ -38,30 +31,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
-def input_bytes(spark: SparkSession, paths: list[str]) -> int:
-    """Total size of files, from file-system metadata (no Spark job)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        total += path.getFileSystem(conf).getContentSummary(path).getLength()
-    return total
-
-
-def spread_narrow_scan(df: DataFrame, min_bytes: int = 1 << 20) -> DataFrame:
-    """Repartition a scan that has fewer splits than the session's parallelism.
-
-    Inputs under ``min_bytes`` are left as they are: spreading them costs more than it
-    saves.
-    """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    # Fewer splits than cores means few files, so listing them here is cheap.
-    if input_bytes(spark, df.inputFiles()) < min_bytes:
-        return df
-    return df.repartition(parallelism)

@@ -54,3 +54,13 @@ def test_surrogate_key_skips_nulls(spark):
 def test_month_start_is_utc(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 3, 31, 23, 59, 59),)], "ts timestamp")
     assert df.select(utc_month_start(F.col("ts"))).first()[0] == dt.datetime(2025, 3, 1)
+
+
+def test_trailing_newlines_and_leap_seconds_are_not_parsed(spark):
+    from pyspark.sql import functions as F
+
+    from lakeweave.functions.parsing import parse_timestamp, strict_int
+
+    rows = spark.createDataFrame([("2026-01-01\n",), ("2026-01-01 10:30:60",), ("5\n",)], "x string")
+    got = rows.select(parse_timestamp(F.col("x")).alias("t"), strict_int(F.col("x")).alias("i")).collect()
+    assert all(r.t is None and r.i is None for r in got)

@@ -131,3 +131,20 @@ def test_access_matrix_matches_per_user_reads(spark):
         assert m[user].customers_visible == governed_read(customers(spark), REF, user, eff, ents).count(), user
     assert m["admin@x"].names_masked is False and m["ca@x"].address_masked is True
     assert m["audit@x"].address_masked is False and m["etl@x"].names_masked is True
+
+
+def test_mask_verification_notices_a_broken_mask(spark, monkeypatch):
+    """Customers, tags and grants are made up."""
+    from datetime import datetime
+
+    from lakeweave.plans import governance
+
+    customers = spark.createDataFrame([(1, "1 Main St"), (2, None)], "customer_id long, customer_address string")
+    tags = spark.createDataFrame(
+        [("retail", "silver", "silver_customers", "customer_address", "pii", "true", datetime(2026, 1, 1))],
+        "catalog_name string, schema_name string, table_name string, column_name string, tag_name string, tag_value string, set_at timestamp",
+    )
+    grants = spark.createDataFrame([("someone@example.com", "country", "USA")], "user_email string, grant_type string, grant_value string")
+    monkeypatch.setattr(governance, "mask_columns", lambda df, columns, mask: df)
+    row = governance.mask_verification(customers, tags, grants, users=("guest@example.com",)).collect()[0]
+    assert (row.rows_checked, row.leaked, row.passed) == (2, 2, False)

@@ -74,3 +74,18 @@ def test_window_plan_has_one_exchange(spark):
     assert plan.count("Exchange hashpartitioning") <= 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert history(spark.createDataFrame(rows, SCHEMA)).filter(F.col("__END_AT").isNull()).count() == 3
+
+
+def test_replayed_batch_leaves_the_history_unchanged(spark, tmp_path):
+    from datetime import datetime
+
+    store = HistoryStore(spark, str(tmp_path / "replayed"))
+    loads = [
+        spark.createDataFrame([(1, v, datetime(2026, month, 1)), (2, "same", datetime(2026, month, 1))], "id long, v string, t timestamp")
+        for month, v in ((1, "a"), (2, "b"))
+    ]
+    for batch, load in enumerate(loads):
+        apply_batch(store, load, batch, ["id"], "t", ["v"])
+    before = sorted(map(str, store.current().collect()))
+    apply_batch(store, loads[1], 1, ["id"], "t", ["v"])
+    assert sorted(map(str, store.current().collect())) == before and len(before) == 3

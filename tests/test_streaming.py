@@ -123,3 +123,23 @@ def test_external_csv_table_and_table_stream(spark, tmp_path):
         q.awaitTermination()
         spark.createDataFrame([(n + 1,)], "k int").write.parquet(f"{table}/b={n}")
     assert seen == [1, 1]
+
+
+def test_topic_log_in_one_file_or_many_and_redelivery(spark, tmp_path):
+    """The log is made up: one offset arrives again in a later file."""
+    from datetime import datetime, timezone
+
+    from lakeweave.streaming.ingest import KAFKA_RECORD_SCHEMA, ingest_topic, message_log_stream, read_bronze
+
+    when = datetime(2025, 1, 1)
+    first = [(None, b'{"order_id": "a"}', "t", 0, 0, when, 0), (None, b'{"order_id": "b"}', "t", 0, 1, when, 0)]
+    again = [first[1], (None, b'{"order_id": "c"}', "t", 0, 2, when, 0)]
+    folder, target, checkpoint = (str(tmp_path / n) for n in ("log.parquet", "table", "checkpoint"))
+    for rows in (first, again):
+        spark.createDataFrame(rows, KAFKA_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        ingest_topic(message_log_stream(spark, folder), "t", "order_id string", target, checkpoint, datetime.now(timezone.utc))
+    assert sorted(r.order_id for r in read_bronze(spark, target).collect()) == ["a", "b", "c"]
+    assert not {"batch", "_partition", "_offset"} & set(read_bronze(spark, target).columns)
+    one = next((tmp_path / "log.parquet").glob("part-*.parquet"))
+    run = ingest_topic(message_log_stream(spark, str(one)), "t", "order_id string", target + "1", checkpoint + "1", when)
+    assert run.input_rows == 2
