@@ -143,3 +143,20 @@ def test_topic_log_in_one_file_or_many_and_redelivery(spark, tmp_path):
     one = next((tmp_path / "log.parquet").glob("part-*.parquet"))
     run = ingest_topic(message_log_stream(spark, str(one)), "t", "order_id string", target + "1", checkpoint + "1", when)
     assert run.input_rows == 2
+
+
+def test_csv_with_reordered_header_fails_instead_of_mixing_columns(spark, tmp_path):
+    from datetime import datetime
+
+    import pytest
+
+    from lakeweave.streaming.ingest import ingest_csv_folder
+
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    run = (spark, str(folder), str(tmp_path / "table"), str(tmp_path / "checkpoint"), datetime(2026, 1, 1))
+    (folder / "a.csv").write_text("id,qty\n1,5\n")
+    assert ingest_csv_folder(*run).rows_written == 1
+    (folder / "b.csv").write_text("qty,id\n7,2\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        ingest_csv_folder(*run)
