@@ -1,4 +1,4 @@
-"""Column expressions shared by the jobs: text parsing, keys, time and JSON helpers."""
+"""Column expressions shared by the jobs: text parsing, keys and time."""
 
 from lakeweave.functions.parsing import (
     DATE_FORMATS,
@@ -9,7 +9,6 @@ from lakeweave.functions.parsing import (
 )
 from lakeweave.functions.time import utc_day, utc_days_between, utc_month_start
 from lakeweave.functions.keys import surrogate_key
-from lakeweave.functions.jsonpath import json_field
 
 __all__ = [
     "DATE_FORMATS",
@@ -21,5 +20,4 @@ __all__ = [
     "utc_days_between",
     "utc_month_start",
     "surrogate_key",
-    "json_field",
 ]

@@ -59,8 +59,3 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[SortKey]) -> DataF
     rest = [f.name for f in df.schema.fields if f.name not in named and orderable(f.dataType)]
     w = Window.partitionBy(*keys).orderBy(*[k.expr() for k in order], *[F.col(c).asc_nulls_first() for c in rest])
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Drop rows equal in every column (NULL equals NULL)."""
-    return df.distinct()

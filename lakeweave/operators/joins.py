@@ -14,10 +14,3 @@ from pyspark.sql import DataFrame
 def lookup_left_join(left: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left-join a lookup that holds one row per ``key``; left rows are never multiplied."""
     return left.join(lookup, key, "left")
-
-
-def star_join(fact: DataFrame, required: tuple[DataFrame, str], optional: tuple[DataFrame, str]) -> DataFrame:
-    """Inner-join a required dimension (unmatched facts vanish) and left-join an optional one."""
-    dim_req, key_req = required
-    dim_opt, key_opt = optional
-    return fact.join(dim_req, key_req, "inner").join(dim_opt, key_opt, "left")

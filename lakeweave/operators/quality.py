@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -68,15 +68,15 @@ def quarantine(df: DataFrame, rules: list[Rule], clock: datetime) -> DataFrame:
     return quarantined_rows(evaluate_rules(df, rules), rules, clock)
 
 
+def _totals(rules: list[Rule]) -> list[Column]:
+    counts = []
+    for i, r in enumerate(rules):
+        counts += [F.count_if(r.passes()).alias(f"p{i}"), F.count_if(~r.passes()).alias(f"f{i}")]
+    return counts
+
+
 def rule_counts(df: DataFrame, rules: list[Rule], dataset: str) -> DataFrame:
     """Passed and failed row counts per rule, computed in one aggregation pass."""
-    aggs = []
-    for i, r in enumerate(rules):
-        aggs += [
-            F.count_if(r.passes()).alias(f"p{i}"),
-            F.count_if(~r.passes()).alias(f"f{i}"),
-        ]
-    totals = df.agg(*aggs)
     rows = F.array(
         *[
             F.struct(
@@ -89,4 +89,27 @@ def rule_counts(df: DataFrame, rules: list[Rule], dataset: str) -> DataFrame:
             for i, r in enumerate(rules)
         ]
     )
-    return totals.select(F.inline(rows))
+    return df.agg(*_totals(rules)).select(F.inline(rows))
+
+
+class RuleTally:
+    """Counts per rule taken while the rows are written, without another scan.
+
+    Watch rows only where no shuffle follows before the write: Spark may run the tasks
+    before a shuffle again and would count their rows twice.
+    """
+
+    def __init__(self, rules: list[Rule], dataset: str):
+        self.rules, self.dataset = rules, dataset
+        self._seen = Observation()
+
+    def watch(self, df: DataFrame) -> DataFrame:
+        return df.observe(self._seen, *_totals(self.rules))
+
+    def counts(self, spark: SparkSession) -> DataFrame:
+        """Like ``rule_counts``; waits for the write."""
+        totals = self._seen.get
+        rows = [(self.dataset, r.name, r.predicate, totals[f"p{i}"], totals[f"f{i}"]) for i, r in enumerate(self.rules)]
+        return spark.createDataFrame(
+            rows, "dataset string, rule_name string, predicate string, passed_records bigint, failed_records bigint"
+        )

@@ -30,7 +30,7 @@ def _int_text(col: str) -> str:
 
 
 def _jstr(field: str) -> str:
-    return f"(CASE WHEN _obj THEN try(json_extract_string(_j, '$.{field}')) END)"
+    return f"(CASE WHEN _obj AND try(json_type(_j, '$.{field}')) = 'VARCHAR' THEN try(json_extract_string(_j, '$.{field}')) END)"
 
 
 def _jint(field: str, sql_type: str) -> str:

@@ -31,13 +31,13 @@ from lakeweave.operators.history import versions_as_of
 from lakeweave.plans import governance, gold, reports, silver, telemetry
 from lakeweave.plans.retail import RetailModel
 from lakeweave.sources.lakehouse import row_counts
-from lakeweave.plans.refresh import log_refresh_telemetry, refresh_gold, refresh_silver
+from lakeweave.plans.refresh import log_refresh_telemetry, publish_dataset, refresh_gold, refresh_silver
 from lakeweave.session import lakehouse_root
 from lakeweave.sources.audit import AuditLog
 from lakeweave.sources.lakehouse import Lakehouse
 from lakeweave.sources.raw import RawTables
 from lakeweave.streaming.ingest import ingest_topic, message_log_stream, read_bronze
-from lakeweave.sources.topic import INVENTORY_PAYLOAD, ORDER_PAYLOAD, decode, distinct_messages, message_problem
+from lakeweave.sources.topic import INVENTORY_PAYLOAD, MESSAGE_ID, ORDER_PAYLOAD, decode, distinct_messages, message_problem
 
 DEFAULT_PIPELINE = "retail-gold"
 DEFAULT_AS_OF = datetime(2026, 3, 15, tzinfo=timezone.utc)
@@ -54,11 +54,11 @@ def staged_transactions(spark, folder):
 
 
 def silver_transactions(spark, folder):
-    return _model(spark, folder).silver_transactions
+    return publish_dataset(*_workspace(spark), _model(spark, folder), "silver_transactions")
 
 
 def quarantine_transactions(spark, folder):
-    return _model(spark, folder).quarantine_transactions
+    return publish_dataset(*_workspace(spark), _model(spark, folder), "quarantine_transactions")
 
 
 def silver_stores(spark, folder):
@@ -74,11 +74,11 @@ def silver_inventory(spark, folder):
 
 
 def silver_customers(spark, folder):
-    return _model(spark, folder).silver_customers
+    return publish_dataset(*_workspace(spark), _model(spark, folder), "silver_customers")
 
 
 def silver_products(spark, folder):
-    return _model(spark, folder).silver_products
+    return publish_dataset(*_workspace(spark), _model(spark, folder), "silver_products")
 
 
 def store_history(spark, folder):
@@ -98,31 +98,31 @@ def quarantine_summary(spark, folder):
 # ---- gold ---------------------------------------------------------------------------
 
 def dim_customers(spark, folder):
-    return _model(spark, folder).dim_customers
+    return publish_dataset(*_workspace(spark), _model(spark, folder), "dim_customers")
 
 
 def dim_products(spark, folder):
-    return _model(spark, folder).dim_products
+    return publish_dataset(*_workspace(spark), _model(spark, folder), "dim_products")
 
 
 def dim_stores(spark, folder):
-    return _model(spark, folder).dim_stores
+    return publish_dataset(*_workspace(spark), _model(spark, folder), "dim_stores")
 
 
 def dim_calendar(spark, folder):
-    return _model(spark, folder).dim_calendar
+    return publish_dataset(*_workspace(spark), _model(spark, folder), "dim_calendar")
 
 
 def fact_sales(spark, folder):
-    return _model(spark, folder).fact_sales
+    return publish_dataset(*_workspace(spark), _model(spark, folder), "fact_sales")
 
 
 def fact_returns(spark, folder):
-    return _model(spark, folder).fact_returns
+    return publish_dataset(*_workspace(spark), _model(spark, folder), "fact_returns")
 
 
 def fact_inventory_snapshot(spark, folder):
-    return _model(spark, folder).fact_inventory_snapshot
+    return publish_dataset(*_workspace(spark), _model(spark, folder), "fact_inventory_snapshot")
 
 
 # ---- reports ------------------------------------------------------------------------
@@ -182,14 +182,15 @@ def customers_as_of(spark, folder, instant: datetime = DEFAULT_AS_OF):
 
 
 def customer_change_feed(spark, folder):
-    """Changes of the customer dimension between the previous load and the latest one."""
+    """Changes of the customer dimension between the previous load and the latest one. Only
+    customers of the latest load can have changed, so only their history is built."""
     raw = RawTables(spark, folder)["raw_customers"]
-    load_micros = F.unix_micros(F.col("_ingestion_timestamp"))
-    latest = raw.agg(F.max(load_micros)).collect()[0][0]
-    previous = raw.filter(load_micros < F.lit(latest)) if latest is not None else raw.filter(F.lit(False))
-    old = gold.dim_customers(silver.silver_customers(previous))
-    new = gold.dim_customers(silver.silver_customers(raw))
-    return change_feed(old, new, ["customer_id"], ignore=("_ingestion_timestamp",))
+    loaded = F.col("_ingestion_timestamp")
+    latest = F.timestamp_micros(F.lit(raw.agg(F.max(F.unix_micros(loaded))).first()[0]).cast("bigint"))
+    touched = raw.join(raw.where(loaded == latest).select("customer_id").distinct(), "customer_id", "left_semi")
+    old = gold.dim_customers(silver.silver_customers(touched.where(loaded < latest)))
+    new = gold.dim_customers(silver.silver_customers(touched))
+    return change_feed(old, new.select(raw.columns + ["__START_AT", "__END_AT"]), ["customer_id"], ignore=("_ingestion_timestamp",))
 
 
 def product_price_summary(spark, folder):
@@ -246,15 +247,16 @@ def bronze_row_counts(spark, folder):
 
 
 def duplicate_delivery_report(spark, folder):
+    """Repeated log rows and redelivered payloads per topic. Only hashes of the payloads are
+    shuffled."""
     log = RawTables(spark, folder)["topic_messages"]
-    per_topic_rows = log.groupBy("topic").agg(F.count(F.lit(1)).cast("long").alias("log_rows"))
-    messages = distinct_messages(log)
-    per_topic = messages.groupBy("topic").agg(
-        F.count(F.lit(1)).cast("long").alias("messages"),
-        (F.count_distinct("value") + F.max(F.col("value").isNull().cast("int"))).cast("long").alias("distinct_payloads"),
-    )
-    return per_topic_rows.join(per_topic, "topic").select(
-        "topic", "log_rows", "messages", "distinct_payloads", (F.col("messages") - F.col("distinct_payloads")).alias("redeliveries")
+    messages = log.groupBy(*MESSAGE_ID).agg(F.count("*").alias("copies"), F.min(F.sha2("value", 256)).alias("payload"))
+    payloads = F.count_distinct("payload") + F.max(F.col("payload").isNull().cast("int"))
+    return messages.groupBy("topic").agg(
+        F.sum("copies").alias("log_rows"),
+        F.count("*").alias("messages"),
+        payloads.cast("long").alias("distinct_payloads"),
+        (F.count("*") - payloads).alias("redeliveries"),
     )
 
 
@@ -440,14 +442,14 @@ def _workspace(spark):
 
 
 def silver_refresh(spark, folder):
-    lakehouse, audit = _workspace(spark)
-    return refresh_silver(spark, folder, lakehouse, audit)
+    return refresh_silver(*_workspace(spark), _model(spark, folder))
 
 
 def gold_refresh(spark, folder):
     lakehouse, audit = _workspace(spark)
-    refresh_silver(spark, folder, lakehouse, audit)
-    return refresh_gold(spark, lakehouse, audit, folder)
+    model = _model(spark, folder)
+    refresh_silver(lakehouse, audit, model)
+    return refresh_gold(lakehouse, audit, model.raw["raw_calendar"])
 
 
 def run_telemetry_audit(spark, folder, pipeline_name: str = DEFAULT_PIPELINE):

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from lakeweave.operators.history import current_versions
 
-# Table properties published with each gold table.
+# Table properties published with each gold table. With change_capture, the rows changed
+# since the previous version are stored beside the table.
 GOLD_PROPERTIES = {
     "dim_customers": {"quality": "gold", "owner_team": "Analytics", "data_sensitivity": "high", "change_capture": "true"},
     "dim_products": {"quality": "gold", "owner_team": "Analytics", "data_sensitivity": "low", "change_capture": "true"},
     "dim_stores": {"quality": "gold", "owner_team": "Analytics", "data_sensitivity": "low", "change_capture": "true"},
-    "dim_calendar": {"quality": "gold", "owner_team": "DataEngineering", "data_sensitivity": "low", "change_capture": "true"},
-    "fact_sales": {"quality": "gold", "owner_team": "Analytics", "data_sensitivity": "medium", "change_capture": "true"},
-    "fact_returns": {"quality": "gold", "owner_team": "Analytics", "data_sensitivity": "medium", "change_capture": "true"},
-    "fact_inventory_snapshot": {"quality": "gold", "owner_team": "Analytics", "data_sensitivity": "medium", "change_capture": "true"},
+    "dim_calendar": {"quality": "gold", "owner_team": "DataEngineering", "data_sensitivity": "low"},
+    "fact_sales": {"quality": "gold", "owner_team": "Analytics", "data_sensitivity": "medium"},
+    "fact_returns": {"quality": "gold", "owner_team": "Analytics", "data_sensitivity": "medium"},
+    "fact_inventory_snapshot": {"quality": "gold", "owner_team": "Analytics", "data_sensitivity": "medium"},
 }
 GOLD_COMMENTS = {
     "dim_customers": "Current customer versions from the type-2 history",
@@ -32,6 +33,7 @@ GOLD_COMMENTS = {
     "fact_inventory_snapshot": "Stock per store, product and date with product name and store attributes",
 }
 FACT_CLUSTER_KEYS = ["store_id", "product_id"]
+CAPTURE_KEYS = {"dim_customers": "customer_id", "dim_products": "product_id", "dim_stores": "store_id"}
 
 
 def _with_text_id(df: DataFrame, key: str) -> DataFrame:

@@ -174,37 +174,30 @@ def governance_report(
     grants: DataFrame,
     silver_customers: DataFrame,
 ) -> DataFrame:
-    """Eight named pass or fail results of the governance checks."""
-    missing_pii = pii_tag_coverage(object_tags, REPORTED_PII_COLUMNS).collect()
-    non_compliant = tag_compliance_audit(catalog_objects, object_tags).collect()
-    missing = {(r["kind"], r["name"]) for r in required_objects_check(catalog_objects).collect()}
-    guest = mask_verification(silver_customers, object_tags, grants, users=("guest@example.com",)).collect()[0]
-    results = [
-        (
-            "PII column tags",
-            not missing_pii,
-            f"Missing: {[tuple(r) for r in missing_pii]}" if missing_pii else "All expected columns tagged",
-        ),
-        (
-            "Gold structural compliance",
-            not non_compliant,
-            f"Non-compliant: {[r['table_name'] for r in non_compliant]}" if non_compliant else "All gold tables tagged",
+    """Eight named pass or fail results. A check passes if it has no finding; ``detail``
+    counts the findings and names the first."""
+    of_object = {("policy", name): f"ABAC policy: {name}" for name in REQUIRED_POLICIES}
+    of_object |= {("function", name): f"UDF: {name}" for name in REQUIRED_FUNCTIONS}
+    of_object |= {("column", name): "audit_logs table" for name in REQUIRED_AUDIT_COLUMNS}
+    objects = spark.createDataFrame([(*key, check) for key, check in of_object.items()], "kind string, name string, check_name string")
+    findings = [
+        pii_tag_coverage(object_tags, REPORTED_PII_COLUMNS).select(
+            F.lit("PII column tags").alias("check_name"), F.concat_ws(".", "schema_name", "table_name", "column_name").alias("finding")
         ),
+        tag_compliance_audit(catalog_objects, object_tags).select(F.lit("Gold structural compliance"), "table_name"),
+        required_objects_check(catalog_objects).join(objects, ["kind", "name"]).select("check_name", "name"),
+        mask_verification(silver_customers, object_tags, grants, users=("guest@example.com",))
+        .where(~F.col("passed"))
+        .select(F.lit("Runtime: masking enforced"), "user_email"),
     ]
-    for p in REQUIRED_POLICIES:
-        results.append((f"ABAC policy: {p}", ("policy", p) not in missing, "MISSING" if ("policy", p) in missing else "Found"))
-    for f in REQUIRED_FUNCTIONS:
-        results.append((f"UDF: {f}", ("function", f) not in missing, "MISSING" if ("function", f) in missing else "Exists"))
-    missing_cols = sorted(n for k, n in missing if k == "column")
-    results.append(("audit_logs table", not missing_cols, f"Missing columns: {missing_cols}" if missing_cols else "Schema valid"))
-    results.append(
-        (
-            "Runtime: masking enforced",
-            bool(guest["passed"]),
-            f"{guest['leaked']} of {guest['rows_checked']} rows leaked",
-        )
+    found = reduce(DataFrame.union, findings).groupBy("check_name").agg(F.count("*").alias("n"), F.min("finding").alias("first"))
+    names = ["PII column tags", "Gold structural compliance", *dict.fromkeys(of_object.values()), "Runtime: masking enforced"]
+    checks = spark.createDataFrame([(name,) for name in names], "check_name string")
+    return checks.join(found, "check_name", "left").select(
+        "check_name",
+        F.col("n").isNull().alias("passed"),
+        F.when(F.col("n").isNull(), "in order").otherwise(F.format_string("%d to mend, first %s", "n", "first")).alias("detail"),
     )
-    return spark.createDataFrame(results, "check_name string, passed boolean, detail string")
 
 
 def enforce(report: DataFrame) -> DataFrame:
@@ -260,7 +253,7 @@ def _visible_counts(df: DataFrame, ref: TableRef, tags, grants: DataFrame, users
     kinds = ["country"] * len(country_cols) + ["region"] * len(region_cols)
     keys = [f"_f{i}" for i in range(len(filter_cols))]
     combos = df.groupBy(*[F.col(c).alias(k) for c, k in zip(filter_cols, keys)]).agg(F.count(F.lit(1)).alias("_n"))
-    total = combos.agg(F.sum("_n")).collect()[0][0] or 0
+    total = combos.agg(F.sum("_n")).scalar()
 
     def members(groups):
         g = grants.filter((F.col("grant_type") == "group") & F.col("grant_value").isin(list(groups)))
@@ -288,7 +281,7 @@ def _visible_counts(df: DataFrame, ref: TableRef, tags, grants: DataFrame, users
         group = group.select("user_email")
         subject = [(k, kind) for k, kind in zip(keys, kinds) if kind not in exempt_kinds]
         if not subject:
-            pieces.append(group.select("user_email", F.lit(total).cast("long").alias("_n")))
+            pieces.append(group.select("user_email", total.alias("_n")))
             continue
         (first_key, first_kind), rest = subject[0], subject[1:]
         matched = values(first_kind, first_key).join(group, "user_email", "left_semi").join(combos, first_key)

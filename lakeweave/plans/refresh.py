@@ -9,16 +9,16 @@ rather than appends and the previous snapshot stays available for change capture
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweave.operators.change_feed import change_feed
-from lakeweave.operators.quality import evaluate_rules, quarantined_rows, valid_rows
+from lakeweave.operators.quality import RuleTally, evaluate_rules, expect_or_drop, quarantined_rows, rule_counts, valid_rows
 from lakeweave.plans import gold, silver, telemetry
 from lakeweave.plans.retail import RetailModel
-from lakeweave.sources.audit import AuditLog
+from lakeweave.sources.audit import AuditLog, TaskRun
 from lakeweave.sources.lakehouse import Lakehouse
 
 SILVER_COMMENTS = {
@@ -36,94 +36,132 @@ SILVER_PROPERTIES = {"quality": "silver"}
 TELEMETRY_TASK_SUFFIX = "_dlt_run"
 
 
-def refresh_silver(
-    spark: SparkSession, raw_folder: str, lakehouse: Lakehouse, audit: AuditLog, clock: datetime | None = None
-) -> DataFrame:
-    """Rebuild every silver table and the quarantine; report (table_name, row_count)."""
-    clock = clock or datetime.now(timezone.utc)
-    model = RetailModel(spark, raw_folder, clock)
-    counts = {}
+def publish(lakehouse: Lakehouse, name: str, df: DataFrame) -> int:
+    """Store a silver or gold table with its comment, properties and layout; returns its rows."""
+    if name in SILVER_COMMENTS:
+        return lakehouse.write(df, layer_of(name), name, SILVER_COMMENTS[name], SILVER_PROPERTIES)
+    layout = gold.FACT_CLUSTER_KEYS if name.startswith("fact_") else None
+    rows = lakehouse.write(df, "gold", name, gold.GOLD_COMMENTS[name], gold.GOLD_PROPERTIES[name], layout)
+    old = lakehouse.previous("gold", name) if name in gold.CAPTURE_KEYS else None
+    if old is not None:
+        changes = change_feed(old, lakehouse.read("gold", name), [gold.CAPTURE_KEYS[name]], ignore=("_ingestion_timestamp",))
+        lakehouse.write(changes, "gold", f"{name}_changes", f"Rows of {name} changed by its latest refresh")
+    return rows
+
+
+def layer_of(name: str) -> str:
+    if name == "quarantine_transactions":
+        return "audit"
+    return "silver" if name in SILVER_COMMENTS else "gold"
+
+
+def record_rule_counts(lakehouse: Lakehouse, counts: DataFrame, clock: datetime) -> None:
+    lakehouse.write(
+        counts.withColumn("evaluated_at", F.lit(clock).cast("timestamp")),
+        "audit",
+        "expectation_results",
+        "Passed and failed rows per quality rule, as of the latest write",
+        {"quality": "audit"},
+    )
+
+
+def publish_dataset(lakehouse: Lakehouse, audit: AuditLog, model: RetailModel, name: str) -> DataFrame:
+    """Build one table of the model, store it with the counts of its quality rules, and
+    return it as stored. Sales of unknown products are logged as failed records."""
+    spark = lakehouse.spark
+    with audit.task("publish_dataset", name) as run:
+        if name in ("silver_transactions", "fact_sales"):
+            tally = RuleTally(silver.TRANSACTION_RULES, "silver_transactions")
+            valid = expect_or_drop(tally.watch(model.staged_transactions), tally.rules)
+            run.records_processed = publish(lakehouse, "silver_transactions", valid)
+            record_rule_counts(lakehouse, tally.counts(spark), model.clock)
+        if name == "fact_sales":
+            sales = gold.fact_sales(lakehouse.read("silver", "silver_transactions"), model.dim_products, model.dim_stores)
+            staged, run.records_processed = run.records_processed, publish(lakehouse, name, sales)
+            run.records_failed = staged - run.records_processed
+        elif name != "silver_transactions":
+            run.records_processed = publish(lakehouse, name, getattr(model, name))
+        if name == "silver_customers":
+            record_rule_counts(lakehouse, rule_counts(model.raw["raw_customers"], silver.CUSTOMER_RULES, name), model.clock)
+        if name == "silver_products":
+            record_rule_counts(lakehouse, rule_counts(model.raw["raw_products"], silver.PRODUCT_RULES, name), model.clock)
+    return lakehouse.read(layer_of(name), name)
+
+
+def refresh_silver(lakehouse: Lakehouse, audit: AuditLog, model: RetailModel) -> DataFrame:
+    """Rebuild every silver table and the quarantine; report (table_name, row_count).
+
+    The rules are evaluated once: a working copy of the staged rows holds their outcome, and
+    both the valid table and the quarantine read it. It is removed at the end.
+    """
+    spark, clock, rules = lakehouse.spark, model.clock, silver.TRANSACTION_RULES
     with audit.task("silver_refresh", "silver_refresh") as run:
-        rules = silver.TRANSACTION_RULES
-        lakehouse.write(evaluate_rules(model.staged_transactions, rules), "work", "staged_evaluated")
+        staged = RuleTally(rules, "silver_transactions")
+        returns = RuleTally(silver.RETURN_RULES, "silver_returns")
+        lakehouse.write(evaluate_rules(staged.watch(model.staged_transactions), rules), "work", "staged_evaluated")
         evaluated = lakehouse.read("work", "staged_evaluated")
-        raw = model.raw
-        metrics = silver.expectation_metrics(evaluated, raw["raw_returns"], raw["raw_customers"], raw["raw_products"])
-        lakehouse.write(
-            metrics.withColumn("evaluated_at", F.lit(clock).cast("timestamp")),
-            "audit",
-            "expectation_results",
-            "Passed and failed rows per quality rule for the latest silver refresh",
-            {"quality": "audit"},
-        )
-        outputs = {
-            "silver_transactions": ("silver", valid_rows(evaluated, rules)),
-            "quarantine_transactions": ("audit", quarantined_rows(evaluated, rules, clock)),
-            "silver_stores": ("silver", model.silver_stores),
-            "silver_returns": ("silver", model.silver_returns),
-            "silver_inventory": ("silver", model.silver_inventory),
-            "silver_customers": ("silver", model.silver_customers),
-            "silver_products": ("silver", model.silver_products),
+        tables = {
+            "silver_transactions": valid_rows(evaluated, rules),
+            "quarantine_transactions": quarantined_rows(evaluated, rules, clock),
+            "silver_stores": model.silver_stores,
+            "silver_returns": expect_or_drop(returns.watch(silver.mapped_returns(model.raw["raw_returns"])), returns.rules),
+            "silver_inventory": model.silver_inventory,
+            "silver_customers": model.silver_customers,
+            "silver_products": model.silver_products,
         }
-        for name, (layer, df) in outputs.items():
-            counts[name] = lakehouse.write(df, layer, name, SILVER_COMMENTS[name], SILVER_PROPERTIES)
+        counts = {name: publish(lakehouse, name, df) for name, df in tables.items()}
+        lakehouse.discard("work", "staged_evaluated")
+        rule_results = (
+            staged.counts(spark)
+            .union(returns.counts(spark))
+            .union(rule_counts(model.raw["raw_customers"], silver.CUSTOMER_RULES, "silver_customers"))
+            .union(rule_counts(model.raw["raw_products"], silver.PRODUCT_RULES, "silver_products"))
+        )
+        record_rule_counts(lakehouse, rule_results, clock)
         run.records_processed = sum(counts.values())
         run.records_failed = counts["quarantine_transactions"]
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
-def refresh_gold(spark: SparkSession, lakehouse: Lakehouse, audit: AuditLog, raw_folder: str) -> DataFrame:
+def refresh_gold(lakehouse: Lakehouse, audit: AuditLog, raw_calendar: DataFrame) -> DataFrame:
     """Rebuild the four dimensions and three facts from stored silver; report row counts.
 
     Transactions dropped for an unknown product are logged as the run's failed records.
     """
-    counts = {}
     with audit.task("gold_refresh", "gold_refresh") as run:
 
         def s(name: str) -> DataFrame:
             return lakehouse.read("silver", name)
 
-        raw_calendar = RetailModel(spark, raw_folder).raw["raw_calendar"]
         dims = {
             "dim_customers": gold.dim_customers(s("silver_customers")),
             "dim_products": gold.dim_products(s("silver_products")),
             "dim_stores": gold.dim_stores(s("silver_stores")),
             "dim_calendar": gold.dim_calendar(raw_calendar),
         }
-        for name, df in dims.items():
-            counts[name] = lakehouse.write(df, "gold", name, gold.GOLD_COMMENTS[name], gold.GOLD_PROPERTIES[name])
+        counts = {name: publish(lakehouse, name, df) for name, df in dims.items()}
         products, stores = lakehouse.read("gold", "dim_products"), lakehouse.read("gold", "dim_stores")
         facts = {
             "fact_sales": gold.fact_sales(s("silver_transactions"), products, stores),
             "fact_returns": gold.fact_returns(s("silver_returns"), products, stores),
             "fact_inventory_snapshot": gold.fact_inventory_snapshot(s("silver_inventory"), products, stores),
         }
-        for name, df in facts.items():
-            counts[name] = lakehouse.write(
-                df, "gold", name, gold.GOLD_COMMENTS[name], gold.GOLD_PROPERTIES[name], cluster_by=gold.FACT_CLUSTER_KEYS
-            )
-        silver_count = spark.read.parquet(lakehouse.path("silver", "silver_transactions")).count()
+        counts |= {name: publish(lakehouse, name, df) for name, df in facts.items()}
         run.records_processed = sum(counts.values())
-        run.records_failed = silver_count - counts["fact_sales"]
-    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
-
-
-def dimension_changes(lakehouse: Lakehouse, table: str, key: str) -> DataFrame | None:
-    """Row-level changes between the previous and the current version of a gold table."""
-    old = lakehouse.previous("gold", table)
-    if old is None:
-        return None
-    return change_feed(old, lakehouse.read("gold", table), [key], ignore=("_ingestion_timestamp",))
+        run.records_failed = s("silver_transactions").count() - counts["fact_sales"]
+    return lakehouse.spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
-def log_refresh_telemetry(events: DataFrame, pipeline_name: str, audit: AuditLog, clock: datetime) -> dict:
+def log_refresh_telemetry(events: DataFrame, pipeline_name: str, audit: AuditLog, clock: datetime) -> TaskRun:
     """Write one audit row summarising a table-refresh pipeline from its event log."""
     summary = telemetry.refresh_summary(events, pipeline_name, clock)
-    return audit.log(
+    run = TaskRun(
         pipeline_name,
         f"{pipeline_name}{TELEMETRY_TASK_SUFFIX}",
-        summary["execution_status"],
         summary["start_time"],
+        summary["execution_status"],
         summary["records_processed"],
         summary["records_failed"],
     )
+    audit.append(run)
+    return run

@@ -111,13 +111,13 @@ def stream_transactions(orders: DataFrame) -> DataFrame:
     )
 
 
-def staged_transactions(raw_transactions: DataFrame, topic_log: DataFrame) -> DataFrame:
-    """Both sales feeds unified, one row per transaction id (NULL is one id).
+def staged_transactions(raw_transactions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Landed sales and decoded order messages unified, one row per transaction id (NULL is one id).
 
     The survivor of a repeated id has the highest quantity (NULL last), then the earliest
     date, then the smallest customer, product and store ids (NULLs last).
     """
-    unified = batch_transactions(raw_transactions).unionByName(stream_transactions(decoded_orders(topic_log)))
+    unified = batch_transactions(raw_transactions).unionByName(stream_transactions(orders))
     order = [
         desc("quantity"),
         asc("transaction_date"),
@@ -175,17 +175,17 @@ def silver_returns(raw_returns: DataFrame) -> DataFrame:
 
 
 def decoded_inventory(topic_log: DataFrame) -> DataFrame:
+    """Distinct inventory-topic messages, decoded, with their partition and offset."""
     return decode(topic_messages(topic_log, INVENTORY_TOPIC), INVENTORY_PAYLOAD, keep_position=True)
 
 
-def silver_inventory(topic_log: DataFrame) -> DataFrame:
-    """Typed stock, one row per store, product and parsed date (NULL equal to NULL): the
+def silver_inventory(decoded: DataFrame) -> DataFrame:
+    """Typed stock from decoded inventory messages, one row per store, product and parsed date (NULL equal to NULL): the
     latest message by broker time, then partition, then offset.
 
     The date column is chosen once for the payload layout: ``inventory_date`` when the
     layout has it, else ``stock_date``.
     """
-    decoded = decoded_inventory(topic_log)
     date_col = "inventory_date" if "inventory_date" in decoded.columns else "stock_date"
     typed = decoded.select(
         parse_timestamp(F.col(date_col)).alias("inventory_date"),

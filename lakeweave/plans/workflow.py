@@ -1,5 +1,5 @@
-"""The scheduled workflow: three ingests, then silver, gold, run telemetry and
-governance verification, in order. Each step's outcome is reported; a failed step stops
+"""The scheduled workflow: three ingests, then silver from the ingested tables, gold, run
+telemetry and governance verification, in order. Each step's outcome is reported; a failed step stops
 the workflow and is raised after the report is built."""
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeweave.plans import governance
 from lakeweave.plans.ingest import CollectionSource, CsvSource, TopicSource, run_ingestion
 from lakeweave.plans.refresh import log_refresh_telemetry, refresh_gold, refresh_silver
+from lakeweave.plans.retail import IngestedRetailModel
 from lakeweave.sources.audit import AuditLog
 from lakeweave.sources.lakehouse import Lakehouse
 from lakeweave.sources.raw import RawTables
@@ -58,16 +59,16 @@ def run_workflow(
         return ", ".join(f"{r['target_table']}={r['rows_ingested']}" for r in counts)
 
     def silver():
-        rows = refresh_silver(spark, raw_folder, lakehouse, audit, clock).collect()
+        rows = refresh_silver(lakehouse, audit, IngestedRetailModel(lakehouse, raw_folder, clock)).collect()
         return ", ".join(f"{r['table_name']}={r['row_count']}" for r in rows)
 
     def gold():
-        rows = refresh_gold(spark, lakehouse, audit, raw_folder).collect()
+        rows = refresh_gold(lakehouse, audit, IngestedRetailModel(lakehouse, raw_folder).raw["raw_calendar"]).collect()
         return ", ".join(f"{r['table_name']}={r['row_count']}" for r in rows)
 
     def telemetry():
-        row = log_refresh_telemetry(raw["run_events"], telemetry_pipeline, audit, clock)
-        return f"{row['execution_status']} with {row['records_processed']} rows"
+        run = log_refresh_telemetry(raw["run_events"], telemetry_pipeline, audit, clock)
+        return f"{run.status} with {run.records_processed} rows"
 
     def verify():
         result = governance.governance_report(

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 # Settings every job of the library is designed for: adaptive execution re-plans joins
 # (runtime broadcast of small sides, skew splitting) and coalesces small shuffle partitions
 # towards the advisory size, so the initial shuffle partition count only needs to be large
-# enough for the biggest shuffle (see ``shuffle_partitions_for``).
+# enough for the biggest shuffle: about one partition per 256 MB.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -28,13 +28,6 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
-
-def shuffle_partitions_for(shuffle_bytes: int, target_bytes: int = 256 << 20) -> int:
-    """Initial shuffle partition count for a job whose largest shuffle moves
-    ``shuffle_bytes``: about one partition per ``target_bytes``; adaptive execution merges
-    partitions that turn out smaller."""
-    return max(1, -(-shuffle_bytes // target_bytes))
-
 WAREHOUSE_CONF = "lakeweave.lakehouse.root"
 
 
@@ -62,14 +55,16 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def lakehouse_root(spark: SparkSession) -> str:
-    """Root folder for tables written by a job run.
+    """Root folder for tables and stream checkpoints.
 
-    Uses the ``lakeweave.lakehouse.root`` setting when present, otherwise a fresh folder
-    under the session's checkpoint directory (a shared location on a cluster).
+    The ``lakeweave.lakehouse.root`` setting names one that later runs continue: ingests take
+    only what is new, and refreshes keep the previous version of a table. Use one root per
+    folder of raw tables. Without the setting, each run gets a fresh folder under the
+    session's checkpoint directory (a shared location on a cluster).
     """
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
-        return f"{configured.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+        return configured.rstrip("/")
     root = checkpoint_root(spark)
     if not root:
         if not spark.sparkContext.master.startswith("local"):

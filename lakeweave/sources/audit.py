@@ -1,111 +1,75 @@
-"""Audit log: one 13-column row appended per task run.
+"""Audit log: one row per task run, appended after the task's own data write.
 
-Callers wrap a task in ``AuditLog.task``: success logs the rows it processed; a failure
-logs the error message and stack trace and re-raises. The audit row is written after the
-task's own data write.
+Wrap a task in ``AuditLog.task`` and set the counters of the ``TaskRun`` it yields. An
+exception marks the run as failed, is logged with its stack trace, and goes on to the caller.
 """
 
 from __future__ import annotations
 
 import traceback
-import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
-AUDIT_SCHEMA = T.StructType(
-    [
-        T.StructField("log_id", T.StringType()),
-        T.StructField("pipeline_name", T.StringType()),
-        T.StructField("task_name", T.StringType()),
-        T.StructField("execution_status", T.StringType()),
-        T.StructField("start_time", T.TimestampType()),
-        T.StructField("end_time", T.TimestampType()),
-        T.StructField("duration_seconds", T.DoubleType()),
-        T.StructField("records_processed", T.LongType()),
-        T.StructField("records_failed", T.LongType()),
-        T.StructField("error_message", T.StringType()),
-        T.StructField("stack_trace", T.StringType()),
-        T.StructField("executed_by", T.StringType()),
-        T.StructField("log_timestamp", T.TimestampType()),
-    ]
-)
-
-
-def _utc(ts: datetime) -> datetime:
-    return ts.replace(tzinfo=timezone.utc) if ts.tzinfo is None else ts
+AUDIT_SCHEMA = """
+    log_id string, pipeline_name string, task_name string, execution_status string,
+    start_time timestamp, end_time timestamp, duration_seconds double,
+    records_processed bigint, records_failed bigint, error_message string, stack_trace string,
+    executed_by string, log_timestamp timestamp
+"""
 
 
 @dataclass
 class TaskRun:
-    """Counters a task fills in while it runs."""
-
+    pipeline: str
+    task: str
+    started: datetime
+    status: str = "SUCCESS"
     records_processed: int = 0
     records_failed: int = 0
+    error: BaseException | None = None
 
 
 class AuditLog:
-    def __init__(self, spark: SparkSession, path: str, clock=None):
+    def __init__(self, spark: SparkSession, path: str, clock: Callable[[], datetime] | None = None):
         self.spark = spark
         self.path = path
         self.clock = clock or (lambda: datetime.now(timezone.utc))
 
-    def _user(self) -> str:
-        try:
-            return self.spark.sql("SELECT current_user()").collect()[0][0] or "system"
-        except Exception:
-            return "system"
-
-    def log(
-        self,
-        pipeline_name: str,
-        task_name: str,
-        execution_status: str,
-        start_time: datetime,
-        records_processed: int = 0,
-        records_failed: int = 0,
-        error: BaseException | None = None,
-        stack_trace: str | None = None,
-    ) -> dict:
-        """Append one audit row and return it."""
-        end_time = _utc(self.clock())
-        start = _utc(start_time)
-        if end_time < start:
-            end_time = start
-        row = {
-            "log_id": str(uuid.uuid4()),
-            "pipeline_name": pipeline_name,
-            "task_name": task_name,
-            "execution_status": execution_status,
-            "start_time": start,
-            "end_time": end_time,
-            "duration_seconds": float((end_time - start).total_seconds()),
-            "records_processed": int(records_processed),
-            "records_failed": int(records_failed),
-            "error_message": str(error) if error is not None else None,
-            "stack_trace": (stack_trace or "".join(traceback.format_exception(error))) if error is not None else None,
-            "executed_by": self._user(),
-            "log_timestamp": end_time,
-        }
-        self.spark.createDataFrame([tuple(row[f.name] for f in AUDIT_SCHEMA.fields)], AUDIT_SCHEMA).write.mode(
-            "append"
-        ).parquet(self.path)
-        return row
-
     @contextmanager
-    def task(self, pipeline_name: str, task_name: str):
-        """Run a task and log SUCCESS or FAILED; failures are re-raised after logging."""
-        start = _utc(self.clock())
-        run = TaskRun()
+    def task(self, pipeline: str, task: str) -> Iterator[TaskRun]:
+        run = TaskRun(pipeline, task, self.clock())
         try:
             yield run
-        except Exception as exc:
-            self.log(pipeline_name, task_name, "FAILED", start, 0, 0, error=exc, stack_trace=traceback.format_exc())
+        except BaseException as error:
+            run.status, run.error = "FAILED", error
             raise
-        self.log(pipeline_name, task_name, "SUCCESS", start, run.records_processed, run.records_failed)
+        finally:
+            self.append(run)
+
+    def append(self, run: TaskRun) -> None:
+        start, end = (F.lit(t).cast("timestamp") for t in (run.started, self.clock()))
+        values = {
+            "log_id": F.expr("uuid()"),
+            "pipeline_name": F.lit(run.pipeline),
+            "task_name": F.lit(run.task),
+            "execution_status": F.lit(run.status),
+            "start_time": start,
+            "end_time": end,
+            "duration_seconds": (F.unix_micros(end) - F.unix_micros(start)) / 1e6,
+            "records_processed": F.lit(run.records_processed).cast("bigint"),
+            "records_failed": F.lit(run.records_failed).cast("bigint"),
+            "error_message": F.lit(run.error and str(run.error)).cast("string"),
+            "stack_trace": F.lit(run.error and "".join(traceback.format_exception(run.error))).cast("string"),
+            "executed_by": F.current_user(),
+            "log_timestamp": end,
+        }
+        row = self.spark.range(1, numPartitions=1).select(*[value.alias(name) for name, value in values.items()])
+        row.write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.path)

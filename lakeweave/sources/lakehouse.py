@@ -89,6 +89,11 @@ class Lakehouse:
         self.register(layer, table, path, comment, properties, schema=df.schema)
         return int(obs.get.get("rows", 0))
 
+    def discard(self, layer: str, table: str) -> None:
+        """Delete the version of a table that this object wrote."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._written.pop((layer, table)))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
     def register(
         self, layer: str, table: str, path: str, comment: str | None, properties: dict | None, schema=None
     ) -> None:
@@ -111,9 +116,9 @@ class Lakehouse:
 
 def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
     """Lay rows out by ``keys``: range-partitioned and sorted within files, so Parquet
-    row-group statistics let readers skip data on those keys. A hot leading key is split
-    across ranges by the following keys."""
-    return df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    row-group statistics let readers skip data on those keys. A hash of the row as last key
+    lets one busy combination of keys spread over several files."""
+    return df.repartitionByRange(*keys, F.xxhash64(*df.columns)).sortWithinPartitions(*keys)
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

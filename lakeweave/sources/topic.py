@@ -6,7 +6,7 @@ The same decoding serves a live ``kafka`` source and a message log stored as fil
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,27 +33,41 @@ def distinct_messages(log: DataFrame) -> DataFrame:
     return first_per_key(log, MESSAGE_ID, [])
 
 
+def parse_object(value: Column, fields: str) -> Column:
+    """The fields of a UTF-8 JSON object as a struct; NULL if the value is anything else, such
+    as truncated text or an object with more text behind it. A field that is missing, JSON
+    null or of another JSON type is NULL; further fields are ignored."""
+    schema = T.StructType.fromDDL(fields)
+    # Spark turns any JSON value into text, so text fields are read with their type.
+    typed = ", ".join(f"{f.name}: {'variant' if f.dataType == T.StringType() else f.dataType.simpleString()}" for f in schema)
+    text = value.cast("string")
+    # The parser stops where an object ends. The second field is reached only if nothing but
+    # one whole value stands before it.
+    framed = F.concat(F.lit('{"message":'), text, F.lit(',"whole":true}'))
+    parsed = F.from_json(framed, f"message struct<{typed}>, whole boolean")
+    message = parsed["message"]
+    columns = []
+    for field in schema:
+        found = message[field.name]
+        if field.dataType == T.StringType():
+            found = F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(found, "$", "string"))
+        columns.append(found.alias(field.name))
+    return F.when(F.is_valid_utf8(text) & parsed["whole"] & message.isNotNull(), F.struct(*columns))
+
+
 def decode(messages: DataFrame, payload_ddl: str, keep_position: bool = False) -> DataFrame:
     """Flatten messages: ``record_key``, the payload fields, ``kafka_timestamp``, ``_source``.
 
-    A payload field that is missing, JSON null or of the wrong JSON type is NULL; a NULL
-    or unparseable value gives all fields NULL; extra fields are ignored.
+    A value that is no JSON object gives NULL in all payload fields (see ``parse_object``).
     """
-    schema = T.StructType.fromDDL(payload_ddl)
     position = ["partition", "offset"] if keep_position else []
     return messages.select(
         F.col("key").cast("string").alias("record_key"),
-        F.from_json(F.col("value").cast("string"), schema).alias("_data"),
+        parse_object(F.col("value"), payload_ddl).alias("_data"),
         F.col("timestamp").alias("kafka_timestamp"),
         F.col("topic").alias("_source"),
         *position,
-    ).select(
-        "record_key",
-        *[F.col(f"_data.{f.name}").alias(f.name) for f in schema.fields],
-        "kafka_timestamp",
-        "_source",
-        *position,
-    )
+    ).select("record_key", "_data.*", "kafka_timestamp", "_source", *position)
 
 
 def topic_messages(log: DataFrame, topic: str) -> DataFrame:
@@ -61,13 +75,12 @@ def topic_messages(log: DataFrame, topic: str) -> DataFrame:
     return distinct_messages(log.filter(F.col("topic") == topic))
 
 
-def message_problem():
+def message_problem() -> Column:
     """Column classifying a message value: null_value, not_json, missing_fields or ok."""
-    text = F.col("value").cast("string")
-    ids = F.from_json(text, "store_id bigint, product_id bigint")
+    ids = parse_object(F.col("value"), "store_id bigint, product_id bigint")
     return (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~F.is_valid_utf8(text) | F.json_object_keys(text).isNull(), F.lit("not_json"))
+        .when(ids.isNull(), F.lit("not_json"))
         .when(ids["store_id"].isNull() | ids["product_id"].isNull(), F.lit("missing_fields"))
         .otherwise(F.lit("ok"))
     )

@@ -67,7 +67,7 @@ def test_union_and_dedup_keeps_three_of_four(spark):
          (b"k", value, "order-stream-v2", 0, 6, dt.datetime(2025, 1, 2), 0)],
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
     )
-    staged = silver.staged_transactions(staged_batch, log)
+    staged = silver.staged_transactions(staged_batch, silver.decoded_orders(log))
     assert staged.count() == 3
     assert {r.source_type for r in staged.collect()} == {"BATCH_CSV", "KAFKA_STREAM"}
 

@@ -6,9 +6,12 @@ import inspect
 import pytest
 
 import lakeweave.plans.entrypoints as jobs
+from lakeweave.plans.retail import RetailModel
 from tests.conftest import data_dir
 
+STORED_DATASETS = [*RetailModel.SILVER_TABLES, *RetailModel.GOLD_TABLES]
 STORING = {"silver_refresh", "gold_refresh", "run_telemetry_audit", "orders_topic_ingest", "inventory_topic_ingest", "tag_assignment"}
+STORING |= set(STORED_DATASETS)
 BATCH_JOBS = sorted(
     name
     for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -18,9 +21,11 @@ BATCH_JOBS = sorted(
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas")
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
+@pytest.mark.parametrize("name", BATCH_JOBS + STORED_DATASETS)
 def test_plan_shape(spark, name):
-    df = getattr(jobs, name)(spark, data_dir("sf0.01"))
+    """Datasets that a job stores are checked before they are written."""
+    folder = data_dir("sf0.01")
+    df = getattr(RetailModel(spark, folder), name) if name in STORED_DATASETS else getattr(jobs, name)(spark, folder)
     plan = df._jdf.queryExecution().executedPlan().toString()
     for node in FORBIDDEN:
         assert node not in plan, f"{name} plans {node}"

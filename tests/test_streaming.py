@@ -160,3 +160,23 @@ def test_csv_with_reordered_header_fails_instead_of_mixing_columns(spark, tmp_pa
     (folder / "b.csv").write_text("qty,id\n7,2\n")
     with pytest.raises(Exception, match="(?i)header"):
         ingest_csv_folder(*run)
+
+
+def test_message_values_are_read_with_their_json_type(spark):
+    from lakeweave.sources.topic import message_problem, parse_object
+
+    # Payloads made up for the test, broken ones included.
+    cases = {
+        b'{"order_id": "a", "store_id": 1, "product_id": 2}': (("a", 1), "ok"),
+        b'{"order_id": 5, "store_id": "1"}': ((None, None), "missing_fields"),
+        b'{"order_id": {"x": 1}, "store_id": 1.5}': ((None, None), "missing_fields"),
+        b'{"order_id": "a"} more': (None, "not_json"),
+        b'{"order_id": "a"': (None, "not_json"),
+        b'{"order_id": "a"}}': (None, "not_json"),
+        b'{"order_id": "\xff"}': (None, "not_json"),
+        b"[1]": (None, "not_json"),
+        b"": (None, "not_json"),
+    }
+    rows = spark.createDataFrame([(v,) for v in cases], "value binary")
+    got = rows.select("value", parse_object(F.col("value"), "order_id string, store_id bigint").alias("o"), message_problem().alias("p"))
+    assert {bytes(r.value): (r.o and tuple(r.o), r.p) for r in got.collect()} == cases
