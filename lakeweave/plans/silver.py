@@ -224,8 +224,13 @@ def silver_products(raw_products: DataFrame) -> DataFrame:
 
 
 def store_history(raw_stores: DataFrame) -> DataFrame:
-    """Store type-2 history across landed store files, tracking type, region and size."""
-    return scd2_history(raw_stores, ["store_id"], "_ingestion_timestamp", STORE_TRACKED)
+    """Store type-2 history across landed store files, tracking type, region and size.
+
+    Rows without an id form one history. There may be many of them, so repeats within a load
+    are dropped before the shuffle.
+    """
+    once = first_per_key(raw_stores, ["store_id", "_ingestion_timestamp"], [desc(c) for c in STORE_TRACKED])
+    return scd2_history(once, ["store_id"], "_ingestion_timestamp", STORE_TRACKED)
 
 
 def expectation_metrics(staged: DataFrame, raw_returns: DataFrame, raw_customers: DataFrame, raw_products: DataFrame) -> DataFrame:
