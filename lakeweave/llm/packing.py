@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -28,15 +29,32 @@ END_TOKEN = 1
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's byte-pair merges expect text to be split.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as ``\s`` of the split pattern has it, in runs that its search has no stack for.
+_LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 WASTE_SHARE = 1 / 50  #: of a sequence that uncut pieces may waste
 _PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
-def load_encoding(rank_file: str) -> tiktoken.Encoding:
+class Encoder:
     """A byte-pair encoding from a file of base64 tokens and their ranks."""
-    with open(rank_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def __init__(self, rank_file: str):
+        with open(rank_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._split, self._whole = (
+            tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}) for pattern in (SPLIT_PATTERN, "(?s:.+)")
+        )
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of the text. The split pattern leaves the last blank before a word to the
+        word; very long runs of blanks are cut out by the same rule and encoded by themselves."""
+        ids, done = [], 0
+        for run in _LONG_BLANK.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self._split.encode_ordinary(text[done : run.start()])
+            ids += self._whole.encode_ordinary(text[run.start() : end])
+            done = end
+        return ids + self._split.encode_ordinary(text[done:])
 
 
 def piece_lengths(tokens: int, capacity: int) -> list[int]:
@@ -113,7 +131,7 @@ def pack_documents(
     columns = ["key", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(rank_file)
+        encoder = Encoder(rank_file)
         packer = HarmonicPacker(capacity, TaskContext.get().partitionId() << 33)
 
         for batch in batches:
@@ -121,7 +139,7 @@ def pack_documents(
             for chunk in chunks(batch["text"]):
                 rows = []
                 for content in chunk:
-                    ids = encoding.encode_ordinary(content.decode(errors="replace"))
+                    ids = encoder.encode(content.decode(errors="replace"))
                     ids.append(end_token)
                     rows.extend(packer.add(next(keys), np.array(ids, "<u4")))
                 if rows:
