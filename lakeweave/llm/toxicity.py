@@ -113,7 +113,7 @@ class ToxicityModel:
         words = find_words(texts, ALPHANUMERIC, lower=True)
         tagged = self.tag(words)
         score = 1 / (1 + np.exp(-_features(words, tagged) @ self.scale))
-        return pd.DataFrame({"score": score, "spans": _spans(texts, words, tagged >= 0.5)})
+        return pd.DataFrame({"score": score, "spans": _spans(words, tagged >= 0.5)})
 
 
 def _features(words: Words, tagged: np.ndarray) -> np.ndarray:
@@ -124,17 +124,20 @@ def _features(words: Words, tagged: np.ndarray) -> np.ndarray:
     return np.column_stack((np.ones(n), top, np.log1p(likely)))
 
 
-def _spans(texts: list[bytes], words: Words, toxic: np.ndarray) -> list[list[dict]]:
+def _spans(words: Words, toxic: np.ndarray) -> list[list[dict]]:
     """Runs of toxic words as character positions in their text."""
-    spans: list[list[dict]] = [[] for _ in texts]
+    spans: list[list[dict]] = [[] for _ in words.first[1:]]
     owner = words.owner
     marked = np.flatnonzero(toxic)
+    if not len(marked):
+        return spans
+    # Characters begin at bytes that do not look like 10xxxxxx.
+    character = np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
     breaks = np.flatnonzero((np.diff(marked) > 1) | (np.diff(owner[marked]) > 0)) + 1
-    for run in np.split(marked, breaks) if len(marked) else []:
+    for run in np.split(marked, breaks):
         text = owner[run[0]]
-        low, high = (int(x - words.text_start[text]) for x in (words.start[run[0]], words.end[run[-1]]))
-        characters = len(texts[text][low:high].decode(errors="replace"))
-        spans[text].append({"start": len(texts[text][:low].decode(errors="replace")), "length": characters})
+        before, start, end = (int(character[x]) for x in (words.text_start[text], words.start[run[0]], words.end[run[-1]]))
+        spans[text].append({"start": start - before, "length": end - start})
     return spans
 
 
