@@ -109,27 +109,39 @@ def apply_line_rules(
     ``base_failed`` and ``kept``.
 
     Words are separated by ASCII white space; a NULL text has none and fails. Documents with
-    a NULL host form one host. Rows that share a key count as one document, and rows
-    without a key never lose lines. Other columns are ignored.
+    a NULL host form one host. Rows that share a key count as one document of the host, but
+    each has its own counts and verdict. Rows without a key never lose lines. Other columns
+    are ignored.
     """
     measured = stored(
         documents.select(
-            F.col(key).alias("key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), measure_column(text).alias("m")
+            F.monotonically_increasing_id().alias("row"),
+            F.col(key).alias("key"),
+            F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+            measure_column(text).alias("m"),
         )
     )
-    lines = measured.where("key is not null").select("key", "host", F.explode("m.lines").alias("line")).select("key", "host", "line.*")
-    common = lines.groupBy("host", "hash").agg(F.count("*").alias("n"), F.min("key").alias("first")).where(F.col("n") > max_documents)
+    lines = measured.where("key is not null").select("row", "key", "host", F.explode("m.lines").alias("line")).select("row", "key", "host", "line.*")
+    # Lines in many rows are few, so only their documents are told apart.
+    frequent = lines.groupBy("host", "hash").count().where(F.col("count") > max_documents).drop("count")
+    common = (
+        lines.join(frequent, ["host", "hash"])
+        .groupBy("host", "hash")
+        .agg(F.count_distinct("key").alias("n"), F.min("key").alias("first"))
+        .where(F.col("n") > max_documents)
+    )
     removed = (
         lines.join(common.drop("n"), ["host", "hash"])
         .where(F.col("key") != F.col("first"))
-        .groupBy("key")
+        .groupBy("row")
         .agg(F.sum("words").alias("removed_words"))
     )
     left = F.col("n_words") - F.col("removed_words")
     return (
-        measured.select("key", "m.*")
+        measured.select("row", "key", "m.*")
         .drop("lines")
-        .join(removed, "key", "left")
+        .join(removed, "row", "left")
+        .drop("row")
         .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
         .withColumn("base_failed", fails_base_rules(F.col("n_words"), F.col("n_repeat_words")))
         .withColumn("kept", ~F.col("base_failed") & (left >= MIN_WORDS))
