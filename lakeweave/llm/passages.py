@@ -195,8 +195,11 @@ def repeated_passages(
 
 
 def _joined_passages(paragraphs: DataFrame, min_words: int) -> DataFrame:
-    """Paragraphs with nothing but a few blanks between them as one passage."""
-    order = Window.partitionBy("key").orderBy("start")
+    """Paragraphs with nothing but a few blanks between them as one passage. Paragraphs of
+    repeated rows count once."""
+    order = Window.partitionBy("key").orderBy("start", "length", "class")
+    place = F.struct("start", "length", "class")
+    paragraphs = paragraphs.withColumn("repeated", F.lag(place).over(order).eqNullSafe(place)).where("not repeated")
     after = F.lag(F.col("start") + F.col("length")).over(order)
     runs = paragraphs.withColumn("new", F.when(F.col("start") - after <= 2, 0).otherwise(1)).withColumn("run", F.sum("new").over(order))
     return (
