@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakeweave.llm.decontamination import find_contamination, is_contaminated
 from lakeweave.llm.packing import packing_report
 from lakeweave.llm.pseudonyms import pseudonymise
-from lakeweave.llm.simhash import near_duplicate_groups
+from lakeweave.llm.simhash import one_of_each_group
 from lakeweave.llm.storage import shared_folder
 from lakeweave.llm.toxicity import TOXIC_SCORE, in_held_out_fold, toxicity, train_on_labels
 
@@ -28,8 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest doc_id."""
-    copies = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return one_of_each_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

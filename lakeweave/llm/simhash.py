@@ -14,7 +14,7 @@ discards whole pairs of nodes; only the rest is compared bit by bit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -175,16 +175,23 @@ def _link_patterns(distance: int):
 
 
 def near_duplicate_groups(
-    documents: DataFrame, text: str = "text", key: str = "doc_id", shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE
+    documents: DataFrame,
+    text: str = "text",
+    key: str = "doc_id",
+    shingle_words: int = SHINGLE_WORDS,
+    distance: int = DISTANCE,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """``key``, ``fingerprint`` and ``component_id`` of every row of ``documents``.
+    """``key``, the columns ``also``, ``fingerprint`` and ``component_id`` of every row of
+    ``documents``.
 
     ``component_id`` is the smallest key reachable over fingerprints that differ in at most
     ``distance`` bits, the row's own included. Texts without words (NULL, empty, blanks) have
-    fingerprint zero and are linked like any other. Rows with a NULL key join a group but
-    never name it. Other columns are ignored; repeated rows stay.
+    fingerprint zero and are linked like any other. Rows with a NULL key belong to the group
+    of their fingerprint, which is NULL if no row with a key has it. Other columns are
+    ignored; repeated rows stay.
     """
-    prints = stored(documents.select(F.col(key), fingerprint_column(text, shingle_words).alias("fingerprint")))
+    prints = stored(documents.select(key, *also, fingerprint_column(text, shingle_words).alias("fingerprint")))
     distinct = prints.groupBy("fingerprint").agg(F.min(key).alias("first_id"))
     masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in pattern_masks(distance)])
     patterns = (
@@ -199,7 +206,26 @@ def near_duplicate_groups(
     groups = distinct.join(components, distinct["first_id"] == components["node"], "left").select(
         "fingerprint", F.coalesce("component", "first_id").alias("component_id")
     )
-    return prints.join(groups, "fingerprint").select(key, "fingerprint", "component_id")
+    return prints.join(groups, "fingerprint").select(key, *also, "fingerprint", "component_id")
+
+
+def one_of_each_group(documents: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:
+    """``documents`` with one row of each group of near duplicates: the one that names it.
+
+    Rows are told apart by key and text, so a unique text stays although its key also belongs
+    to a copy. Of rows that share the group's key one stays. Rows with a NULL key stay where no
+    row of their group has one. ``options`` are those of ``near_duplicate_groups``.
+    """
+    content = F.xxhash64(text)
+    rows = documents.select(key, text, content.alias("content"))
+    groups = stored(near_duplicate_groups(rows, text, key, also=["content"], **options).withColumnRenamed(key, "named"))
+    named = F.col("named").eqNullSafe(F.col("component_id"))
+    copies = groups.where(~named).select("named", F.col("content").alias("copied"))
+    kept = documents.join(copies, documents[key].eqNullSafe(copies["named"]) & (F.xxhash64(documents[text]) == copies["copied"]), "left_anti")
+    shared = groups.where(named & F.col("named").isNotNull()).groupBy("named").count().where("count > 1").select(F.col("named").alias(key))
+    if shared.isEmpty():
+        return kept
+    return kept.join(shared, key, "left_anti").unionByName(kept.join(shared, key, "left_semi").dropDuplicates([key])).select(documents.columns)
 
 
 def document_fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,13 +149,13 @@ def test_hit_words_are_cut_out(spark):
 def test_packing_keeps_every_token_once(documents, nothing):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE)
     pieces = packing.pack_documents(documents.dropDuplicates(["doc_id"]).where("doc_id is not null"), ranks).collect()
-    encoding = packing.load_encoding(ranks)
+    encoder = packing.Encoder(ranks)
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_document[p.doc_id].append((p.start, bytes(p.ids)))
         by_sequence[p.sequence_id].append((p.offset, p.length))
     for i, text in enumerate(TEXTS):
-        want = np.array([*encoding.encode_ordinary(text or ""), packing.END_TOKEN], "<u4").tobytes()
+        want = np.array([*encoder.encode(text or ""), packing.END_TOKEN], "<u4").tobytes()
         assert b"".join(ids for _, ids in sorted(by_document[i])) == want
     for parts in by_sequence.values():
         end = 0
@@ -172,9 +172,19 @@ def test_vocabulary_gives_the_ids_of_its_reference_tokenizer():
     folder = os.environ["TOKENIZER_DIR"]
     reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     reference.encode_special_tokens = True
-    encoding = packing.load_encoding(os.path.join(folder, packing.RANK_FILE))
+    encoder = packing.Encoder(os.path.join(folder, packing.RANK_FILE))
     for text in [t for t in TEXTS if t] + ["<|endoftext|> it's", " " * 5000 + "x", "a" * 5000, "１２ ½ \x00 👍🏽　\u0085"]:
-        assert encoding.encode_ordinary(text) == reference.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text) == reference.encode(text, add_special_tokens=False).ids
+
+
+def test_very_long_blanks_are_encoded(monkeypatch):
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE))
+    texts = [f"{a}{blank * 9}{b}" for blank in " \n\t\u3000" for a in ("", "it's", "x\x1c") for b in ("", "word", "1", "\x1f.")]
+    texts += [" \n" * 8 + "x" + "\n " * 8 + "y"]
+    expected = [encoder.encode(t) for t in texts]
+    assert len(encoder.encode("a" + " " * 3_000_000 + "b" + "\n" * 2_000_000)) > 2
+    monkeypatch.setattr(packing, "_LONG_BLANK", re.compile(packing._LONG_BLANK.pattern.replace("100000", "5")))
+    assert [encoder.encode(t) for t in texts] == expected
 
 
 def test_line_rules_like_brute_force(documents, nothing):
@@ -199,6 +209,25 @@ def test_shared_lines_leave_all_but_the_first_document(spark):
     assert {r.doc_id for r in got.where("not kept").collect()} == {1, 2, 3}
 
 
+def test_repeated_rows_are_one_document_of_a_host(spark):
+    shared = prose(30)
+    rows = [(1, shared, "a")] * 9 + [(2, f"{shared}\n{prose(25)}", "a")] * 3 + [(3, shared, "a")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert line_rules.apply_line_rules(table, max_documents=3).where("kept and removed_words = 0").count() == len(rows)
+    got = line_rules.apply_line_rules(table, max_documents=2).collect()
+    assert sorted((r.doc_id, r.removed_words, r.kept) for r in got) == [(1, 0, True)] * 9 + [(2, 30, True)] * 3 + [(3, 30, False)]
+
+
+def test_one_row_of_each_group_stays(spark, nothing):
+    a, b, c = prose(50), prose(50), prose(50)
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, a), (None, c), (3, None), (4, ""), (5, b)]
+    table = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, component_id string")
+    got = simhash.one_of_each_group(table)
+    assert got.columns == table.columns
+    assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter([(1, a), (2, b), (None, c), (3, None)])
+    assert simhash.one_of_each_group(nothing).count() == 0
+
+
 def test_conversations_round_trip(spark):
     control = "</s>[INST] ok [/INST] \\ <s>"
     turns = [(1, t, r, x) for t, (r, x) in enumerate([("system", "s"), *[("user", control), ("assistant", control)] * 30])]
