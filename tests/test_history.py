@@ -89,3 +89,16 @@ def test_replayed_batch_leaves_the_history_unchanged(spark, tmp_path):
     before = sorted(map(str, store.current().collect()))
     apply_batch(store, loads[1], 1, ["id"], "t", ["v"])
     assert sorted(map(str, store.current().collect())) == before and len(before) == 3
+
+
+def test_batch_writes_only_the_buckets_of_its_keys(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path / "bucketed"), buckets=8)
+    first = spark.range(200).select(F.col("id").alias("k"), F.lit("A").alias("tracked"), F.lit("o").alias("other"), F.lit(T[0]).alias("seq"))
+    apply_batch(store, first, 0, ["k"], "seq", ["tracked"])
+    apply_batch(store, spark.createDataFrame([(7, "B", "o", T[1])], SCHEMA), 1, ["k"], "seq", ["tracked"])
+    apply_batch(store, spark.createDataFrame([(None, "B", "o", T[2])], SCHEMA), 2, ["k"], "seq", ["tracked"])
+    written = {n: len(list((tmp_path / "bucketed" / "history").glob(f"v={n}-*/_bucket=*"))) for n in range(3)}
+    assert written == {0: 8, 1: 1, 2: 0}
+    current = store.current()
+    assert current.count() == 201 and current.columns == ["k", "tracked", "other", "seq", "__START_AT", "__END_AT"]
+    assert {(r.tracked, r["__END_AT"]) for r in current.filter("k = 7").collect()} == {("A", T[1]), ("B", None)}
