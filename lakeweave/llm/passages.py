@@ -1,13 +1,17 @@
 """Passages that repeat across documents, wherever they stand in a text.
 
-Copied passages start and end anywhere, so lines do not delimit them. Texts are cut into
-paragraphs by content instead: a paragraph begins at a word whose hash is the smallest of
-its neighbourhood. The same passage is thus cut in the same places in every document.
-
-Paragraphs whose MinHash values agree in a band are candidates; the exact Jaccard similarity
-of their word shingles decides. Similar paragraphs form classes by connected components.
-Neighbouring paragraphs of repeated classes join into one passage, and every class keeps
-the copy in the document with the smallest key.
+Copied passages start and end anywhere, so lines do not delimit them. Texts are compared by
+windows of words instead, which begin where the content says: at the word whose shingle has
+the lowest hash of as many successive words as a window has. Neighbouring windows thus touch,
+and a passage of twice a window's words, less one, holds a window that starts at the same
+word in every document.
+
+Windows that begin with the same shingle and whose MinHash values agree in a band are
+candidates, so overlapping neighbours are not; the exact Jaccard similarity of
+their word shingles decides. Similar windows form classes by connected components, and every
+class keeps the copy in the document with the smallest key. Touching windows that the same
+document keeps join into one passage, which then grows word by word as far as it equals an
+earlier copy. Similar windows can differ in their outermost words, which do not count.
 """
 
 from __future__ import annotations
@@ -18,96 +22,106 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakeweave.llm.components import connected_components
 from lakeweave.llm.storage import small, stored, whole_groups, written
-from lakeweave.llm.words import UNSPACED, chunks, find_words, mix, range_hashes
+from lakeweave.llm.words import UNSPACED, Words, chunks, find_words, mix, range_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.95
-NEIGHBOURHOOD = 7  #: words on either side; a paragraph has twice as many on average, and one more
-MIN_PASSAGE_WORDS = 20  #: repeated in a row; the ends of a copied passage lie in paragraphs of mixed content
+WINDOW_WORDS = 26  #: finds every exact repeat of 51 words or more, and many shorter ones
+MIN_PASSAGE_WORDS = 20  #: shorter texts have no passages
 _NEVER = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def band_count(similarity: float, recall: float) -> int:
     """Bands of one MinHash value each that pairs of this similarity need to meet in one with
-    the given probability. Unrelated paragraphs share no shingles, so longer bands would
+    the given probability. Unrelated windows share no shingles, so longer bands would
     cost recall and save nothing."""
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity))
 
 
-def paragraph_starts(hashes: np.ndarray, first: np.ndarray, radius: int) -> np.ndarray:
-    """Numbers of the words that begin a paragraph, including the first of each text."""
+def window_starts(values: np.ndarray, first: np.ndarray, size: int, min_words: int) -> np.ndarray:
+    """Numbers of the words that begin a window: the first of each text, and the lowest of each
+    ``size`` successive words that a whole window can begin at."""
     counts = np.diff(first)
-    place = np.arange(len(hashes)) + radius * (np.repeat(np.arange(len(counts)), counts) + 1)
-    padded = np.full(len(hashes) + radius * (len(counts) + 1), _NEVER)
-    padded[place] = hashes
-    lowest = np.ones(len(hashes), bool)
-    for step in range(1, radius + 1):
-        lowest &= (hashes < padded[place - step]) & (hashes <= padded[place + step])
-    lowest[first[:-1][counts > 0]] = True
-    return np.flatnonzero(lowest)
-
-
-def split_paragraphs(texts: list[bytes], bands: int, shingle_words: int, radius: int) -> tuple[pd.DataFrame, list[np.ndarray]]:
-    """Paragraphs of the texts with their hash and MinHash values, and each one's distinct
-    shingles. A paragraph shorter than a shingle is one shingle."""
+    starts = [first[:-1][counts >= min_words]]
+    if len(values) >= 2 * size - 1:
+        at = np.arange(len(values) - 2 * size + 2)
+        at = at[at + 2 * size - 1 <= np.repeat(first[1:], counts)[at]]
+        starts.append(at + np.lib.stride_tricks.sliding_window_view(values, size)[at].argmin(axis=1))
+    return np.unique(np.concatenate(starts))
+
+
+def _characters(words: Words) -> np.ndarray:
+    """Characters before each byte. They begin at bytes that do not look like 10xxxxxx."""
+    return np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
+
+
+def split_windows(texts: list[bytes], bands: int, shingle_words: int, size: int, min_words: int, margin: int) -> tuple[pd.DataFrame, np.ndarray]:
+    """Windows of the texts with their hash and MinHash values, and a row of shingles for each
+    one, which repeats the first shingle where a text is shorter than a window. ``head`` and ``tail``
+    are the characters of the ``margin`` words at either end."""
     words = find_words(texts, UNSPACED, lower=True)
-    start = paragraph_starts(words.hashes, words.first, radius)
-    end = np.append(start[1:], len(words.hashes))
-    if not len(start):
-        return pd.DataFrame({"owner": [], "start": [], "length": [], "words": [], "hash": [], "minima": []}), []
     shingles = np.full(len(words.hashes), _NEVER)
     at = np.arange(max(0, len(words.hashes) - shingle_words + 1))
     shingles[at] = range_hashes(words.hashes, at, at + shingle_words)
-    inside = np.arange(len(words.hashes)) + shingle_words <= np.repeat(end, end - start)
-    whole = range_hashes(words.hashes, start, end)
-    short = end - start < shingle_words
-    shingles[start[short]] = whole[short]
-    inside[start[short]] = True
-    minima = [np.minimum.reduceat(np.where(inside, mix(shingles ^ np.uint64(band + 1)), _NEVER), start) for band in range(bands)]
-    # Characters begin at bytes that do not look like 10xxxxxx.
-    character = np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
+    start = window_starts(shingles, words.first, size, max(min_words, shingle_words))
+    if not len(start):
+        return pd.DataFrame({"owner": [], "at": [], "until": [], "start": [], "end": [], "head": [], "tail": [], "hash": [], "minima": []}), np.zeros((0, 1), np.uint64)
     owner = words.owner[start]
+    end = np.minimum(start + size, words.first[owner + 1])
+    place = start[:, None] + np.arange(size - shingle_words + 1)
+    own = shingles[np.where(place + shingle_words <= end[:, None], place, start[:, None])]
+    character = _characters(words)
+    before = character[words.text_start[owner]]
     table = pd.DataFrame(
         {
             "owner": owner,
-            "start": character[words.start[start]] - character[words.text_start[owner]],
-            "length": character[words.end[end - 1]] - character[words.start[start]],
-            "words": end - start,
-            "hash": whole.view(np.int64),
-            "minima": list(np.column_stack(minima).view(np.int64)),
+            "at": start - words.first[owner],
+            "until": end - words.first[owner],
+            "start": character[words.start[start]] - before,
+            "end": character[words.end[end - 1]] - before,
+            "head": character[words.start[start + margin]] - character[words.start[start]],
+            "tail": character[words.end[end - 1]] - character[words.end[end - 1 - margin]],
+            "hash": range_hashes(words.hashes, start, end).view(np.int64),
+            "minima": list(np.column_stack([mix(mix(own ^ np.uint64(band + 1)).min(axis=1) ^ own[:, 0]) for band in range(bands)]).view(np.int64)),
         }
     )
-    return table, [shingles[a:b][inside[a:b]] for a, b in zip(start, end)]
+    return table, own
 
 
-def _paragraphs(documents: DataFrame, key: str, text: str, bands: int, shingle_words: int, radius: int, shingled: bool) -> DataFrame:
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _windows(documents: DataFrame, key: str, text: str, split: tuple[int, ...], shingled: bool) -> DataFrame:
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             done = 0
             for chunk in chunks(batch["text"]):
-                table, shingles = split_paragraphs(chunk, bands, shingle_words, radius)
-                if shingled:
+                table, shingles = split_windows(chunk, *split)
+                if table.empty:
+                    pass
+                elif shingled:
                     yield table[["hash"]].assign(shingles=[np.unique(x).view(np.int64) for x in shingles])
                 else:
                     table["key"] = batch["key"].to_numpy()[done + table.pop("owner").to_numpy(np.int64)]
                     yield table
                 done += len(chunk)
 
-    rows = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
+    texts = _texts(documents, key, text)
     if shingled:
-        return rows.mapInPandas(split, "hash bigint, shingles array<bigint>")
-    return rows.mapInPandas(split, "key bigint, start bigint, length bigint, words bigint, hash bigint, minima array<bigint>")
+        return texts.mapInPandas(rows, "hash bigint, shingles array<bigint>")
+    return texts.mapInPandas(rows, "key bigint, at bigint, until bigint, start bigint, end bigint, head bigint, tail bigint, hash bigint, minima array<bigint>")
+
+
+def _texts(documents: DataFrame, key: str, text: str) -> DataFrame:
+    return documents.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("key"), F.col(text).cast("binary").alias("text"))
 
 
 def similar_pairs(hashes: list[int], shingles: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
-    """Links that connect all paragraphs of at least this Jaccard similarity.
+    """Links that connect all windows of at least this Jaccard similarity.
 
     Two sets that similar share one of the few rarest shingles of each, however many sets
     there are, so only those lead to comparisons; connected sets are not compared again."""
@@ -162,24 +176,27 @@ def repeated_passages(
     similarity: float = SIMILARITY,
     shingle_words: int = SHINGLE_WORDS,
     min_words: int = MIN_PASSAGE_WORDS,
-    radius: int = NEIGHBOURHOOD,
+    window_words: int = WINDOW_WORDS,
 ) -> DataFrame:
     """One row per passage and document that shares it: ``key`` (an integer), ``start`` and ``length`` in
     characters, ``n_words``, ``component_id`` (equal for documents that share the passage's
-    leading class), ``first_id`` (the document that keeps it) and ``removed``.
+    leading class), ``first_id`` (the document that keeps it) and ``removed``. Passages that
+    different documents keep can overlap; what is removed anywhere stays in an earlier document.
 
     Words are separated by ASCII white space, A to Z in lower case. Repeats inside one
     document alone are not reported. Rows with a NULL key are left out, rows that share a key
-    count as one document, and texts without words have no passages.
+    count as one document, and texts of fewer than ``min_words`` words have no passages.
     """
     bands = band_count(similarity, RECALL)
-    split = (key, text, bands, shingle_words, radius)
-    paragraphs = written(_paragraphs(documents, *split, shingled=False))
-    banded = paragraphs.select("hash", F.posexplode("minima").alias("band", "low")).select(F.xxhash64("band", "low").alias("band"), "hash")
+    # Twice the words in which similar windows can differ, as a third one can link them.
+    margin = 2 * int((window_words - shingle_words + 1) * (1 - similarity) / (1 + similarity))
+    split = (bands, shingle_words, window_words, max(min_words, 2 * margin + 1), margin)
+    windows = written(_windows(documents, key, text, split, shingled=False))
+    banded = windows.select("hash", F.posexplode("minima").alias("band", "low")).select(F.xxhash64("band", "low").alias("band"), "hash")
     crowded = banded.groupBy("band").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("band")
     candidates = written(banded.join(small(stored(crowded)), "band", "left_semi").distinct())
     shingled = (
-        _paragraphs(documents, *split, shingled=True)
+        _windows(documents, key, text, split, shingled=True)
         .join(small(candidates), "hash")
         .groupBy("band", "hash")
         .agg(F.first("shingles").alias("shingles"))
@@ -187,35 +204,105 @@ def repeated_passages(
         .sortWithinPartitions("band", "hash")
     )
     classes = connected_components(shingled.mapInPandas(_link(similarity), "left bigint, right bigint"), "left", "right")
-    classed = paragraphs.drop("minima").join(small(classes), F.col("hash") == F.col("node"), "left").select(
-        "key", "start", "length", "words", F.coalesce("component", "hash").alias("class")
+    copies = windows.groupBy("hash").agg(F.min(F.struct("key", "at", "until")).alias("copy"), F.max("key").alias("last"))
+    classed = written(
+        copies.join(small(classes), F.col("hash") == F.col("node"), "left")
+        .where("node is not null or copy.key <> last")
+        .select("hash", "copy", "last", F.coalesce("component", "hash").alias("class"))
+    )
+    shared = classed.groupBy("class").agg(F.min("copy.key").alias("first_id"), F.max("last").alias("end")).where("first_id <> end").drop("end")
+    parts = windows.drop("minima").join(small(classed.join(shared, "class")), "hash")
+    similar = (F.col("copy.key") == F.col("key")) & ((F.col("last") == F.col("key")) | (F.col("first_id") != F.col("key")))
+    inner = {"at": F.col("at") + margin, "until": F.col("until") - margin, "start": F.col("start") + F.col("head"), "end": F.col("end") - F.col("tail")}
+    parts = parts.withColumns({name: F.when(similar, value).otherwise(F.col(name)) for name, value in inner.items()})
+    runs = written(_joined(parts, edges=True))
+    grown = _joined(runs.drop("left", "right").unionByName(_growth(runs, _texts(documents, key, text), window_words - 1)))
+    return grown.select(
+        F.col("key").alias(key),
+        "start",
+        (F.col("end") - F.col("start")).alias("length"),
+        (F.col("until") - F.col("at")).alias("n_words"),
+        F.col("class").alias("component_id"),
+        "first_id",
+        (F.col("first_id") != F.col("key")).alias("removed"),
+    )
+
+
+def _joined(parts: DataFrame, edges: bool = False) -> DataFrame:
+    """Parts of a document that touch or overlap and are kept by the same document as one.
+    ``edges`` adds where the outermost parts with an earlier copy lie, here and there."""
+    order = Window.partitionBy("key", "first_id").orderBy("at", "until")
+    reached = F.max("until").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = parts.withColumn("new", F.when(F.col("at") <= reached, 0).otherwise(1)).withColumn(
+        "run", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    ends = [F.min("at").alias("at"), F.max("until").alias("until"), F.min("start").alias("start"), F.max("end").alias("end"), F.min("class").alias("class")]
+    if edges:
+        for side, edge, outermost in (("left", "at", F.min), ("right", "until", F.max)):
+            place = F.struct(F.col(edge).alias("own"), F.col("copy.key").alias("copy_id"), F.col(f"copy.{edge}").alias("copy"))
+            ends.append(outermost(F.when(F.col("copy.key") != F.col("key"), place)).alias(side))
+    return runs.groupBy("key", "first_id", "run").agg(*ends).drop("run")
+
+
+def _growth(runs: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+    """What lies next to the runs and equals the words next to the earlier copy. The document
+    that keeps the passage gets the same words. A passage goes on for at most ``reach`` words
+    beyond its outermost windows."""
+    sides = F.array(*(F.struct(F.lit(step).alias("step"), F.col(side).alias("edge")) for step, side in ((-1, "left"), (1, "right"))))
+    edges = runs.select("key", "first_id", "class", F.inline(sides)).where("edge is not null").select("key", "first_id", "class", "step", "edge.*")
+    asked = edges.select("key", "step", F.col("own").alias("edge")).union(edges.select("copy_id", "step", "copy")).distinct()
+    beside = written(
+        texts.join(asked.groupBy("key").agg(F.collect_list(F.struct("step", "edge")).alias("edges")), "key")
+        .select("key", "text", F.col("edges.step").alias("steps"), F.col("edges.edge").alias("edges"))
+        .mapInPandas(_words_beside(reach), "key bigint, step int, edge bigint, words array<bigint>, places array<bigint>")
+        .dropDuplicates(["key", "step", "edge"])
     )
-    shared = classed.groupBy("class").agg(F.min("key").alias("first"), F.max("key").alias("last")).where(F.col("first") != F.col("last"))
-    return _joined_passages(classed.join(shared.drop("last"), "class"), min_words).withColumnRenamed("key", key)
-
-
-def _joined_passages(paragraphs: DataFrame, min_words: int) -> DataFrame:
-    """Paragraphs with nothing but a few blanks between them as one passage. Paragraphs of
-    repeated rows count once."""
-    order = Window.partitionBy("key").orderBy("start", "length", "class")
-    place = F.struct("start", "length", "class")
-    paragraphs = paragraphs.withColumn("repeated", F.lag(place).over(order).eqNullSafe(place)).where("not repeated")
-    after = F.lag(F.col("start") + F.col("length")).over(order)
-    runs = paragraphs.withColumn("new", F.when(F.col("start") - after <= 2, 0).otherwise(1)).withColumn("run", F.sum("new").over(order))
-    return (
-        runs.groupBy("key", "run")
-        .agg(
-            F.min("start").alias("start"),
-            (F.max(F.col("start") + F.col("length")) - F.min("start")).alias("length"),
-            F.sum("words").alias("n_words"),
-            F.min("class").alias("component_id"),
-            F.min("first").alias("first_id"),
-        )
-        .where(F.col("n_words") >= min_words)
-        .withColumn("removed", F.col("first_id") != F.col("key"))
-        .drop("run")
+    own = beside.toDF("key", "step", "own", "own_words", "own_places")
+    copy = beside.toDF("copy_id", "step", "copy", "copy_words", "copy_places")
+    differs = F.array_position(F.zip_with("own_words", "copy_words", lambda a, b: a.eqNullSafe(b)), False)
+    equal = (
+        edges.join(own, ["key", "step", "own"])
+        .join(copy, ["copy_id", "step", "copy"])
+        .withColumn("n", F.when(differs == 0, F.size("own_words")).otherwise(differs - 1).cast("int"))
+        .where("n > 0")
     )
 
+    def part(document: str, side: str) -> Column:
+        edge, place = F.col(side), F.element_at(f"{side}_places", F.col("n"))
+        far = edge + F.col("step") * F.col("n")
+        places = F.least(edge, far).alias("at"), F.greatest(edge, far).alias("until"), place.alias("start"), place.alias("end")
+        return F.struct(F.col(document).alias("key"), "first_id", *places, "class")
+
+    both = F.array(part("key", "own"), F.when(F.col("copy_id") == F.col("first_id"), part("copy_id", "copy")))
+    return equal.select(F.explode(both).alias("part")).where("part is not null").select("part.*").distinct()
+
+
+def _words_beside(reach: int):
+    """Hashes of the words before or after each edge, the nearest first, and the characters at
+    which they start or end."""
+
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            done, rows = 0, []
+            for chunk in chunks(batch["text"]):
+                words = find_words(chunk, UNSPACED, lower=True)
+                character, hashes = _characters(words), words.hashes.view(np.int64)
+                for i in range(len(chunk)):
+                    row = batch.iloc[done + i]
+                    low, high, before = words.first[i], words.first[i + 1], character[words.text_start[i]]
+                    for step, edge in zip(row["steps"], row["edges"]):
+                        if step < 0:
+                            near = np.arange(low + edge - 1, max(low, low + edge - reach) - 1, -1)
+                        else:
+                            near = np.arange(low + edge, min(high, low + edge + reach))
+                        near = near[near < high]
+                        places = character[(words.start if step < 0 else words.end)[near]] - before
+                        rows.append((row["key"], step, edge, hashes[near], places))
+                done += len(chunk)
+            yield pd.DataFrame(rows, columns=["key", "step", "edge", "words", "places"])
+
+    return look
+
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that documents of the table share."""

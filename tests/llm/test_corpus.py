@@ -314,6 +314,14 @@ def test_passages_are_found_inside_texts(documents, nothing):
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def test_every_passage_of_51_words_is_found_to_its_ends(spark):
+    planted = [prose(51 + i % 10) for i in range(150)]
+    texts = {2 * i + j: f"{prose(30 + i % 40)} <{j} {p} {j}> {prose(45)}" for i, p in enumerate(planted) for j in (0, 1)}
+    got = passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    found = {(r.doc_id, r.first_id, r.removed, r.n_words, texts[r.doc_id][r.start : r.start + r.length]) for r in got}
+    assert found == {(2 * i + j, 2 * i, j == 1, len(words(p)), p) for i, p in enumerate(planted) for j in (0, 1)}
+
+
 def test_similar_pairs_connect_like_brute_force():
     base = [[RANDOM.randrange(200) for _ in range(12)] for _ in range(40)]
     sets = [np.unique([RANDOM.randrange(200) if RANDOM.random() < 0.05 else v for v in RANDOM.choice(base)]) for _ in range(150)]
