@@ -322,6 +322,16 @@ def test_every_passage_of_51_words_is_found_to_its_ends(spark):
     assert found == {(2 * i + j, 2 * i, j == 1, len(words(p)), p) for i, p in enumerate(planted) for j in (0, 1)}
 
 
+def test_text_beside_an_earlier_passage_keeps_a_copy(spark):
+    a, b = prose(80), prose(80)
+    texts = {1: f"{a} {prose(40)}", 2: f"{a} {b}", 3: f"{prose(40)} {a} {b}"}
+    left = {i: list(t) for i, t in texts.items()}
+    for r in passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).where("removed").collect():
+        left[r.doc_id][r.start : r.start + r.length] = "\0" * r.length
+    left = {i: "".join(t) for i, t in left.items()}
+    assert a in left[1] and left[2].strip("\0 ") == b and len(words(left[3].replace("\0", ""))) == 40
+
+
 def test_similar_pairs_connect_like_brute_force():
     base = [[RANDOM.randrange(200) for _ in range(12)] for _ in range(40)]
     sets = [np.unique([RANDOM.randrange(200) if RANDOM.random() < 0.05 else v for v in RANDOM.choice(base)]) for _ in range(150)]
