@@ -22,7 +22,9 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9]|[./-][0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-PHONE = r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-]?)[2-9][0-9]{2}[ .-]?[0-9]{4}(?![0-9])"
+#: Any ten digits after +1 or with an area code in parentheses; else area and exchange codes start with 2 to 9.
+_AREA = r"(?:\+1[ .-]?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)|(?:1[ .-]?)?\([0-9]{3}\) ?)[0-9]{3}"
+PHONE = rf"(?<![0-9])(?:{_AREA}|(?:1[ .-]?)?[2-9][0-9]{{2}}[ .-]?[2-9][0-9]{{2}})[ .-]?[0-9]{{4}}(?![0-9])"
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 ANY = "|".join(f"(?:{p})" for p in (EMAIL, ADDRESS, DATE, SOCIAL, CARD, PHONE))
 
@@ -97,13 +99,18 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Area and exchange codes start with 2 to 9; a leading country code stays."""
+    """Area and exchange codes that start with 2 to 9 keep doing so, and others keep starting
+    with 0 or 1; a leading country code stays."""
     digits = _digits(value)
     country, own = F.substr(digits, F.lit(1), F.length(digits) - 10), F.substr(digits, F.length(digits) - 9, F.lit(10))
-    left, right = F.substring(own, 1, 3).cast("bigint") - 200, F.substring(own, 4, 7).cast("bigint") - 2_000_000
+    left, right = F.substring(own, 1, 3).cast("bigint"), F.substring(own, 4, 7).cast("bigint")
+    (low, left_size), (base, right_size) = (
+        (F.when(part < 2 * unit, 0).otherwise(2 * unit).cast("bigint"), F.when(part < 2 * unit, 2 * unit).otherwise(8 * unit).cast("bigint"))
+        for part, unit in ((left, 100), (right, 1_000_000))
+    )
     new = F.transform(
-        F.array(feistel(left, right, 800, 8_000_000, key, "phone")),
-        lambda p: F.concat((p["a"] + 200).cast("string"), (p["b"] + 2_000_000).cast("string")),
+        F.array(feistel(left - low, right - base, left_size, right_size, key, "phone")),
+        lambda p: F.concat(_padded(p["a"] + low, 3), _padded(p["b"] + base, 7)),
     )[0]
     return _refill(value, F.concat(country, new))
 

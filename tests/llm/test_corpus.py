@@ -298,6 +298,13 @@ def test_pseudonyms_keep_format_and_validity(spark):
     assert "c.example.com" not in got[values[-1]]
 
 
+def test_phone_numbers_with_any_area_code(spark):
+    values = ["+1 (017) 555-7713", "(117) 055-7713", "+1 217-155-7713", "+1 (988) 555-2485"]
+    got = [r.text for r in pseudonyms.pseudonymise(spark.createDataFrame([(v,) for v in values], "text string"), "secret").collect()]
+    for value, new in zip(values, got):
+        assert new != value and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", value)
+
+
 def test_feistel_is_a_permutation(spark):
     pairs = spark.range(17 * 43).select(pseudonyms.feistel(F.floor(F.col("id") / 43), F.col("id") % 43, 17, 43, "k", "t").alias("p"))
     assert {(r.p.a, r.p.b) for r in pairs.collect()} == {(a, b) for a in range(17) for b in range(43)}
