@@ -12,6 +12,7 @@ E-mail addresses have no bounded format to permute in; they get a keyed hash ins
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,17 @@ ROUNDS = 8
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9]|[./-][0-9])"
-SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
+SOCIAL = r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"
 #: Any ten digits after +1 or with an area code in parentheses; else area and exchange codes start with 2 to 9.
 _AREA = r"(?:\+1[ .-]?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)|(?:1[ .-]?)?\([0-9]{3}\) ?)[0-9]{3}"
 PHONE = rf"(?<![0-9])(?:{_AREA}|(?:1[ .-]?)?[2-9][0-9]{{2}}[ .-]?[2-9][0-9]{{2}})[ .-]?[0-9]{{4}}(?![0-9])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-ANY = "|".join(f"(?:{p})" for p in (EMAIL, ADDRESS, DATE, SOCIAL, CARD, PHONE))
+_FOURS = r"(?<![0-9])(?:[3-6][0-9]|2[2-7])[0-9]{2}(?:[ -][0-9]{4}){3}"
+#: A card in groups of four and a last short group, which belongs to the card or follows it.
+LONG_CARD = _FOURS + r"[ -][0-9]{1,4}(?![0-9]|[ ./-][0-9])"
+CARD = rf"{_FOURS}(?![0-9])|(?<![0-9])3[0-9]{{3}}[ -][0-9]{{6}}[ -][0-9]{{4,5}}(?![0-9])|(?<![0-9])[0-9]{{13,19}}(?![0-9])"
+ANY = "|".join(f"(?:{p})" for p in (EMAIL, ADDRESS, DATE, SOCIAL, LONG_CARD, CARD, PHONE))
+#: Cards in unusual groups are looked for last, as the pattern also takes in numbers that stand beside others.
+LOOSE_CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 
 _FIRST_DAY, _DAYS = "1900-01-01", 73_049  # to 2099-12-31; 17 * 4297
 
@@ -98,6 +104,13 @@ def _card(value: Column, key: str) -> Column:
     return F.when(_weighted_sum(digits) % 10 == 0, _refill(value, new))
 
 
+def _long_card(value: Column, key: str) -> Column:
+    """The first four groups if they are a card, else the last four, else all digits."""
+    first = F.concat(_card(F.substring(value, 1, 19), key), F.substr(value, F.lit(20)))
+    last = F.when(F.length(value) == 24, F.concat(F.substring(value, 1, 5), _card(F.substr(value, F.lit(6)), key)))
+    return F.coalesce(first, last, F.when(F.length(value) < 24, _card(value, key)))
+
+
 def _phone(value: Column, key: str) -> Column:
     """Area and exchange codes that start with 2 to 9 keep doing so, and others keep starting
     with 0 or 1; a leading country code stays."""
@@ -173,18 +186,29 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(DATE), _date(value, key))
         .when(whole(SOCIAL), _social(value, key))
         .when(whole(PHONE), _phone(value, key))
+        .when(whole(LONG_CARD), _long_card(value, key))
         .otherwise(_card(value, key))
     )
     return F.coalesce(found, value)
 
 
+def _replaced(text: Column, pattern: str, found: Callable[[Column], Column], between: Callable[[Column], Column]) -> Column:
+    """The text with ``found`` applied to what the pattern matches and ``between`` to the rest."""
+    new = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), found)
+    rest = F.transform(F.split(text, pattern, -1), between)
+    return F.array_join(F.zip_with(rest, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+
 def pseudonymised(text: Column | str, key: str) -> Column:
     """The text with every card, phone and social security number, network address, date and
     e-mail address replaced by its pseudonym. NULL stays NULL."""
     text = F.col(text) if isinstance(text, str) else text
-    new = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda v: pseudonym(v, key))
-    between = F.split(text, ANY, -1)
-    joined = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+    def cards(rest: Column) -> Column:
+        found = _replaced(rest, LOOSE_CARD, lambda v: F.coalesce(_card(v, key), v), lambda between: between)
+        return F.when(rest.rlike(LOOSE_CARD), found).otherwise(rest)
+
+    joined = _replaced(text, ANY, lambda v: pseudonym(v, key), cards)
     return F.when(text.rlike("[0-9@]"), joined).otherwise(text)
 
 

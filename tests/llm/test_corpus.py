@@ -305,6 +305,18 @@ def test_phone_numbers_with_any_area_code(spark):
         assert new != value and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", value)
 
 
+def test_numbers_beside_others_are_replaced(spark):
+    values = ["4041 8949 7460 8795", "4041894974608795", "3782 822463 10005", "988-555-2485", "+1 (988) 555-2485", "123-45-6789", "40418949 74608795"]
+    around = [("", ""), ("", " 100"), ("", " 12/27"), ("", "-123"), ("", " 2027"), ("12 ", ""), ("12345 ", ""), ("2027 ", " 12/27")]
+    cases = [(v, a, b) for v in values for a, b in (around if v != values[-1] else around[:1])]
+    table = spark.createDataFrame([(*c, "".join((c[1], c[0], c[2]))) for c in cases], "value string, a string, b string, text string")
+    new = defaultdict(set)
+    for r in pseudonyms.pseudonymise(table, "secret").collect():
+        assert r.text.startswith(r.a) and r.text.endswith(r.b)
+        new[r.value].add(r.text[len(r.a) : len(r.text) - len(r.b)])
+    assert all(len(found) == 1 and value not in found for value, found in new.items())
+
+
 def test_feistel_is_a_permutation(spark):
     pairs = spark.range(17 * 43).select(pseudonyms.feistel(F.floor(F.col("id") / 43), F.col("id") % 43, 17, 43, "k", "t").alias("p"))
     assert {(r.p.a, r.p.b) for r in pairs.collect()} == {(a, b) for a in range(17) for b in range(43)}
