@@ -5,9 +5,9 @@ prefixes of a conversation are rendered and consecutive outputs compared: what a
 is its span. An output that does not begin with the one before it shows that the template
 rewrites history, such as one that drops earlier reasoning.
 
-Rendering every whole prefix would cost the square of a conversation's length. Instead the
-first turn and the latest ones stand in for the history, as long as the last turn renders
-the same with them as with the longer history; otherwise the history stays whole.
+Rendering every whole prefix costs the square of a conversation's length, but only that shows
+every change. For a template declared to append only, the first turn and the latest ones stand
+in for the history, as long as the last turn renders the same with them.
 """
 
 from __future__ import annotations
@@ -56,8 +56,9 @@ def read_turns(formatted: str) -> list[Turn]:
 class PrefixRenderer:
     """Renders the growing prefixes of one conversation."""
 
-    def __init__(self, template: Template, window: int = WINDOW_TURNS):
+    def __init__(self, template: Template, append_only: bool = False, window: int = WINDOW_TURNS):
         self.template = template
+        self.append_only = append_only
         self.window = self.limit = window
         self.turns: list[Turn] = []
         self.output = template([])
@@ -65,7 +66,7 @@ class PrefixRenderer:
 
     def add(self, turn: Turn) -> tuple[str, int]:
         """What the turn adds to the output, and how many characters before it changed."""
-        if len(self.turns) >= self.limit:
+        if self.append_only and len(self.turns) >= self.limit:
             self._shorten()
         output = self.template([*self.turns, turn])
         kept = len(self.output) if output.startswith(self.output) else len(os.path.commonprefix([output, self.output]))
@@ -103,6 +104,7 @@ def format_conversations(
     role: str = "role",
     text: str = "text",
     trained_role: str = TRAINED_ROLE,
+    append_only: bool | None = None,
 ) -> DataFrame:
     """One row per turn: ``key``, ``turn_number`` (from 0), ``formatted`` (the turn's part of
     the output), ``start`` (characters of output before it), ``loss_start`` and ``loss_length``
@@ -113,7 +115,12 @@ def format_conversations(
     Turns are ordered by ``turn``, ties by role and text. NULL roles and texts are empty, and
     rows with a NULL key form one conversation. A conversation streams through one task, turn
     by turn. Other columns are ignored.
+
+    ``append_only`` declares that the template never changes earlier output, which makes long
+    conversations much cheaper; by default only ``instruct_template`` counts as such.
     """
+    if append_only is None:
+        append_only = template is instruct_template
 
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, number, start, renderer = object(), 0, 0, None
@@ -121,7 +128,7 @@ def format_conversations(
             rows = []
             for owner, speaker, said in zip(batch["key"], batch["role"], batch["text"]):
                 if owner != current:
-                    current, number, start, renderer = owner, 0, 0, PrefixRenderer(template)
+                    current, number, start, renderer = owner, 0, 0, PrefixRenderer(template, append_only)
                     start = len(renderer.output)
                 added, rewritten = renderer.add((speaker, said))
                 start -= rewritten

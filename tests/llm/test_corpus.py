@@ -251,6 +251,15 @@ def test_template_that_rewrites_history_is_detected():
     assert [renderer.add(t)[1] for t in [("user", "a"), ("thought", "long"), ("assistant", "b")]] == [0, 0, 4]
 
 
+def test_template_that_drops_turns_after_20_is_detected(spark):
+    def latest(turns):
+        return "".join(f"[{role}]{text}" for role, text in turns[-20:])
+
+    table = spark.createDataFrame([(1, t, "user", f"turn {t}") for t in range(30)], "conv_id bigint, turn bigint, role string, text string")
+    got = chat.format_conversations(table, latest).collect()
+    assert [r.turn_number for r in got if r.rewritten_chars] == list(range(20, 30))
+
+
 def test_best_fit_matches_a_plain_search():
     sizes = [RANDOM.randint(1, 60) for _ in range(500)]
     rooms, want = [], {}
