@@ -85,8 +85,9 @@ def train_on_labels(
     whose label or key is NULL are not used."""
     chosen = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(key, F.col(label).alias("label"))
     chosen = chosen.orderBy(F.xxhash64(key), key).limit(sample)
-    # The sample size bounds both the broadcast and what is collected for training.
+    # The sample size bounds both the broadcast and, with one text for each key, what is collected for training.
     rows = documents.select(key, F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text")).join(F.broadcast(chosen), key)
+    rows = rows.groupBy(key, "label").agg(F.min("text").alias("text"))
     found = sorted((bytes(r["text"]), r["label"]) for r in rows.select("text", "label").toLocalIterator())
     return QualityModel.train([t for t, _ in found], np.array([y for _, y in found], float))
 

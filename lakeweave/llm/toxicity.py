@@ -221,8 +221,9 @@ def train_on_labels(
     for value in (0, 1):
         part = labels.where(F.col("label") == value).orderBy(F.xxhash64(key), key).limit(sample)
         chosen = part if chosen is None else chosen.union(part)
-    # The sample size bounds both the broadcast and what is collected for training.
+    # The sample size bounds both the broadcast and, with one text for each key, what is collected for training.
     rows = documents.select(key, F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text")).join(F.broadcast(chosen), key)
+    rows = rows.groupBy(key, "label").agg(F.min("text").alias("text"))
     texts: dict[int, list[bytes]] = {0: [], 1: []}
     for row in rows.select("label", "text").toLocalIterator():
         texts[row["label"]].append(bytes(row["text"]))

@@ -404,6 +404,15 @@ def test_toxicity_on_held_out_texts_and_odd_rows(spark, nothing):
     assert empty.score([b"zonk"])["score"][0] <= 0.5
 
 
+def test_training_reads_one_text_of_each_key(spark, monkeypatch):
+    table = spark.createDataFrame([(i % 2, f"text {i}") for i in range(40)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(0, 0, 0), (1, 1, 1)], "doc_id bigint, toxic int, quality int")
+    monkeypatch.setattr(toxicity, "train", lambda toxic, clean, share: (toxic, clean))
+    monkeypatch.setattr(site_quality.QualityModel, "train", lambda texts, good: texts)
+    assert toxicity.train_on_labels(table, labels) == ([b"text 1"], [b"text 0"])
+    assert site_quality.train_on_labels(table, labels) == [b"text 0", b"text 1"]
+
+
 def test_sparse_sites_follow_the_global_mean(spark, nothing):
     shouting = [" ".join(w.upper() + "!!" for w in prose(40).split()) for _ in range(60)]
     rows = [(i, prose(40), "good") for i in range(60)] + [(100 + i, x, "bad") for i, x in enumerate(shouting)] + [(500, prose(40), "rare"), (501, None, None)]
