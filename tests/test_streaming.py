@@ -71,6 +71,8 @@ def test_csv_ingest_keeps_text_and_tracks_schema(spark, tmp_path):
     (landing / "c.csv").write_text("d,id,q\n1997-01-03,x7,8\n")
     later = ingest_csv_folder(spark, str(landing), str(tmp_path / "typed"), typed_cp, CLOCK, infer_types=True, schema_location=location)
     assert later.rows_written == 1 and later.corrupt_lines == 1
+    unfit = spark.read.parquet(str(tmp_path / "typed")).where("_corrupt_record IS NOT NULL").collect()
+    assert [(r.d, r.id, r["_corrupt_record"]) for r in unfit] == [("1997-01-03", None, "1997-01-03,x7,8")]
     assert load_schema(spark, location)["id"].dataType.typeName() == "long"
 
 
@@ -145,21 +147,26 @@ def test_topic_log_in_one_file_or_many_and_redelivery(spark, tmp_path):
     assert run.input_rows == 2
 
 
-def test_csv_with_reordered_header_fails_instead_of_mixing_columns(spark, tmp_path):
-    from datetime import datetime
-
-    import pytest
-
-    from lakeweave.streaming.ingest import ingest_csv_folder
-
-    folder = tmp_path / "csv"
+def test_csv_values_land_under_their_header_names(spark, tmp_path):
+    """The files are made up: one reorders the columns, one drops and adds some, one has a line
+    with more fields than its header."""
+    folder = tmp_path / "landing zone"
     folder.mkdir()
-    run = (spark, str(folder), str(tmp_path / "table"), str(tmp_path / "checkpoint"), datetime(2026, 1, 1))
-    (folder / "a.csv").write_text("id,qty\n1,5\n")
-    assert ingest_csv_folder(*run).rows_written == 1
+    run = (spark, str(folder), str(tmp_path / "table"), str(tmp_path / "checkpoint"), CLOCK)
+    (folder / "a.csv").write_text("id,qty\n1,5\n1,5\n")
+    assert ingest_csv_folder(*run).rows_written == 2
     (folder / "b.csv").write_text("qty,id\n7,2\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        ingest_csv_folder(*run)
+    (folder / "c.csv").write_text("id,channel,_ingestion_timestamp\n3,web,2026-01-02 03:04:05\n4,,\n")
+    (folder / "d.csv").write_text('id,qty\n5,6,lost\n"6",""\n')
+    (folder / "e.csv").write_text("")
+    later = ingest_csv_folder(*run)
+    assert (later.rows_written, later.corrupt_lines) == (5, 1)
+    table = read_bronze(spark, run[2])
+    assert table.columns == ["id", "qty", "channel", "_source_file", "_ingestion_timestamp"]
+    got = sorted((r.id, r.qty, r.channel, r["_ingestion_timestamp"].day) for r in table.collect())
+    assert got == [("1", "5", None, 1), ("1", "5", None, 1), ("2", "7", None, 1), ("3", None, "web", 2), ("4", None, None, 1), ("5", "6", None, 1), ("6", "", None, 1)]
+    kept = spark.read.option("mergeSchema", True).parquet(run[2]).where("_corrupt_record IS NOT NULL").collect()
+    assert [r["_corrupt_record"] for r in kept] == ["5,6,lost"]
 
 
 def test_message_values_are_read_with_their_json_type(spark):
