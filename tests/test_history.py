@@ -61,9 +61,9 @@ def test_incremental_equals_batch_for_any_delivery_order(spark, tmp_path):
     full = history(frame(T[0]).unionByName(frame(T[1])).unionByName(frame(T[2])).unionByName(frame(T[3])).filter("k IS NOT NULL"))
     expected = multiset(full.collect())
     for n, order in enumerate([(T[1], T[0], T[3], T[2], T[3]), (T[3], T[2], T[1], T[0])]):
-        store = HistoryStore(spark, str(tmp_path / f"h{n}"))
+        store = HistoryStore(spark, str(tmp_path / f"h{n}"), ["k"])
         for batch_id, ts in enumerate(order):
-            apply_batch(store, frame(ts), batch_id, ["k"], "seq", ["tracked"])
+            apply_batch(store, frame(ts), batch_id, "seq", ["tracked"])
         got = store.current().select(*full.columns).collect()
         assert multiset(got) == expected
 
@@ -79,26 +79,32 @@ def test_window_plan_has_one_exchange(spark):
 def test_replayed_batch_leaves_the_history_unchanged(spark, tmp_path):
     from datetime import datetime
 
-    store = HistoryStore(spark, str(tmp_path / "replayed"))
+    store = HistoryStore(spark, str(tmp_path / "replayed"), ["id"])
     loads = [
         spark.createDataFrame([(1, v, datetime(2026, month, 1)), (2, "same", datetime(2026, month, 1))], "id long, v string, t timestamp")
         for month, v in ((1, "a"), (2, "b"))
     ]
     for batch, load in enumerate(loads):
-        apply_batch(store, load, batch, ["id"], "t", ["v"])
+        apply_batch(store, load, batch, "t", ["v"])
     before = sorted(map(str, store.current().collect()))
-    apply_batch(store, loads[1], 1, ["id"], "t", ["v"])
+    apply_batch(store, loads[1], 1, "t", ["v"])
     assert sorted(map(str, store.current().collect())) == before and len(before) == 3
 
 
 def test_batch_writes_only_the_buckets_of_its_keys(spark, tmp_path):
-    store = HistoryStore(spark, str(tmp_path / "bucketed"), buckets=8)
+    store = HistoryStore(spark, str(tmp_path / "bucketed"), ["k"], buckets=8)
     first = spark.range(200).select(F.col("id").alias("k"), F.lit("A").alias("tracked"), F.lit("o").alias("other"), F.lit(T[0]).alias("seq"))
-    apply_batch(store, first, 0, ["k"], "seq", ["tracked"])
-    apply_batch(store, spark.createDataFrame([(7, "B", "o", T[1])], SCHEMA), 1, ["k"], "seq", ["tracked"])
-    apply_batch(store, spark.createDataFrame([(None, "B", "o", T[2])], SCHEMA), 2, ["k"], "seq", ["tracked"])
-    written = {n: len(list((tmp_path / "bucketed" / "history").glob(f"v={n}-*/_bucket=*"))) for n in range(3)}
-    assert written == {0: 8, 1: 1, 2: 0}
+
+    def files():
+        return {p.parent.name: p.name for p in (tmp_path / "bucketed" / "history").glob("_bucket=*/*.parquet")}
+
+    apply_batch(store, first, 0, "seq", ["tracked"])
+    before = files()
+    apply_batch(store, spark.createDataFrame([(7, "B", "o", T[1])], SCHEMA), 1, "seq", ["tracked"])
+    after = files()
+    assert len(before) == 8 and len(set(before.items()) ^ set(after.items())) == 2
+    assert apply_batch(store, spark.createDataFrame([(None, "B", "o", T[2])], SCHEMA), 2, "seq", ["tracked"]) == 1
+    assert files() == after
     current = store.current()
     assert current.count() == 201 and current.columns == ["k", "tracked", "other", "seq", "__START_AT", "__END_AT"]
     assert {(r.tracked, r["__END_AT"]) for r in current.filter("k = 7").collect()} == {("A", T[1]), ("B", None)}
