@@ -455,7 +455,7 @@ def gold_refresh(spark, folder):
 def run_telemetry_audit(spark, folder, pipeline_name: str = DEFAULT_PIPELINE):
     lakehouse, audit = _workspace(spark)
     log_refresh_telemetry(RawTables(spark, folder)["run_events"], pipeline_name, audit, datetime.now(timezone.utc))
-    return audit.read()
+    return audit.read_written()
 
 
 def _topic_ingest(spark, folder, topic, payload, target):

@@ -62,6 +62,12 @@ CUSTOMER_TIE_BREAK = [
 PRODUCT_TRACKED = ["product_retail_price", "product_cost"]
 STORE_TRACKED = ["region_id", "store_type", "total_sqft", "grocery_sqft"]
 
+# Which of the rows with one transaction id is kept.
+STAGED_ORDER = [desc("quantity"), asc("transaction_date"), asc("customer_id"), asc("product_id"), asc("store_id")]
+STOCK_KEYS = ["store_id", "product_id", "inventory_date"]
+STOCK_ORDER = [desc("kafka_timestamp"), desc("partition"), desc("offset")]
+STOCK_COLUMNS = ["inventory_date", "store_id", "product_id", "stock_on_hand", "reorder_flag"]
+
 STAGED_COLUMNS = [
     "transaction_id",
     "customer_id",
@@ -118,14 +124,7 @@ def staged_transactions(raw_transactions: DataFrame, orders: DataFrame) -> DataF
     date, then the smallest customer, product and store ids (NULLs last).
     """
     unified = batch_transactions(raw_transactions).unionByName(stream_transactions(orders))
-    order = [
-        desc("quantity"),
-        asc("transaction_date"),
-        asc("customer_id"),
-        asc("product_id"),
-        asc("store_id"),
-    ]
-    return first_per_key(unified, ["transaction_id"], order).select(*STAGED_COLUMNS)
+    return first_per_key(unified, ["transaction_id"], STAGED_ORDER).select(*STAGED_COLUMNS)
 
 
 def silver_transactions(staged: DataFrame) -> DataFrame:
@@ -179,15 +178,14 @@ def decoded_inventory(topic_log: DataFrame) -> DataFrame:
     return decode(topic_messages(topic_log, INVENTORY_TOPIC), INVENTORY_PAYLOAD, keep_position=True)
 
 
-def silver_inventory(decoded: DataFrame) -> DataFrame:
-    """Typed stock from decoded inventory messages, one row per store, product and parsed date (NULL equal to NULL): the
-    latest message by broker time, then partition, then offset.
+def typed_inventory(decoded: DataFrame) -> DataFrame:
+    """Typed stock from decoded inventory messages, with their broker time and position.
 
     The date column is chosen once for the payload layout: ``inventory_date`` when the
     layout has it, else ``stock_date``.
     """
     date_col = "inventory_date" if "inventory_date" in decoded.columns else "stock_date"
-    typed = decoded.select(
+    return decoded.select(
         parse_timestamp(F.col(date_col)).alias("inventory_date"),
         id_text(F.col("store_id")).alias("store_id"),
         id_text(F.col("product_id")).alias("product_id"),
@@ -197,12 +195,12 @@ def silver_inventory(decoded: DataFrame) -> DataFrame:
         "partition",
         "offset",
     )
-    latest = first_per_key(
-        typed,
-        ["store_id", "product_id", "inventory_date"],
-        [desc("kafka_timestamp"), desc("partition"), desc("offset")],
-    )
-    return latest.select("inventory_date", "store_id", "product_id", "stock_on_hand", "reorder_flag")
+
+
+def silver_inventory(decoded: DataFrame) -> DataFrame:
+    """Stock, one row per store, product and parsed date (NULL equal to NULL): the latest
+    message by broker time, then partition, then offset."""
+    return first_per_key(typed_inventory(decoded), STOCK_KEYS, STOCK_ORDER).select(*STOCK_COLUMNS)
 
 
 def silver_customers(raw_customers: DataFrame) -> DataFrame:

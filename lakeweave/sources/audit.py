@@ -7,6 +7,7 @@ exception marks the run as failed, is logged with its stack trace, and goes on t
 from __future__ import annotations
 
 import traceback
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -39,6 +40,7 @@ class AuditLog:
         self.spark = spark
         self.path = path
         self.clock = clock or (lambda: datetime.now(timezone.utc))
+        self.written: list[str] = []
 
     @contextmanager
     def task(self, pipeline: str, task: str) -> Iterator[TaskRun]:
@@ -52,9 +54,10 @@ class AuditLog:
             self.append(run)
 
     def append(self, run: TaskRun) -> None:
+        log_id = str(uuid.uuid4())
         start, end = (F.lit(t).cast("timestamp") for t in (run.started, self.clock()))
         values = {
-            "log_id": F.expr("uuid()"),
+            "log_id": F.lit(log_id),
             "pipeline_name": F.lit(run.pipeline),
             "task_name": F.lit(run.task),
             "execution_status": F.lit(run.status),
@@ -70,6 +73,11 @@ class AuditLog:
         }
         row = self.spark.range(1, numPartitions=1).select(*[value.alias(name) for name, value in values.items()])
         row.write.mode("append").parquet(self.path)
+        self.written.append(log_id)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.path)
+
+    def read_written(self) -> DataFrame:
+        """The rows that this object appended, without those of other runs."""
+        return self.read().where(F.col("log_id").isin(self.written))

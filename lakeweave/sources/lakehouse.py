@@ -11,6 +11,7 @@ Each version is also registered in the session catalog with its comment and prop
 from __future__ import annotations
 
 import time
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,11 @@ class Lakehouse:
             raise FileNotFoundError(f"table {layer}.{table} has no committed version")
         return versions[-1]
 
+    def written_at(self, layer: str, table: str) -> datetime | None:
+        """When the latest version of a table was begun."""
+        versions = self.versions(layer, table, last=1)
+        return datetime.fromtimestamp(int(versions[-1].rpartition("/v")[2]) / 1_000_000) if versions else None
+
     def exists(self, layer: str, table: str) -> bool:
         return bool(self.versions(layer, table))
 
