@@ -35,7 +35,8 @@ def evaluate_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
     return df.withColumns({_flag(r): r.passes() for r in rules})
 
 
-def _all_pass(rules: list[Rule]) -> Column:
+def all_pass(rules: list[Rule]) -> Column:
+    """Whether an evaluated row passes every rule."""
     cond = F.lit(True)
     for r in rules:
         cond = cond & F.col(_flag(r))
@@ -44,14 +45,14 @@ def _all_pass(rules: list[Rule]) -> Column:
 
 def valid_rows(evaluated: DataFrame, rules: list[Rule]) -> DataFrame:
     """Rows of an evaluated dataset passing every rule, rule columns dropped."""
-    return evaluated.filter(_all_pass(rules)).drop(*[_flag(r) for r in rules])
+    return evaluated.filter(all_pass(rules)).drop(*[_flag(r) for r in rules])
 
 
 def quarantined_rows(evaluated: DataFrame, rules: list[Rule], clock: datetime) -> DataFrame:
     """Rows failing at least one rule, with the failed rules in rule order and the run's clock."""
     reasons = F.concat_ws("; ", *[F.when(~F.col(_flag(r)), F.lit(r.reason)) for r in rules])
     return (
-        evaluated.filter(~_all_pass(rules))
+        evaluated.filter(~all_pass(rules))
         .withColumn("quarantine_reasons", reasons)
         .withColumn("quarantined_at", F.lit(clock).cast("timestamp"))
         .drop(*[_flag(r) for r in rules])

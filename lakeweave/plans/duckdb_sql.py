@@ -210,6 +210,39 @@ FACT_INVENTORY_SNAPSHOT_SQL = f"""WITH {_DIMS}, {_SILVER_INVENTORY}
 SELECT i.inventory_date, i.store_id, i.product_id, i.stock_on_hand, i.reorder_flag, p.product_name, s.store_country,
        s.sales_region AS data_region
 FROM silver_inventory i JOIN dim_products p ON i.product_id = p.product_id LEFT JOIN dim_stores s ON i.store_id = s.store_id"""
+_IN_FORCE = """CASE WHEN t.transaction_date IS NULL THEN {v}.__END_AT IS NULL
+  ELSE (t.transaction_date >= {v}.__START_AT OR {v}._first) AND ({v}.__END_AT IS NULL OR t.transaction_date < {v}.__END_AT) END"""
+SALES_AS_SOLD_SQL = f"""WITH {_STAGED}, {_CUSTOMERS}, {_PRODUCTS},
+p AS (SELECT *, __START_AT = min(__START_AT) OVER (PARTITION BY product_id) AS _first,
+        last_value(product_retail_price) OVER (PARTITION BY product_id ORDER BY __START_AT
+          ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS price_now FROM silver_products),
+c AS (SELECT *, __START_AT = min(__START_AT) OVER (PARTITION BY customer_id) AS _first FROM silver_customers)
+SELECT t.transaction_id, t.customer_id, t.product_id, t.store_id, t.quantity, t.transaction_date,
+       p.product_retail_price AS price_at_sale, p.product_cost AS cost_at_sale, t.quantity * p.product_retail_price AS revenue_at_sale,
+       t.quantity * p.product_retail_price - t.quantity * p.product_cost AS profit_at_sale,
+       t.quantity * p.price_now AS current_revenue, c.member_card AS member_card_at_sale
+FROM silver_transactions t
+JOIN p ON CAST(p.product_id AS VARCHAR) = t.product_id AND {_IN_FORCE.format(v='p')}
+LEFT JOIN c ON CAST(c.customer_id AS VARCHAR) = t.customer_id AND {_IN_FORCE.format(v='c')}"""
+STOCK_COVER_SQL = f"""WITH {_FACT_SALES}, {_SILVER_INVENTORY},
+latest AS (SELECT i.* FROM silver_inventory i JOIN dim_products USING (product_id)
+  QUALIFY row_number() OVER (PARTITION BY i.store_id, i.product_id ORDER BY i.inventory_date DESC NULLS LAST) = 1),
+counted AS (SELECT l.*, coalesce((SELECT sum(f.quantity) FROM fact_sales f
+    WHERE f.store_id IS NOT DISTINCT FROM l.store_id AND f.product_id = l.product_id
+      AND f.transaction_date > l.inventory_date - INTERVAL 90 DAY AND f.transaction_date <= l.inventory_date), 0) AS sold FROM latest l)
+SELECT store_id, product_id, inventory_date, stock_on_hand, reorder_flag, CAST(sold AS BIGINT) AS units_sold,
+       CASE WHEN sold > 0 THEN stock_on_hand * 90.0::DOUBLE / sold END AS days_of_cover FROM counted"""
+SALES_LOAD_RECONCILIATION_SQL = f"""WITH {_FACT_SALES},
+landed AS (
+  SELECT _source_file AS source, concat_ws('-', 'batch', CAST(store_id AS VARCHAR), CAST(customer_id AS VARCHAR),
+         CAST(product_id AS VARCHAR), transaction_date) AS id FROM raw_transactions
+  UNION ALL SELECT 'order-stream-v2', order_id FROM orders),
+traced AS (SELECT source, id, id IN (SELECT transaction_id FROM fact_sales) AS published,
+  id IN (SELECT transaction_id FROM silver_transactions) AS valid FROM landed)
+SELECT source, count(*) AS rows_landed, count(*) FILTER (published) AS published,
+       count(*) FILTER (NOT coalesce(valid, false)) AS quarantined, count(*) FILTER (valid AND NOT published) AS no_product,
+       count(*) - count(DISTINCT id) - max(CAST(id IS NULL AS INTEGER)) AS repeats
+FROM traced GROUP BY source"""
 REVENUE_BY_REGION_SQL = f"""WITH {_FACT_SALES}
 SELECT data_region, count(*) AS transactions, {_dec_sum('total_revenue')} AS revenue, {_dec_sum('total_profit')} AS profit
 FROM fact_sales GROUP BY data_region"""
@@ -484,6 +517,9 @@ QUERIES = {
     "fact_sales": FACT_SALES_SQL,
     "fact_returns": FACT_RETURNS_SQL,
     "fact_inventory_snapshot": FACT_INVENTORY_SNAPSHOT_SQL,
+    "sales_as_sold": SALES_AS_SOLD_SQL,
+    "stock_cover": STOCK_COVER_SQL,
+    "sales_load_reconciliation": SALES_LOAD_RECONCILIATION_SQL,
     "revenue_by_region": REVENUE_BY_REGION_SQL,
     "sales_by_store_month": SALES_BY_STORE_MONTH_SQL,
     "top_products_by_region": TOP_PRODUCTS_BY_REGION_SQL,

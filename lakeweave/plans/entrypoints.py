@@ -37,7 +37,7 @@ from lakeweave.sources.audit import AuditLog
 from lakeweave.sources.lakehouse import Lakehouse
 from lakeweave.sources.raw import RawTables
 from lakeweave.streaming.ingest import ingest_topic, message_log_stream, read_bronze
-from lakeweave.sources.topic import INVENTORY_PAYLOAD, MESSAGE_ID, ORDER_PAYLOAD, decode, distinct_messages, message_problem
+from lakeweave.sources.topic import INVENTORY_PAYLOAD, MESSAGE_ID, ORDER_PAYLOAD, ORDER_TOPIC, decode, distinct_messages, message_problem
 
 DEFAULT_PIPELINE = "retail-gold"
 DEFAULT_AS_OF = datetime(2026, 3, 15, tzinfo=timezone.utc)
@@ -156,6 +156,25 @@ def reorder_alerts(spark, folder):
     return reports.reorder_alerts(_model(spark, folder).fact_inventory_snapshot)
 
 
+def sales_as_sold(spark, folder):
+    m = _model(spark, folder)
+    return gold.sales_as_sold(m.silver_transactions, m.silver_products, m.silver_customers)
+
+
+def stock_cover(spark, folder):
+    m = _model(spark, folder)
+    return reports.stock_cover(m.fact_inventory_snapshot, m.fact_sales)
+
+
+def sales_load_reconciliation(spark, folder):
+    m = _model(spark, folder)
+    files = silver.batch_transactions(m.raw["raw_transactions"], F.col("_source_file").alias("source"))
+    orders = silver.stream_transactions(m.orders).withColumn("source", F.lit(ORDER_TOPIC))
+    columns = ["source", "transaction_id"]
+    landed = files.select(*columns).unionByName(orders.select(*columns))
+    return reports.sales_load_reconciliation(landed, m.staged_transactions, m.dim_products, silver.TRANSACTION_RULES)
+
+
 def customer_sales_summary(spark, folder):
     m = _model(spark, folder)
     return reports.customer_sales_summary(m.fact_sales, m.dim_customers)

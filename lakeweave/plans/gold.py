@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweave.operators.history import current_versions
+from lakeweave.operators.joins import as_of_join
 
 # Table properties published with each gold table. With change_capture, the rows changed
 # since the previous version are stored beside the table.
@@ -78,6 +79,30 @@ def fact_sales(transactions: DataFrame, products: DataFrame, stores: DataFrame)
     )
 
 
+def sales_as_sold(transactions: DataFrame, product_history: DataFrame, customer_history: DataFrame) -> DataFrame:
+    """Sales at the price, cost and membership card of their own date, beside their revenue at
+    today's price. Sales of unknown products are left out, as in the sales fact."""
+    date = F.col("transaction_date")
+    priced = as_of_join(transactions, product_history, "product_id", date, ["product_retail_price", "product_cost"], "_product", "inner")
+    sold = as_of_join(priced, customer_history, "customer_id", date, ["member_card"], "_customer")
+    price, cost = F.col("_product.product_retail_price"), F.col("_product.product_cost")
+    revenue = F.col("quantity") * price
+    return sold.select(
+        "transaction_id",
+        "customer_id",
+        "product_id",
+        "store_id",
+        "quantity",
+        "transaction_date",
+        price.alias("price_at_sale"),
+        cost.alias("cost_at_sale"),
+        revenue.alias("revenue_at_sale"),
+        (revenue - F.col("quantity") * cost).alias("profit_at_sale"),
+        (F.col("quantity") * F.col("_product.current.product_retail_price")).alias("current_revenue"),
+        F.col("_customer.member_card").alias("member_card_at_sale"),
+    )
+
+
 def fact_returns(returns: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     costs = products.select("product_id", "product_cost")
     joined = returns.join(costs, "product_id", "inner").join(_store_attributes(stores), "store_id", "left")

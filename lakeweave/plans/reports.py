@@ -7,11 +7,14 @@ rather than one per transaction, and Spark's partial aggregation combines hot ke
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeweave.functions import parse_timestamp, utc_day, utc_month_start
-from lakeweave.operators.dedup import asc, first_per_key
+from lakeweave.operators.dedup import asc, desc, first_per_key
+from lakeweave.operators.quality import Rule, all_pass, evaluate_rules
 
 # Size of the distinct-customer sketch (log2 of its buckets). A DataSketches HLL sketch
 # counts small sets exactly (coupon list and set modes) and, once it switches to buckets,
@@ -162,3 +165,44 @@ def unmatched_country_stores(stores: DataFrame, vocabulary=COUNTRY_VOCABULARY) -
     return stores.filter(country.isNull() | ~country.isin(list(vocabulary))).select(
         "store_id", "store_country", suggestion.alias("suggested_country")
     )
+
+
+def stock_cover(stock: DataFrame, sales: DataFrame, window: timedelta = timedelta(days=90)) -> DataFrame:
+    """How long the latest counted stock of each product lasts in each store, in days, at the
+    rate of sale of the ``window`` before the count. Rows without a store count as one store."""
+    keys = ["store_id", "product_id"]
+    latest = first_per_key(stock, keys, [desc("inventory_date")])
+    counted = latest.select(*[F.col(c).alias(f"_{c}") for c in keys], F.unix_micros("inventory_date").alias("_counted"))
+    same = F.col("store_id").eqNullSafe(F.col("_store_id")) & (F.col("product_id") == F.col("_product_id"))
+    # One counted row per store and product, so the period only filters what the keys joined.
+    age = F.col("_counted") - F.unix_micros("transaction_date")
+    recent = sales.join(counted, same).where((age >= 0) & (age < window // timedelta(microseconds=1)))
+    sold = recent.groupBy("_store_id", "_product_id").agg(F.sum("quantity").alias("_sold"))
+    units = F.coalesce("_sold", F.lit(0)).cast("bigint")
+    return latest.join(sold, same, "left").select(
+        *keys,
+        "inventory_date",
+        "stock_on_hand",
+        "reorder_flag",
+        units.alias("units_sold"),
+        F.when(units > 0, F.col("stock_on_hand") * F.lit(window / timedelta(days=1)) / units).alias("days_of_cover"),
+    )
+
+
+def sales_load_reconciliation(landed: DataFrame, staged: DataFrame, products: DataFrame, rules: list[Rule]) -> DataFrame:
+    """What became of every landed row, per source: published in the sales fact, quarantined, or
+    without a known product.
+
+    ``landed`` has ``source`` and the ``transaction_id`` that staging gives each row; ``staged``
+    the one row kept per id. A row shares the fate of its id. Rows are counted per source and
+    id before they are traced, so repeated rows and rows without an id stay few.
+    """
+    groups = landed.groupBy("source", "transaction_id").agg(F.count(F.lit(1)).alias("rows"))
+    known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
+    judged = evaluate_rules(staged, rules)
+    fate = F.when(~all_pass(rules), "quarantined").when(F.col("_known"), "published").otherwise("no_product")
+    fates = judged.where("transaction_id IS NOT NULL").join(known, "product_id", "left").select("transaction_id", fate.alias("fate"))
+    traced = groups.join(fates, "transaction_id", "left").withColumn("fate", F.coalesce("fate", F.lit("quarantined")))
+    counts = [F.coalesce(F.sum(F.when(F.col("fate") == f, F.col("rows"))), F.lit(0)).alias(f) for f in ("published", "quarantined", "no_product")]
+    total = F.sum("rows")
+    return traced.groupBy("source").agg(total.alias("rows_landed"), *counts, (total - F.count(F.lit(1))).alias("repeats"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweave.functions import id_text, parse_timestamp, strict_int, surrogate_key
@@ -79,8 +79,9 @@ STAGED_COLUMNS = [
 ]
 
 
-def batch_transactions(raw_transactions: DataFrame) -> DataFrame:
-    """Conform landed CSV sales rows; the id joins store, customer, product and raw date."""
+def batch_transactions(raw_transactions: DataFrame, *further: Column) -> DataFrame:
+    """Conform landed CSV sales rows; the id joins store, customer, product and raw date.
+    ``further`` columns of the landed rows come last."""
     return raw_transactions.select(
         surrogate_key("batch", F.col("store_id"), F.col("customer_id"), F.col("product_id"), F.col("transaction_date")).alias(
             "transaction_id"
@@ -91,6 +92,7 @@ def batch_transactions(raw_transactions: DataFrame) -> DataFrame:
         strict_int(F.col("quantity")).alias("quantity"),
         parse_timestamp(F.col("transaction_date")).alias("transaction_date"),
         F.lit(BATCH_SOURCE).alias("source_type"),
+        *further,
     )
 
 
