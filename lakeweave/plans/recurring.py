@@ -123,12 +123,12 @@ class RecurringRefresh:
         landed = register_csv_table(self.spark, "returns_in_place", f"{self.landing}/{self.settings.returns_file}", infer_schema=False)
         return expect_or_drop(silver.mapped_returns(landed), self.settings.rules_of("silver_returns"))
 
-    def _rebuild(self, name: str, bronze: list[str], build: Callable[[], DataFrame], *inputs: str) -> None:
+    def _rebuild(self, name: str, bronze: list[str], build: Callable[[], DataFrame], *inputs: str, source: DataFrame | None = None) -> None:
         """Publish a table anew if a bronze table or another input changed since its last version."""
         layer = "silver" if name.startswith("silver") else "gold"
         since = self.lakehouse.written_at(layer, name)
         if since is None or last_change(self.spark, *[self.lakehouse.folder("bronze", table) for table in bronze], *inputs) > since:
-            publish(self.lakehouse, name, build())
+            publish(self.lakehouse, name, build(), source)
 
     def silver_transactions(self) -> DataFrame:
         return expect_or_drop(self.transactions.read(), self.settings.rules_of("silver_transactions"))
@@ -147,12 +147,12 @@ class RecurringRefresh:
             self._rebuild("dim_calendar", ["calendar"], self._calendar)
             dimensions = [lake.path("gold", "dim_products"), lake.path("gold", "dim_stores")]
             for name, build, rows, source in (
-                ("fact_sales", gold.fact_sales, self.silver_transactions, self.transactions.path),
-                ("fact_returns", gold.fact_returns, lambda: lake.read("silver", "silver_returns"), returns),
-                ("fact_inventory_snapshot", gold.fact_inventory_snapshot, lambda: self.stock.read().select(*silver.STOCK_COLUMNS), self.stock.path),
+                ("fact_sales", gold.fact_sales, self.silver_transactions(), self.transactions.path),
+                ("fact_returns", gold.fact_returns, lake.read("silver", "silver_returns"), returns),
+                ("fact_inventory_snapshot", gold.fact_inventory_snapshot, self.stock.read().select(*silver.STOCK_COLUMNS), self.stock.path),
             ):
                 known = lake.read("gold", "dim_products"), lake.read("gold", "dim_stores")
-                self._rebuild(name, [], lambda: build(rows(), *known), source, *dimensions)
+                self._rebuild(name, [], lambda: build(rows, *known), source, *dimensions, source=rows)
 
     def _calendar(self) -> DataFrame:
         # Landed CSV is text throughout.

@@ -36,12 +36,13 @@ SILVER_PROPERTIES = {"quality": "silver"}
 TELEMETRY_TASK_SUFFIX = "_dlt_run"
 
 
-def publish(lakehouse: Lakehouse, name: str, df: DataFrame) -> int:
-    """Store a silver or gold table with its comment, properties and layout; returns its rows."""
+def publish(lakehouse: Lakehouse, name: str, df: DataFrame, source: DataFrame | None = None) -> int:
+    """Store a silver or gold table with its comment, properties and layout; returns its rows.
+    ``source`` is the stored table that a fact is made from."""
     if name in SILVER_COMMENTS:
         return lakehouse.write(df, layer_of(name), name, SILVER_COMMENTS[name], SILVER_PROPERTIES)
     layout = gold.FACT_CLUSTER_KEYS if name.startswith("fact_") else None
-    rows = lakehouse.write(df, "gold", name, gold.GOLD_COMMENTS[name], gold.GOLD_PROPERTIES[name], layout)
+    rows = lakehouse.write(df, "gold", name, gold.GOLD_COMMENTS[name], gold.GOLD_PROPERTIES[name], layout, source)
     old = lakehouse.previous("gold", name) if name in gold.CAPTURE_KEYS else None
     if old is not None:
         changes = change_feed(old, lakehouse.read("gold", name), [gold.CAPTURE_KEYS[name]], ignore=("_ingestion_timestamp",))
@@ -76,8 +77,9 @@ def publish_dataset(lakehouse: Lakehouse, audit: AuditLog, model: RetailModel, n
             run.records_processed = publish(lakehouse, "silver_transactions", valid)
             record_rule_counts(lakehouse, tally.counts(spark), model.clock)
         if name == "fact_sales":
-            sales = gold.fact_sales(lakehouse.read("silver", "silver_transactions"), model.dim_products, model.dim_stores)
-            staged, run.records_processed = run.records_processed, publish(lakehouse, name, sales)
+            valid = lakehouse.read("silver", "silver_transactions")
+            sales = gold.fact_sales(valid, model.dim_products, model.dim_stores)
+            staged, run.records_processed = run.records_processed, publish(lakehouse, name, sales, valid)
             run.records_failed = staged - run.records_processed
         elif name != "silver_transactions":
             run.records_processed = publish(lakehouse, name, getattr(model, name))
@@ -141,12 +143,12 @@ def refresh_gold(lakehouse: Lakehouse, audit: AuditLog, raw_calendar: DataFrame)
         }
         counts = {name: publish(lakehouse, name, df) for name, df in dims.items()}
         products, stores = lakehouse.read("gold", "dim_products"), lakehouse.read("gold", "dim_stores")
-        facts = {
-            "fact_sales": gold.fact_sales(s("silver_transactions"), products, stores),
-            "fact_returns": gold.fact_returns(s("silver_returns"), products, stores),
-            "fact_inventory_snapshot": gold.fact_inventory_snapshot(s("silver_inventory"), products, stores),
-        }
-        counts |= {name: publish(lakehouse, name, df) for name, df in facts.items()}
+        for name, build, source in (
+            ("fact_sales", gold.fact_sales, s("silver_transactions")),
+            ("fact_returns", gold.fact_returns, s("silver_returns")),
+            ("fact_inventory_snapshot", gold.fact_inventory_snapshot, s("silver_inventory")),
+        ):
+            counts[name] = publish(lakehouse, name, build(source, products, stores), source)
         run.records_processed = sum(counts.values())
         run.records_failed = s("silver_transactions").count() - counts["fact_sales"]
     return lakehouse.spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")

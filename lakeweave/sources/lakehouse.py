@@ -16,6 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakeweave.sources.layout import along_curve
 from lakeweave.sources.raw import path_exists
 
 
@@ -81,9 +82,11 @@ class Lakehouse:
         comment: str | None = None,
         properties: dict | None = None,
         cluster_by: list[str] | None = None,
+        like: DataFrame | None = None,
     ) -> int:
-        """Store ``df`` as the table's next version; returns the rows written."""
-        out = clustered(df, cluster_by) if cluster_by else df
+        """Store ``df`` as the table's next version; returns the rows written. ``cluster_by``
+        and ``like`` lay it out, see ``along_curve``."""
+        out = along_curve(df, cluster_by, like) if cluster_by else df
         version = time.time_ns() // 1000
         path = f"{self.root}/{layer}/{table}/v{version}"
         obs = Observation()
@@ -120,13 +123,6 @@ class Lakehouse:
         return {r["key"]: r["value"] for r in rows}
 
 
-def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Lay rows out by ``keys``: range-partitioned and sorted within files, so Parquet
-    row-group statistics let readers skip data on those keys. A hash of the row as last key
-    lets one busy combination of keys spread over several files."""
-    return df.repartitionByRange(*keys, F.xxhash64(*df.columns)).sortWithinPartitions(*keys)
-
-
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One labelled row count per table, unioned into (table_name, row_count)."""
     parts = [
