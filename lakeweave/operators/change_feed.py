@@ -1,7 +1,8 @@
-"""Row-level change capture as a keyed diff of two snapshots of a table.
+"""Row-level change capture as the difference of two snapshots of a table.
 
-One full outer join on the key and one ``explode``: each key yields an insert, a delete,
-an update pre-image and post-image pair, or nothing.
+With a key: one full outer join on it and one ``explode``; each key yields an insert, a delete,
+an update pre-image and post-image pair, or nothing. Without one, rows are counted: those that
+the new snapshot holds more often are inserts, those that it holds less often are deletes.
 """
 
 from __future__ import annotations
@@ -47,3 +48,23 @@ def apply_change_feed(old: DataFrame, feed: DataFrame, keys: list[str]) -> DataF
     added = feed.filter(F.col("_change_type").isin("insert", "update_postimage")).drop("_change_type")
     kept = old.join(removed, keys, "left_anti")
     return kept.unionByName(added.select(*old.columns))
+
+
+def row_changes(old: DataFrame, new: DataFrame, ignore: tuple[str, ...] = ()) -> DataFrame:
+    """Inserts and deletes turning ``old`` into ``new``, for tables whose rows have no key and may
+    repeat. Each row counts as often as it stands there; Spark sums equal rows before the
+    shuffle. Rows that differ only in columns listed in ``ignore`` are equal."""
+    columns = new.columns
+    compared = [c for c in columns if c not in ignore]
+    # Of ignored columns any value does.
+    others = [F.any_value(c).alias(c) for c in columns if c in ignore]
+    signed = old.select(*columns).withColumn("_n", F.lit(-1)).unionByName(new.withColumn("_n", F.lit(1)))
+    net = signed.groupBy(*compared).agg(F.sum("_n").alias("_n"), *others).where("_n != 0")
+    kind = F.when(F.col("_n") > 0, "insert").otherwise("delete")
+    return net.select(kind.alias("_change_type"), *columns, F.explode(F.array_repeat(F.lit(0), F.abs("_n").cast("int")))).drop("col")
+
+
+def apply_row_changes(old: DataFrame, feed: DataFrame) -> DataFrame:
+    """Apply a feed without key to ``old``."""
+    removed, added = (feed.where(F.col("_change_type") == kind).select(*old.columns) for kind in ("delete", "insert"))
+    return old.exceptAll(removed).unionByName(added)

@@ -19,10 +19,10 @@ GOLD_PROPERTIES = {
     "dim_customers": {"quality": "gold", "owner_team": "Analytics", "data_sensitivity": "high", "change_capture": "true"},
     "dim_products": {"quality": "gold", "owner_team": "Analytics", "data_sensitivity": "low", "change_capture": "true"},
     "dim_stores": {"quality": "gold", "owner_team": "Analytics", "data_sensitivity": "low", "change_capture": "true"},
-    "dim_calendar": {"quality": "gold", "owner_team": "DataEngineering", "data_sensitivity": "low"},
-    "fact_sales": {"quality": "gold", "owner_team": "Analytics", "data_sensitivity": "medium"},
-    "fact_returns": {"quality": "gold", "owner_team": "Analytics", "data_sensitivity": "medium"},
-    "fact_inventory_snapshot": {"quality": "gold", "owner_team": "Analytics", "data_sensitivity": "medium"},
+    "dim_calendar": {"quality": "gold", "owner_team": "DataEngineering", "data_sensitivity": "low", "change_capture": "true"},
+    "fact_sales": {"quality": "gold", "owner_team": "Analytics", "data_sensitivity": "medium", "change_capture": "true"},
+    "fact_returns": {"quality": "gold", "owner_team": "Analytics", "data_sensitivity": "medium", "change_capture": "true"},
+    "fact_inventory_snapshot": {"quality": "gold", "owner_team": "Analytics", "data_sensitivity": "medium", "change_capture": "true"},
 }
 GOLD_COMMENTS = {
     "dim_customers": "Current customer versions from the type-2 history",
@@ -34,7 +34,14 @@ GOLD_COMMENTS = {
     "fact_inventory_snapshot": "Stock per store, product and date with product name and store attributes",
 }
 FACT_CLUSTER_KEYS = ["store_id", "product_id"]
-CAPTURE_KEYS = {"dim_customers": "customer_id", "dim_products": "product_id", "dim_stores": "store_id"}
+# Keys by which changed rows are matched; rows of tables without one are counted.
+CAPTURE_KEYS = {
+    "dim_customers": ["customer_id"],
+    "dim_products": ["product_id"],
+    "dim_stores": ["store_id"],
+    "fact_sales": ["transaction_id"],
+    "fact_inventory_snapshot": ["store_id", "product_id", "inventory_date"],
+}
 
 
 def _with_text_id(df: DataFrame, key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeweave.operators.change_feed import change_feed
+from lakeweave.operators.change_feed import change_feed, row_changes
 from lakeweave.operators.quality import RuleTally, evaluate_rules, expect_or_drop, quarantined_rows, rule_counts, valid_rows
 from lakeweave.plans import gold, silver, telemetry
 from lakeweave.plans.retail import RetailModel
@@ -43,9 +43,10 @@ def publish(lakehouse: Lakehouse, name: str, df: DataFrame, source: DataFrame |
         return lakehouse.write(df, layer_of(name), name, SILVER_COMMENTS[name], SILVER_PROPERTIES)
     layout = gold.FACT_CLUSTER_KEYS if name.startswith("fact_") else None
     rows = lakehouse.write(df, "gold", name, gold.GOLD_COMMENTS[name], gold.GOLD_PROPERTIES[name], layout, source)
-    old = lakehouse.previous("gold", name) if name in gold.CAPTURE_KEYS else None
+    old, new, loaded = lakehouse.previous("gold", name), lakehouse.read("gold", name), ("_ingestion_timestamp",)
     if old is not None:
-        changes = change_feed(old, lakehouse.read("gold", name), [gold.CAPTURE_KEYS[name]], ignore=("_ingestion_timestamp",))
+        keys = gold.CAPTURE_KEYS.get(name)
+        changes = change_feed(old, new, keys, loaded) if keys else row_changes(old, new, loaded)
         lakehouse.write(changes, "gold", f"{name}_changes", f"Rows of {name} changed by its latest refresh")
     return rows
 

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from lakeweave.operators.change_feed import apply_change_feed, change_feed
+from lakeweave.operators.change_feed import apply_change_feed, apply_row_changes, change_feed, row_changes
 from lakeweave.operators.dedup import asc, desc, first_per_key
 from lakeweave.operators.quality import Rule, evaluate_rules, quarantined_rows, rule_counts, valid_rows
 from lakeweave.plans import gold, reports, silver
@@ -108,3 +108,59 @@ def test_top_products_ranks_without_gaps(spark):
     assert [k for k, _ in r] == list(range(1, 11))
     assert r[0] == (1, "11")
     assert [x.product_id for x in out if x.data_region is None] == ["1"]
+
+
+def test_changes_of_rows_without_a_key(spark):
+    schema = "day string, note string, _ingestion_timestamp int"
+    old = spark.createDataFrame([("a", None, 1), ("a", None, 1), ("a", None, 2), ("b", "x", 1), ("c", "y", 1)], schema)
+    new = spark.createDataFrame([("a", None, 9), ("b", "x", 9), ("b", "x", 9), ("b", "x", 9), ("d", "y", 9)], schema)
+    feed = row_changes(old, new, ignore=("_ingestion_timestamp",))
+    kinds = sorted((r._change_type, r.day) for r in feed.collect())
+    assert kinds == [("delete", "a"), ("delete", "a"), ("delete", "c"), ("insert", "b"), ("insert", "b"), ("insert", "d")]
+    plain = "_ingestion_timestamp"
+    applied = apply_row_changes(old.drop(plain), feed.drop(plain))
+    assert multiset(applied.collect()) == multiset(new.drop(plain).collect())
+    assert row_changes(old, old.repartition(3)).count() == 0
+
+
+def test_sales_take_the_versions_of_their_own_date(spark):
+    def day(n):
+        return dt.datetime(2026, 1, n)
+
+    products = spark.createDataFrame(
+        [(1, 10.0, 4.0, day(5), day(9)), (1, 12.0, None, day(9), None), (2, None, 1.0, day(5), None)],
+        "product_id long, product_retail_price double, product_cost double, __START_AT timestamp, __END_AT timestamp",
+    )
+    customers = spark.createDataFrame(
+        [(7, "Gold", day(3), day(9)), (7, None, day(9), None)], "customer_id long, member_card string, __START_AT timestamp, __END_AT timestamp"
+    )
+    sales = [
+        ("early", "7", "1", day(1)), ("open", "7", "1", day(5)), ("switch", "7", "1", day(9)), ("undated", "7", "1", None),
+        ("stranger", "8", "1", day(8)), ("nobody", None, "2", day(8)), ("unknown product", "7", "3", day(8)),
+    ]
+    transactions = spark.createDataFrame(
+        [(i, c, p, "s", 2, d) for i, c, p, d in sales],
+        "transaction_id string, customer_id string, product_id string, store_id string, quantity int, transaction_date timestamp",
+    )
+    found = {r.transaction_id: tuple(r)[6:] for r in gold.sales_as_sold(transactions, products, customers).collect()}
+    assert found == {
+        "early": (10.0, 4.0, 20.0, 12.0, 24.0, "Gold"),
+        "open": (10.0, 4.0, 20.0, 12.0, 24.0, "Gold"),
+        "switch": (12.0, None, 24.0, None, 24.0, None),
+        "undated": (12.0, None, 24.0, None, 24.0, None),
+        "stranger": (10.0, 4.0, 20.0, 12.0, 24.0, None),
+        "nobody": (None, 1.0, None, None, None, None),
+    }
+
+
+def test_payload_layouts_without_the_usual_column(spark):
+    """An older producer's messages have no order id, and name the stock date otherwise."""
+    orders = spark.createDataFrame(
+        [("2026-01-02", 1, 2, 3, 4)], "transaction_date string, customer_id long, product_id long, store_id long, quantity int"
+    )
+    assert silver.stream_transactions(orders).first().transaction_id == "stream-1-2-2026-01-02"
+    stock = spark.createDataFrame(
+        [("2026-01-02", 1, 2, 3, 0, CLOCK, 0, 0)],
+        "stock_date string, store_id long, product_id long, stock_on_hand int, reorder_flag int, kafka_timestamp timestamp, partition int, offset long",
+    )
+    assert silver.silver_inventory(stock).first().inventory_date == dt.datetime(2026, 1, 2)
