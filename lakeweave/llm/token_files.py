@@ -41,7 +41,7 @@ from lakeweave.llm.storage import shared_folder
 VOCABULARY_FILE = "byte_bpe_50k.json"
 END_TOKEN = 0
 DICTIONARY_BYTES = 64 << 10
-#: The dictionary is trained on at most so many documents of at most so many characters.
+#: The dictionary is trained on about so many documents at most, of at most so many characters.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 2000, 4000
 #: Texts of about so many bytes are encoded together.
 GROUP_BYTES = 32 << 20
@@ -155,15 +155,11 @@ class Codec:
         return lambda frame: np.frombuffer(made.decompress(frame), f"<u{self.id_bytes}").astype("<u4")
 
 
-def train_codec(documents: DataFrame, vocabulary: str, text: str = "text", key: str = "doc_id") -> Codec:
-    """A codec whose dictionary is trained on a fixed sample of short documents. Without
+def train_codec(documents: DataFrame, vocabulary: str, text: str = "text") -> Codec:
+    """A codec whose dictionary is trained on a random sample of short documents. Without
     enough text to train on, their ids themselves are the dictionary."""
-    sample = (
-        documents.where(F.char_length(text).between(1, SAMPLE_CHARACTERS))
-        .orderBy(F.xxhash64(F.col(key)), F.xxhash64(F.col(text)))
-        .limit(SAMPLE_DOCUMENTS)
-        .select(F.col(text).cast("binary"))
-    )
+    short = documents.where(F.char_length(text).between(1, SAMPLE_CHARACTERS)).select(F.col(text).cast("binary"))
+    sample = short.sample(min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count())), seed=1)
     encoder = TextEncoder(vocabulary)
     id_bytes = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4
     texts = pa.array([row[0] for row in sample.collect()], pa.large_binary())
@@ -195,7 +191,7 @@ def write_token_files(
     without documents.
     """
     spark = documents.sparkSession
-    codec = train_codec(documents, vocabulary, text, key)
+    codec = train_codec(documents, vocabulary, text)
     spark.createDataFrame(
         [(codec.hash, codec.id_bytes, bytearray(codec.dictionary))], "hash string, id_bytes int, dictionary binary"
     ).coalesce(1).write.parquet(f"{folder}/dictionary")
