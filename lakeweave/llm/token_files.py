@@ -24,6 +24,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -45,6 +46,7 @@ DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 2000, 4000
 #: Texts of about so many bytes are encoded together.
 GROUP_BYTES = 32 << 20
+BLOCK_PIECES = 10_000
 
 _BYTES = np.arange(256)
 _LETTER, _DIGIT, _BEYOND_ASCII = 1, 2, 3
@@ -94,6 +96,17 @@ class TextEncoder:
         added = [re.escape(token.content.encode()) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._added = re.compile(b"|".join(added) or b"(?!)")
 
+    def _encode_distinct(self, pieces: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of tokens of each piece, and all token ids one after another."""
+        lengths, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+        # The library's results are many times larger than their ids, so few exist at a time.
+        for begin in range(0, len(pieces), BLOCK_PIECES):
+            block = [piece.decode(errors="replace") for piece in pieces[begin : begin + BLOCK_PIECES].to_pylist()]
+            found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(block, add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths[-1].sum())))
+        return np.concatenate(lengths), np.concatenate(ids)
+
     def encode(self, texts: pa.LargeBinaryArray) -> Iterator[np.ndarray]:
         """Token ids of each UTF-8 text; a missing one counts as empty."""
         texts = pa.concat_arrays([texts.fill_null(b"")])
@@ -106,10 +119,7 @@ class TextEncoder:
         pieces = pa.Array.from_buffers(
             pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(content)]
         ).dictionary_encode()
-        distinct = [piece.decode(errors="replace") for piece in pieces.dictionary.to_pylist()]
-        encoded = [found.ids for found in self.tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter((i for found in encoded for i in found), np.uint32, int(lengths.sum()))
+        lengths, ids = self._encode_distinct(pieces.dictionary)
         first = np.cumsum(lengths) - lengths
         numbers = pieces.indices.to_numpy()
         edges = np.searchsorted(starts, text_starts)
