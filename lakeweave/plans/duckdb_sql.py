@@ -500,6 +500,43 @@ SELECT table_name, country, visible_rows FROM (
   SELECT 'dim_customers', d.customer_country, count(*) FROM dim_customers d
   WHERE {_country_filter('d', 'dim_customers', 'customer_country', 'ca@example.com')} GROUP BY 1, 2)
 ORDER BY table_name, country NULLS FIRST"""
+_OTHERS = """countries AS (SELECT DISTINCT user_email, grant_value AS country FROM access_grants WHERE grant_type = 'country'
+  AND grant_value IS NOT NULL AND user_email NOT IN (SELECT user_email FROM exempt))"""
+_EXEMPT = """exempt AS (SELECT DISTINCT user_email FROM access_grants WHERE grant_type = 'group'
+  AND grant_value IN ('Admin', 'pipeline_service_principals'))"""
+TERRITORY_SALES_BY_USER_SQL = f"""WITH {_FACT_SALES}, {_EXEMPT}, {_OTHERS},
+seen AS (SELECT user_email, f.* FROM exempt, fact_sales f
+  UNION ALL SELECT user_email, f.* FROM countries c JOIN fact_sales f ON f.store_country = c.country)
+SELECT user_email, store_country, count(*) AS transactions, CAST(sum(quantity) AS BIGINT) AS units,
+       {_dec_sum('total_revenue')} AS revenue, {_dec_sum('total_profit')} AS profit
+FROM seen GROUP BY user_email, store_country"""
+STORE_COUNTRY_NORMALIZATION_SQL = f"""WITH {_VOCAB}, {_STORES}, {_EXEMPT}, {_OTHERS},
+listed AS (SELECT store_id, store_country, v.c AS normalized_country FROM dim_stores
+  JOIN (VALUES ('USA'), ('Canada'), ('Mexico')) v(c) ON lower(trim(store_country, ' ')) = lower(v.c)
+  WHERE store_country NOT IN ('USA', 'Canada', 'Mexico')),
+sight AS (SELECT l.store_id, u.user_email,
+    EXISTS (SELECT 1 FROM countries c WHERE c.user_email = u.user_email AND c.country = l.normalized_country) AS after,
+    EXISTS (SELECT 1 FROM countries c WHERE c.user_email = u.user_email AND c.country = l.store_country) AS before
+  FROM listed l, (SELECT DISTINCT user_email FROM countries) u
+  WHERE {_tagged('dim_stores', None, 'data_country')} AND {_tagged('dim_stores', 'store_country', 'data_country')})
+SELECT l.*, s.user_email, CASE WHEN s.after THEN 'gained' WHEN s.before THEN 'lost' END AS impact
+FROM listed l LEFT JOIN sight s ON s.store_id IS NOT DISTINCT FROM l.store_id AND s.after <> s.before"""
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH {_FACT_SALES},
+items AS (SELECT DISTINCT customer_id, store_id, CAST(transaction_date AS DATE) AS day, product_id FROM fact_sales
+  WHERE customer_id IS NOT NULL AND store_id IS NOT NULL AND transaction_date IS NOT NULL),
+held AS (SELECT product_id, count(*) AS n FROM items GROUP BY 1),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets
+  FROM items a JOIN items b USING (customer_id, store_id, day) WHERE a.product_id < b.product_id GROUP BY 1, 2)
+SELECT p.*, baskets::DOUBLE * (SELECT count(*) FROM (SELECT DISTINCT customer_id, store_id, day FROM items)) / (a.n * b.n) AS lift
+FROM pairs p JOIN held a ON a.product_id = product_a JOIN held b ON b.product_id = product_b"""
+LIVE_STOCK_LEVELS_SQL = f"""WITH {_STAGED}, {_SILVER_INVENTORY},
+latest AS (SELECT * FROM silver_inventory WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND inventory_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY store_id, product_id ORDER BY inventory_date DESC) = 1),
+live AS (SELECT l.store_id, l.product_id, inventory_date AS counted_at, stock_on_hand AS counted_stock,
+    CAST(coalesce((SELECT sum(quantity) FROM silver_transactions t WHERE source_type = 'KAFKA_STREAM' AND t.store_id = l.store_id
+      AND t.product_id = l.product_id AND CAST(t.transaction_date AS DATE) > CAST(l.inventory_date AS DATE)), 0) AS BIGINT) AS sold_since
+  FROM latest l)
+SELECT *, counted_stock - sold_since AS estimated_stock, counted_stock - sold_since <= 0 AS sold_out FROM live"""
 
 QUERIES = {
     "staged_transactions": STAGED_TRANSACTIONS_SQL,
@@ -518,6 +555,10 @@ QUERIES = {
     "fact_returns": FACT_RETURNS_SQL,
     "fact_inventory_snapshot": FACT_INVENTORY_SNAPSHOT_SQL,
     "sales_as_sold": SALES_AS_SOLD_SQL,
+    "territory_sales_by_user": TERRITORY_SALES_BY_USER_SQL,
+    "store_country_normalization": STORE_COUNTRY_NORMALIZATION_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "live_stock_levels": LIVE_STOCK_LEVELS_SQL,
     "stock_cover": STOCK_COVER_SQL,
     "sales_load_reconciliation": SALES_LOAD_RECONCILIATION_SQL,
     "revenue_by_region": REVENUE_BY_REGION_SQL,

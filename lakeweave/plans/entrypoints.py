@@ -36,6 +36,7 @@ from lakeweave.session import lakehouse_root
 from lakeweave.sources.audit import AuditLog
 from lakeweave.sources.lakehouse import Lakehouse
 from lakeweave.sources.raw import RawTables
+from lakeweave.streaming.stock import LiveStock
 from lakeweave.streaming.ingest import ingest_topic, message_log_stream, read_bronze
 from lakeweave.sources.topic import INVENTORY_PAYLOAD, MESSAGE_ID, ORDER_PAYLOAD, ORDER_TOPIC, decode, distinct_messages, message_problem
 
@@ -166,6 +167,10 @@ def stock_cover(spark, folder):
     return reports.stock_cover(m.fact_inventory_snapshot, m.fact_sales)
 
 
+def products_bought_together(spark, folder):
+    return reports.products_bought_together(_model(spark, folder).fact_sales)
+
+
 def sales_load_reconciliation(spark, folder):
     m = _model(spark, folder)
     files = silver.batch_transactions(m.raw["raw_transactions"], F.col("_source_file").alias("source"))
@@ -440,6 +445,16 @@ def access_matrix(spark, folder):
     return governance.access_matrix(m.dim_stores, m.dim_customers, m.raw["object_tags"], m.raw["access_grants"])
 
 
+def territory_sales_by_user(spark, folder):
+    m = _model(spark, folder)
+    return governance.territory_sales_by_user(m.fact_sales, m.raw["access_grants"])
+
+
+def store_country_normalization(spark, folder):
+    m = _model(spark, folder)
+    return governance.store_country_normalization(m.dim_stores, m.raw["object_tags"], m.raw["access_grants"])
+
+
 def mask_verification(spark, folder):
     m = _model(spark, folder)
     return governance.mask_verification(m.silver_customers, m.raw["object_tags"], m.raw["access_grants"])
@@ -494,3 +509,9 @@ def orders_topic_ingest(spark, folder):
 
 def inventory_topic_ingest(spark, folder):
     return _topic_ingest(spark, folder, "inventory-stream-v2", INVENTORY_PAYLOAD, "raw_inventory")
+
+
+def live_stock_levels(spark, folder):
+    live = LiveStock(_workspace(spark)[0])
+    live.update(message_log_stream(spark, RawTables(spark, folder).path("topic_messages")))
+    return live.levels()

@@ -6,6 +6,7 @@ Each check is a query over ordinary tables; the report collects eight named resu
 
 from __future__ import annotations
 
+import string
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,10 @@ from lakeweave.operators.governance import (
     effective_tags,
     governed_read,
     mask_columns,
+    table_policy_tags,
 )
+from lakeweave.plans.reports import COUNTRY_VOCABULARY, money_sum
+from lakeweave.session import computed_once
 
 REQUIRED_TABLE_TAGS = ("owner_team", "data_sensitivity")
 SKIPPED_TABLE_PATTERNS = ("__materialization%", "event_log%")
@@ -252,7 +256,7 @@ def _visible_counts(df: DataFrame, ref: TableRef, tags, grants: DataFrame, users
     filter_cols = country_cols + region_cols
     kinds = ["country"] * len(country_cols) + ["region"] * len(region_cols)
     keys = [f"_f{i}" for i in range(len(filter_cols))]
-    combos = df.groupBy(*[F.col(c).alias(k) for c, k in zip(filter_cols, keys)]).agg(F.count(F.lit(1)).alias("_n"))
+    combos = computed_once(df.groupBy(*[F.col(c).alias(k) for c, k in zip(filter_cols, keys)]).agg(F.count(F.lit(1)).alias("_n")))
     total = combos.agg(F.sum("_n")).scalar()
 
     def members(groups):
@@ -336,3 +340,57 @@ def access_matrix(
             F.col("_name_ex").isNull().alias("names_masked"),
         )
     )
+
+
+def _group_members(grants: DataFrame, groups) -> DataFrame:
+    return grants.filter((F.col("grant_type") == "group") & F.col("grant_value").isin(list(groups))).select("user_email").distinct()
+
+
+def _countries_of_users(grants: DataFrame) -> DataFrame:
+    """(user_email, country) as granted, for users whom the country filter applies to."""
+    countries = grants.filter((F.col("grant_type") == "country") & F.col("grant_value").isNotNull())
+    named = countries.select("user_email", F.col("grant_value").alias("country")).distinct()
+    return named.join(_group_members(grants, COUNTRY_FILTER_EXEMPT), "user_email", "left_anti")
+
+
+def territory_sales_by_user(sales: DataFrame, grants: DataFrame) -> DataFrame:
+    """What each user may see of the sales fact, per country. Sales are summed per country once;
+    users only meet those sums."""
+    per_country = computed_once(
+        sales.groupBy(F.col("store_country").alias("country")).agg(
+            F.count(F.lit(1)).cast("bigint").alias("transactions"),
+            F.sum("quantity").cast("bigint").alias("units"),
+            money_sum("total_revenue").alias("revenue"),
+            money_sum("total_profit").alias("profit"),
+        )
+    )
+    everything = per_country.agg(F.collect_list(F.struct(*per_country.columns))).scalar()
+    exempt = _group_members(grants, COUNTRY_FILTER_EXEMPT).select("user_email", F.inline(everything))
+    seen = _countries_of_users(grants).join(per_country, "country").select("user_email", *per_country.columns)
+    return exempt.unionByName(seen).withColumnRenamed("country", "store_country")
+
+
+def store_country_normalization(stores: DataFrame, object_tags: DataFrame, grants: DataFrame) -> DataFrame:
+    """Stores whose country is a known one but for case and outer blanks, and the users who would
+    gain or lose sight of them if it were corrected."""
+    plain = F.translate(F.trim("store_country"), string.ascii_uppercase, string.ascii_lowercase)
+    known = F.coalesce(*[F.when(plain == country.lower(), country) for country in COUNTRY_VOCABULARY])
+    listed = stores.select("store_id", "store_country", known.alias("normalized_country")).where(
+        F.col("normalized_country").isNotNull() & ~F.col("store_country").isin(*COUNTRY_VOCABULARY)
+    )
+    tags = table_policy_tags(effective_tags(object_tags), TableRef("gold", "dim_stores"))
+    filtered = (None, "data_country") in tags and ("store_country", "data_country") in tags
+    spellings = F.array(
+        F.struct(F.lit(-1).alias("sight"), F.col("store_country").alias("country")),
+        F.struct(F.lit(1).alias("sight"), F.col("normalized_country").alias("country")),
+    )
+    change = (
+        listed.select("store_id", F.inline(spellings))
+        .join(_countries_of_users(grants), "country")
+        .groupBy("store_id", "user_email")
+        .agg(F.sum("sight").alias("sight"))
+        .where((F.col("sight") != 0) & F.lit(filtered))
+        .select(F.col("store_id").alias("_store"), "user_email", F.when(F.col("sight") > 0, "gained").otherwise("lost").alias("impact"))
+    )
+    # The store without an id is one store.
+    return listed.join(change, F.col("store_id").eqNullSafe(F.col("_store")), "left").drop("_store")

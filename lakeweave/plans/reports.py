@@ -206,3 +206,23 @@ def sales_load_reconciliation(landed: DataFrame, staged: DataFrame, products: Da
     counts = [F.coalesce(F.sum(F.when(F.col("fate") == f, F.col("rows"))), F.lit(0)).alias(f) for f in ("published", "quarantined", "no_product")]
     total = F.sum("rows")
     return traced.groupBy("source").agg(total.alias("rows_landed"), *counts, (total - F.count(F.lit(1))).alias("repeats"))
+
+
+def products_bought_together(sales: DataFrame) -> DataFrame:
+    """Pairs of products that share baskets (what one customer buys in one store on one day), and
+    how much more often than chance they do."""
+    basket = ["customer_id", "store_id", "day"]
+    items = sales.select("customer_id", "store_id", utc_day(F.col("transaction_date")).alias("day"), "product_id").dropna().distinct()
+    baskets = items.select(*basket).distinct().agg(F.count(F.lit(1))).scalar()
+    held = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_held"))
+    pairs = (
+        items.withColumnRenamed("product_id", "product_a")
+        .join(items.withColumnRenamed("product_id", "product_b"), basket)
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("baskets"))
+    )
+    for side in ("a", "b"):
+        pairs = pairs.join(held.toDF(f"product_{side}", f"_{side}"), f"product_{side}")
+    lift = F.col("baskets") * baskets.cast("double") / (F.col("_a") * F.col("_b"))
+    return pairs.select("product_a", "product_b", "baskets", lift.alias("lift"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library is designed for: adaptive execution re-plans joins
 # (runtime broadcast of small sides, skew splitting) and coalesces small shuffle partitions
@@ -65,6 +65,11 @@ def lakehouse_root(spark: SparkSession) -> str:
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
         return configured.rstrip("/")
+    return f"{checkpoint_folder(spark).rstrip('/')}/lakeweave/run-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set if need be."""
     root = checkpoint_root(spark)
     if not root:
         if not spark.sparkContext.master.startswith("local"):
@@ -74,5 +79,13 @@ def lakehouse_root(spark: SparkSession) -> str:
         # A single-machine session: its local disk is the only disk, so a private folder
         # there serves as the checkpoint directory.
         root = tempfile.mkdtemp(prefix="run-")
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/lakeweave/run-{uuid.uuid4().hex[:12]}"
+    return root
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the checkpoint folder, for a small result that several
+    branches of a plan need."""
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint()

@@ -10,7 +10,7 @@ from lakeweave.plans.retail import RetailModel
 from tests.conftest import data_dir
 
 STORED_DATASETS = [*RetailModel.SILVER_TABLES, *RetailModel.GOLD_TABLES]
-STORING = {"silver_refresh", "gold_refresh", "run_telemetry_audit", "orders_topic_ingest", "inventory_topic_ingest", "tag_assignment"}
+STORING = {"silver_refresh", "gold_refresh", "run_telemetry_audit", "orders_topic_ingest", "inventory_topic_ingest", "live_stock_levels", "tag_assignment"}
 STORING |= set(STORED_DATASETS)
 BATCH_JOBS = sorted(
     name
