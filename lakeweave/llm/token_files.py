@@ -35,7 +35,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from lakeweave.llm.storage import shared_folder
 
@@ -85,6 +85,12 @@ def piece_starts(data: np.ndarray, text_starts: np.ndarray, unsplit: re.Pattern)
     return np.flatnonzero(starts)
 
 
+def _is_word(piece: str) -> bool:
+    """Whether a piece is letters of a European alphabet, perhaps after one blank."""
+    word = piece[1:] if piece.startswith(" ") else piece
+    return word.isalpha() and max(word) < "\u0250"
+
+
 class TextEncoder:
     """Encodes texts piece by piece, each distinct piece of a group of texts once."""
 
@@ -92,6 +98,9 @@ class TextEncoder:
         # Spark runs a process per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(vocabulary)
+        self._tokenize = self.tokenizer.model.tokenize
+        self._byte_level = normalizers.ByteLevel()
+        self._newline = self._byte_level.normalize_str("\n")
         # Texts may hold tokens that the vocabulary finds before it splits the rest.
         added = [re.escape(token.content.encode()) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._added = re.compile(b"|".join(added) or b"(?!)")
@@ -102,7 +111,11 @@ class TextEncoder:
         # The library's results are many times larger than their ids, so few exist at a time.
         for begin in range(0, len(pieces), BLOCK_PIECES):
             block = [piece.decode(errors="replace") for piece in pieces[begin : begin + BLOCK_PIECES].to_pylist()]
-            found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(block, add_special_tokens=False)]
+            found = [None if _is_word(piece) else piece for piece in block]
+            rest = iter(self.tokenizer.encode_batch_fast([piece for piece in found if piece is not None], add_special_tokens=False))
+            # A word is never split further, so the model takes it as it is, in half the time.
+            words = iter(self._byte_level.normalize_str("\n".join(p for p, f in zip(block, found) if f is None)).split(self._newline))
+            found = [next(rest).ids if piece is not None else [t.id for t in self._tokenize(next(words))] for piece in found]
             lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths[-1].sum())))
         return np.concatenate(lengths), np.concatenate(ids)
