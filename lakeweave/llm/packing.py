@@ -31,6 +31,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space as ``\s`` of the split pattern has it, in runs that its search has no stack for.
 _LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+#: Texts that stand for one token, with its id. The rank file lacks them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 WASTE_SHARE = 1 / 50  #: of a sequence that uncut pieces may waste
 _PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -38,16 +40,28 @@ _PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_
 class Encoder:
     """A byte-pair encoding from a file of base64 tokens and their ranks."""
 
-    def __init__(self, rank_file: str):
+    def __init__(self, rank_file: str, special_tokens: dict[str, int] = SPECIAL_TOKENS):
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._split, self._whole = (
             tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}) for pattern in (SPLIT_PATTERN, "(?s:.+)")
         )
+        self._special_tokens = special_tokens
+        self._special = re.compile("|".join(map(re.escape, special_tokens)) or "(?!)")
 
     def encode(self, text: str) -> list[int]:
-        """Token ids of the text. The split pattern leaves the last blank before a word to the
-        word; very long runs of blanks are cut out by the same rule and encoded by themselves."""
+        """Token ids of the text. Special tokens are looked for first, and what lies between them is
+        encoded as if it were a text of its own."""
+        ids, done = [], 0
+        for special in self._special.finditer(text):
+            ids += self._encode_ordinary(text[done : special.start()])
+            ids.append(self._special_tokens[special.group()])
+            done = special.end()
+        return ids + self._encode_ordinary(text[done:])
+
+    def _encode_ordinary(self, text: str) -> list[int]:
+        """The split pattern leaves the last blank before a word to the word; very long runs of
+        blanks are cut out by the same rule and encoded by themselves."""
         ids, done = [], 0
         for run in _LONG_BLANK.finditer(text):
             end = run.end() - (run.end() < len(text))
