@@ -21,7 +21,9 @@ ROUNDS = 8
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
-DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9]|[./-][0-9])"
+_YEAR_FIRST = r"[0-9]{4}(?:-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{1,2}"
+_YEAR_LAST = r"[0-9]{1,2}(?:/[0-9]{1,2}/|\.[0-9]{1,2}\.)[0-9]{4}"
+DATE = rf"(?<![0-9./-])(?:{_YEAR_FIRST}|{_YEAR_LAST})(?![0-9]|[./-][0-9])"
 SOCIAL = r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"
 #: Any ten digits after +1 or with an area code in parentheses; else area and exchange codes start with 2 to 9.
 _AREA = r"(?:\+1[ .-]?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)|(?:1[ .-]?)?\([0-9]{3}\) ?)[0-9]{3}"
@@ -129,14 +131,17 @@ def _phone(value: Column, key: str) -> Column:
 
 
 def _social(value: Column, key: str) -> Column:
-    """Areas 001 to 665, groups and serials from 1."""
+    """Areas 001 to 899 except 666, groups and serials from 1."""
     area, group, serial = (F.split(value, "-")[i].cast("bigint") for i in range(3))
-    new = feistel(area - 1, (group - 1) * 9999 + serial - 1, 665, 99 * 9999, key, "social")
+    rank = area - F.when(area < 666, 1).otherwise(2)
+    new = feistel(rank, (group - 1) * 9999 + serial - 1, 898, 99 * 9999, key, "social")
     text = F.transform(
         F.array(new),
-        lambda p: F.concat_ws("-", _padded(p["a"] + 1, 3), _padded(F.floor(p["b"] / 9999) + 1, 2), _padded(p["b"] % 9999 + 1, 4)),
+        lambda p: F.concat_ws(
+            "-", _padded(p["a"] + F.when(p["a"] < 665, 1).otherwise(2), 3), _padded(F.floor(p["b"] / 9999) + 1, 2), _padded(p["b"] % 9999 + 1, 4)
+        ),
     )[0]
-    return F.when(area.between(1, 665) & (group > 0) & (serial > 0), text)
+    return F.when(area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0), text)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -151,22 +156,40 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Days of 1900 to 2099, written as found: year first, or last after month and day, or
-    last after day and month with dots."""
+    """Days of 1900 to 2099, written as found: year first, or last after day and month with dots,
+    or last after month and day with slashes. A date with slashes that can only have its day first
+    becomes another such date, so that it shares its pseudonym with no date of the usual order."""
+    first_day = F.lit(_FIRST_DAY).cast("date")
 
-    def moved(form: str) -> Column:
-        day = F.datediff(F.try_to_timestamp(value, F.lit(form)), F.lit(_FIRST_DAY).cast("date"))
+    def read(form: str) -> Column:
+        day = F.datediff(F.try_to_timestamp(value, F.lit(form)), first_day)
+        return F.when(day.between(0, _DAYS - 1), F.struct(day.cast("bigint").alias("day"), F.lit(form).alias("form")))
+
+    def moved(day: Column) -> Column:
         new = feistel(F.floor(day / 4297), day % 4297, 17, 4297, key, "date")
-        text = F.transform(
-            F.array(new), lambda p: F.date_format(F.date_add(F.lit(_FIRST_DAY).cast("date"), (p["a"] * 4297 + p["b"]).cast("int")), form)
-        )[0]
-        return F.when(day.between(0, _DAYS - 1), text)
+        return F.transform(F.array(new), lambda p: p["a"] * 4297 + p["b"])[0]
+
+    def on(day: Column) -> Column:
+        return F.date_add(first_day, day.cast("int"))
+
+    def written(found: Column) -> Column:
+        # Two of five days are among the first twelve of a month: 64 moves always get past them.
+        ambiguous = found["form"] == "d/M/yyyy"
+        new = F.aggregate(
+            F.sequence(F.lit(1), F.when(ambiguous, 64).otherwise(1)),
+            moved(found["day"]),
+            lambda day, _: F.when(ambiguous & (F.dayofmonth(on(day)) <= 12), moved(day)).otherwise(day),
+        )
+        form = F.when(F.length(value) == 10, F.regexp_replace(found["form"], "([Md])", "$1$1")).otherwise(found["form"])
+        return F.call_function("date_format", on(new), form)
 
-    return (
-        F.when(F.substr(value, F.lit(5), F.lit(1)) == "-", moved("yyyy-MM-dd"))
-        .when(F.contains(value, F.lit("/")), moved("MM/dd/yyyy"))
-        .otherwise(moved("dd.MM.yyyy"))
+    found = (
+        F.when(value.rlike("^[0-9]{4}-"), read("yyyy-M-d"))
+        .when(value.rlike("^[0-9]{4}/"), read("yyyy/M/d"))
+        .when(F.contains(value, F.lit(".")), read("d.M.yyyy"))
+        .otherwise(F.coalesce(read("M/d/yyyy"), read("d/M/yyyy")))
     )
+    return F.transform(F.array(found), written)[0]
 
 
 def _email(value: Column, key: str) -> Column:

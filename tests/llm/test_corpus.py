@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -171,9 +172,8 @@ def test_vocabulary_gives_the_ids_of_its_reference_tokenizer():
 
     folder = os.environ["TOKENIZER_DIR"]
     reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     encoder = packing.Encoder(os.path.join(folder, packing.RANK_FILE))
-    for text in [t for t in TEXTS if t] + ["<|endoftext|> it's", " " * 5000 + "x", "a" * 5000, "１２ ½ \x00 👍🏽　\u0085"]:
+    for text in [t for t in TEXTS if t] + ["<|endoftext|> it's", "a <|endoftext|> b", "x  <|endoftext|><|endoftext|>\n\n y <|endoftext", " " * 5000 + "x", "a" * 5000, "１２ ½ \x00 👍🏽　\u0085"]:
         assert encoder.encode(text) == reference.encode(text, add_special_tokens=False).ids
 
 
@@ -326,6 +326,34 @@ def test_numbers_beside_others_are_replaced(spark):
     assert all(len(found) == 1 and value not in found for value, found in new.items())
 
 
+def test_every_valid_social_security_area_is_replaced(spark):
+    areas = [a for a in range(1000) if a not in (0, 666) and a < 900]
+    table = spark.createDataFrame([(f"{a:03}-45-6789",) for a in range(1000)], "text string")
+    got = {old.text: new.text for old, new in zip(table.collect(), pseudonyms.pseudonymise(table, "secret").collect())}
+    changed = {old: new for old, new in got.items() if old != new}
+    assert set(changed) == {f"{a:03}-45-6789" for a in areas}
+    assert len(set(changed.values())) == len(areas)
+    assert {int(new[:3]) for new in changed.values()} <= set(areas)
+
+
+def test_dates_in_any_order_and_width_are_replaced(spark):
+    dates = [date(1980, 12, 25) + timedelta(i) for i in range(400)]
+    forms = ["{0:%Y-%m-%d}", "{0:%Y/%m/%d}", "{0:%d.%m.%Y}", "{0:%m/%d/%Y}", "{0.month}/{0.day}/{0.year}", "{0.day}.{0.month}.{0.year}"]
+    table = spark.createDataFrame([(i, f.format(d)) for i, f in enumerate(forms) for d in dates] + [(9, f"{d:%d/%m/%Y}") for d in dates if d.day > 12], "form int, text string")
+    new = defaultdict(list)
+    for old, got in zip(table.collect(), pseudonyms.pseudonymise(table, "secret").collect()):
+        assert old.text != got.text
+        new[got.form].append(got.text)
+    assert all(len(set(texts)) == len(texts) for texts in new.values())
+    read = {0: "%Y-%m-%d", 1: "%Y/%m/%d", 2: "%d.%m.%Y", 3: "%m/%d/%Y", 4: "%m/%d/%Y", 5: "%d.%m.%Y"}
+    moved = [[datetime.strptime(t, form) for t in new[i]] for i, form in read.items()]
+    assert all(days == moved[0] for days in moved)
+    assert all(datetime.strptime(t, "%d/%m/%Y").day > 12 for t in new[9])
+    left_alone = ["31/31/1980", "30/02/1980", "1980/13/13", "1/1/1850", "0.5.1980"]
+    table = spark.createDataFrame([(t,) for t in left_alone], "text string")
+    assert [r.text for r in pseudonyms.pseudonymise(table, "secret").collect()] == left_alone
+
+
 def test_feistel_is_a_permutation(spark):
     pairs = spark.range(17 * 43).select(pseudonyms.feistel(F.floor(F.col("id") / 43), F.col("id") % 43, 17, 43, "k", "t").alias("p"))
     assert {(r.p.a, r.p.b) for r in pairs.collect()} == {(a, b) for a in range(17) for b in range(43)}
