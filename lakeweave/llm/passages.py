@@ -1,60 +1,52 @@
 """Passages that repeat across documents, wherever they stand in a text.
 
-Copied passages start and end anywhere, so lines do not delimit them. Texts are compared by
-windows of words instead, which begin where the content says: at the word whose shingle has
-the lowest hash of as many successive words as a window has. Neighbouring windows thus touch,
-and a passage of twice a window's words, less one, holds a window that starts at the same
-word in every document.
-
-Windows that begin with the same shingle and whose MinHash values agree in a band are
-candidates, so overlapping neighbours are not; the exact Jaccard similarity of
-their word shingles decides. Similar windows form classes by connected components, and every
-class keeps the copy in the document with the smallest key. Touching windows that the same
-document keeps join into one passage, which then grows word by word as far as it equals an
-earlier copy. Similar windows can differ in their outermost words, which do not count.
+Copied passages start and end anywhere, so lines do not delimit them. A paragraph here is a
+stretch of successive word shingles that starts at any word, and its MinHash value is the
+lowest hash among its shingles. Neighbouring stretches mostly share that value, so a text has few of
+them. The shorter the stretch, the more surely copies with changed words still share a value:
+a copy is found if twice as many successive words as a stretch has, less one, are unchanged.
+
+Stretches collide where the words that start at their lowest shingle are equal. The document with
+the smallest key keeps the passage. Every other one is aligned with it word by word
+from there, over changed, added and missing words too, for as long as the Jaccard similarity
+of both sides' shingles stays high enough. Passages that share a stretch form one component.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakeweave.llm.components import connected_components
-from lakeweave.llm.storage import small, stored, whole_groups, written
-from lakeweave.llm.words import UNSPACED, Words, chunks, find_words, mix, range_hashes
+from lakeweave.llm.storage import written
+from lakeweave.llm.words import UNSPACED, Words, chunks, find_words, range_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RECALL = 0.95
-WINDOW_WORDS = 26  #: finds every exact repeat of 51 words or more, and many shorter ones
-MIN_PASSAGE_WORDS = 20  #: shorter texts have no passages
+STRETCH_WORDS = 15  #: finds every copy with 29 unchanged words in a row, and most with 20
+MIN_PASSAGE_WORDS = 20  #: shorter passages are not reported
+REACH = 4  #: stretches to look at beside a passage for what else belongs to it
+MOST_CHANGED = 3  #: words in a row that may differ inside a passage
 _NEVER = np.uint64(0xFFFFFFFFFFFFFFFF)
+_PLACE = "at int, until int, start int, end int"
 
 
-def band_count(similarity: float, recall: float) -> int:
-    """Bands of one MinHash value each that pairs of this similarity need to meet in one with
-    the given probability. Unrelated windows share no shingles, so longer bands would
-    cost recall and save nothing."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity))
-
-
-def window_starts(values: np.ndarray, first: np.ndarray, size: int, min_words: int) -> np.ndarray:
-    """Numbers of the words that begin a window: the first of each text, and the lowest of each
-    ``size`` successive words that a whole window can begin at."""
-    counts = np.diff(first)
-    starts = [first[:-1][counts >= min_words]]
-    if len(values) >= 2 * size - 1:
+def lowest_shingles(values: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
+    """Numbers of the words at which the lowest shingle of some stretch begins. ``values`` are the
+    shingle hashes, ``first`` the number of each text's first word. ``size`` words must follow in the text."""
+    if len(values) < 2 * size - 1:
+        starts = np.zeros(0, np.int64)
+    else:
         at = np.arange(len(values) - 2 * size + 2)
-        at = at[at + 2 * size - 1 <= np.repeat(first[1:], counts)[at]]
-        starts.append(at + np.lib.stride_tricks.sliding_window_view(values, size)[at].argmin(axis=1))
-    return np.unique(np.concatenate(starts))
+        at = at[at + 2 * size - 1 <= np.repeat(first[1:], np.diff(first))[at]]
+        starts = at + np.lib.stride_tricks.sliding_window_view(values, size)[at].argmin(axis=1)
+    long_enough = np.diff(first) >= size
+    return np.unique(np.concatenate((starts, first[:-1][long_enough], first[1:][long_enough] - size)))
 
 
 def _characters(words: Words) -> np.ndarray:
@@ -62,111 +54,65 @@ def _characters(words: Words) -> np.ndarray:
     return np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
 
 
-def split_windows(texts: list[bytes], bands: int, shingle_words: int, size: int, min_words: int, margin: int) -> tuple[pd.DataFrame, np.ndarray]:
-    """Windows of the texts with their hash and MinHash values, and a row of shingles for each
-    one, which repeats the first shingle where a text is shorter than a window. ``head`` and ``tail``
-    are the characters of the ``margin`` words at either end."""
+def split_stretches(texts: list[bytes], shingle_words: int, size: int) -> pd.DataFrame:
+    """``size`` words from each lowest shingle of the texts, with their hash. Those at the two ends of a text
+    count too, so that whole copies need no search for their ends."""
     words = find_words(texts, UNSPACED, lower=True)
     shingles = np.full(len(words.hashes), _NEVER)
     at = np.arange(max(0, len(words.hashes) - shingle_words + 1))
     shingles[at] = range_hashes(words.hashes, at, at + shingle_words)
-    start = window_starts(shingles, words.first, size, max(min_words, shingle_words))
-    if not len(start):
-        return pd.DataFrame({"owner": [], "at": [], "until": [], "start": [], "end": [], "head": [], "tail": [], "hash": [], "minima": []}), np.zeros((0, 1), np.uint64)
-    owner = words.owner[start]
-    end = np.minimum(start + size, words.first[owner + 1])
-    place = start[:, None] + np.arange(size - shingle_words + 1)
-    own = shingles[np.where(place + shingle_words <= end[:, None], place, start[:, None])]
-    character = _characters(words)
+    start = lowest_shingles(shingles, words.first, size)
+    owner, character = words.owner[start], _characters(words)
     before = character[words.text_start[owner]]
-    table = pd.DataFrame(
+    return pd.DataFrame(
         {
             "owner": owner,
             "at": start - words.first[owner],
-            "until": end - words.first[owner],
+            "until": start + size - words.first[owner],
             "start": character[words.start[start]] - before,
-            "end": character[words.end[end - 1]] - before,
-            "head": character[words.start[start + margin]] - character[words.start[start]],
-            "tail": character[words.end[end - 1]] - character[words.end[end - 1 - margin]],
-            "hash": range_hashes(words.hashes, start, end).view(np.int64),
-            "minima": list(np.column_stack([mix(mix(own ^ np.uint64(band + 1)).min(axis=1) ^ own[:, 0]) for band in range(bands)]).view(np.int64)),
+            "end": character[words.end[start + size - 1]] - before,
+            "hash": range_hashes(words.hashes, start, start + size).view(np.int64),
         }
     )
-    return table, own
 
 
-def _windows(documents: DataFrame, key: str, text: str, split: tuple[int, ...], shingled: bool) -> DataFrame:
+def _stretches(texts: DataFrame, shingle_words: int, size: int) -> DataFrame:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             done = 0
             for chunk in chunks(batch["text"]):
-                table, shingles = split_windows(chunk, *split)
-                if table.empty:
-                    pass
-                elif shingled:
-                    yield table[["hash"]].assign(shingles=[np.unique(x).view(np.int64) for x in shingles])
-                else:
-                    table["key"] = batch["key"].to_numpy()[done + table.pop("owner").to_numpy(np.int64)]
-                    yield table
+                table = split_stretches(chunk, shingle_words, size)
+                table["key"] = batch["key"].to_numpy()[done + table.pop("owner").to_numpy(np.int64)]
+                yield table
                 done += len(chunk)
 
-    texts = _texts(documents, key, text)
-    if shingled:
-        return texts.mapInPandas(rows, "hash bigint, shingles array<bigint>")
-    return texts.mapInPandas(rows, "key bigint, at bigint, until bigint, start bigint, end bigint, head bigint, tail bigint, hash bigint, minima array<bigint>")
-
-
-def _texts(documents: DataFrame, key: str, text: str) -> DataFrame:
-    return documents.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("key"), F.col(text).cast("binary").alias("text"))
-
-
-def similar_pairs(hashes: list[int], shingles: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
-    """Links that connect all windows of at least this Jaccard similarity.
-
-    Two sets that similar share one of the few rarest shingles of each, however many sets
-    there are, so only those lead to comparisons; connected sets are not compared again."""
-    values, place, counts = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
-    rank = np.empty(len(values), np.int64)
-    rank[np.argsort(counts, kind="stable")] = np.arange(len(values))
-    ends = np.cumsum([len(x) for x in shingles])
-    sets = [np.sort(x).tolist() for x in np.split(rank[place], ends[:-1])]
-    group = list(range(len(sets)))
-
-    def top(i: int) -> int:
-        while group[i] != i:
-            group[i] = group[group[i]]
-            i = group[i]
-        return i
-
-    holders: dict[int, list[int]] = defaultdict(list)
-    links = []
-    for i, own in enumerate(sets):
-        content, compared = frozenset(own), set()
-        for shingle in own[: len(own) - math.ceil(similarity * len(own)) + 1]:
-            for j in holders[shingle]:
-                if j not in compared and top(i) != top(j):
-                    compared.add(j)
-                    if _jaccard(content, frozenset(sets[j])) >= similarity:
-                        links.append((hashes[i], hashes[j]))
-                        group[top(i)] = top(j)
-            holders[shingle].append(i)
-    return links
-
-
-def _jaccard(a: frozenset, b: frozenset) -> float:
-    common = len(a & b)
-    return common / (len(a) + len(b) - common)
-
-
-def _link(similarity: float):
-    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_groups(batches, ["band"]):
-            links = []
-            for _, group in rows.groupby("band", sort=False):
-                links += similar_pairs(group["hash"].tolist(), group["shingles"].tolist(), similarity)
-            yield pd.DataFrame(links, columns=["left", "right"])
-
-    return link
+    return texts.mapInPandas(rows, f"key bigint, {_PLACE}, hash bigint")
+
+
+def aligned(own: np.ndarray, copy: np.ndarray, known: int, shingle_words: int, similarity: float) -> tuple[int, int]:
+    """How many words of both sequences continue a passage of ``known`` equal words.
+
+    Differences of up to ``MOST_CHANGED`` words are passed if a whole shingle of equal words follows
+    and the passage so far keeps the Jaccard similarity of its shingles."""
+    i = j = differing = 0
+    segments, equal, reached = 1, known, (0, 0)
+    skips = sorted(((a, b) for a in range(MOST_CHANGED + 1) for b in range(MOST_CHANGED + 1) if a or b), key=lambda s: (max(s), abs(s[0] - s[1])))
+    while True:
+        length = min(len(own) - i, len(copy) - j)
+        differs = np.flatnonzero(own[i : i + length] != copy[j : j + length])
+        n = int(differs[0]) if len(differs) else length
+        i, j, equal = i + n, j + n, equal + n
+        common = equal - (shingle_words - 1) * segments
+        if common >= similarity * (common + differing):
+            reached = i, j
+        for a, b in skips:
+            following = own[i + a : i + a + shingle_words]
+            if len(following) == shingle_words and np.array_equal(following, copy[j + b : j + b + shingle_words]):
+                break
+        else:
+            return reached
+        i, j, segments = i + a, j + b, segments + 1
+        differing += a + b + 2 * (shingle_words - 1)
 
 
 def repeated_passages(
@@ -176,105 +122,90 @@ def repeated_passages(
     similarity: float = SIMILARITY,
     shingle_words: int = SHINGLE_WORDS,
     min_words: int = MIN_PASSAGE_WORDS,
-    window_words: int = WINDOW_WORDS,
+    stretch_words: int = STRETCH_WORDS,
 ) -> DataFrame:
     """One row per passage and document that shares it: ``key`` (an integer), ``start`` and ``length`` in
-    characters, ``n_words``, ``component_id`` (equal for documents that share the passage's
-    leading class), ``first_id`` (the document that keeps it) and ``removed``. Passages that
+    characters, ``n_words``, ``component_id`` (equal for passages that share a stretch),
+    ``first_id`` (the document that keeps it) and ``removed``. Passages that
     different documents keep can overlap; what is removed anywhere stays in an earlier document.
 
     Words are separated by ASCII white space, A to Z in lower case. Repeats inside one
     document alone are not reported. Rows with a NULL key are left out, rows that share a key
-    count as one document, and texts of fewer than ``min_words`` words have no passages.
+    count as one document, and NULL texts and those of fewer than ``min_words`` words have no passages.
     """
-    bands = band_count(similarity, RECALL)
-    # Twice the words in which similar windows can differ, as a third one can link them.
-    margin = 2 * int((window_words - shingle_words + 1) * (1 - similarity) / (1 + similarity))
-    split = (bands, shingle_words, window_words, max(min_words, 2 * margin + 1), margin)
-    windows = written(_windows(documents, key, text, split, shingled=False))
-    banded = windows.select("hash", F.posexplode("minima").alias("band", "low")).select(F.xxhash64("band", "low").alias("band"), "hash")
-    crowded = banded.groupBy("band").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("band")
-    candidates = written(banded.join(small(stored(crowded)), "band", "left_semi").distinct())
-    shingled = (
-        _windows(documents, key, text, split, shingled=True)
-        .join(small(candidates), "hash")
-        .groupBy("band", "hash")
-        .agg(F.first("shingles").alias("shingles"))
-        .repartition("band")
-        .sortWithinPartitions("band", "hash")
-    )
-    classes = connected_components(shingled.mapInPandas(_link(similarity), "left bigint, right bigint"), "left", "right")
-    copies = windows.groupBy("hash").agg(F.min(F.struct("key", "at", "until")).alias("copy"), F.max("key").alias("last"))
-    classed = written(
-        copies.join(small(classes), F.col("hash") == F.col("node"), "left")
-        .where("node is not null or copy.key <> last")
-        .select("hash", "copy", "last", F.coalesce("component", "hash").alias("class"))
-    )
-    shared = classed.groupBy("class").agg(F.min("copy.key").alias("first_id"), F.max("last").alias("end")).where("first_id <> end").drop("end")
-    parts = windows.drop("minima").join(small(classed.join(shared, "class")), "hash")
-    similar = (F.col("copy.key") == F.col("key")) & ((F.col("last") == F.col("key")) | (F.col("first_id") != F.col("key")))
-    inner = {"at": F.col("at") + margin, "until": F.col("until") - margin, "start": F.col("start") + F.col("head"), "end": F.col("end") - F.col("tail")}
-    parts = parts.withColumns({name: F.when(similar, value).otherwise(F.col(name)) for name, value in inner.items()})
-    runs = written(_joined(parts, edges=True))
-    grown = _joined(runs.drop("left", "right").unionByName(_growth(runs, _texts(documents, key, text), window_words - 1)))
-    return grown.select(
+    texts = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("key"), F.col(text).cast("binary").alias("text"))
+    stretches = written(_stretches(texts, shingle_words, stretch_words))
+    first = F.min(F.struct("key", "at")).alias("copy")
+    shared = stretches.groupBy("hash").agg(first, F.max("key").alias("last")).where("copy.key <> last").drop("last")
+    found = written(_numbered(stretches.join(shared, "hash").withColumnRenamed("hash", "class").withColumn("first_id", F.col("copy.key"))))
+    runs = written(_joined(found, edges=True))
+    beside = _beside(runs, texts, REACH * stretch_words, shingle_words, similarity)
+    grown = written(_numbered(runs.drop("left", "right").unionByName(beside)))
+    links = found.select("class", "lead").union(grown.select("class", "lead"))
+    components = connected_components(links, "class", "lead")
+    passages = _joined(grown).where(F.col("until") - F.col("at") >= min_words)
+    return passages.join(components, F.col("class") == F.col("node"), "left").select(
         F.col("key").alias(key),
-        "start",
-        (F.col("end") - F.col("start")).alias("length"),
-        (F.col("until") - F.col("at")).alias("n_words"),
-        F.col("class").alias("component_id"),
+        F.col("start").cast("bigint"),
+        (F.col("end") - F.col("start")).cast("bigint").alias("length"),
+        (F.col("until") - F.col("at")).cast("bigint").alias("n_words"),
+        F.coalesce("component", "class").alias("component_id"),
         "first_id",
         (F.col("first_id") != F.col("key")).alias("removed"),
     )
 
 
-def _joined(parts: DataFrame, edges: bool = False) -> DataFrame:
-    """Parts of a document that touch or overlap and are kept by the same document as one.
-    ``edges`` adds where the outermost parts with an earlier copy lie, here and there."""
+def _numbered(parts: DataFrame) -> DataFrame:
+    """Parts with the number of the ``run`` they belong to: those of a document that touch or
+    overlap and are kept by the same document. ``lead`` is the run's lowest class."""
     order = Window.partitionBy("key", "first_id").orderBy("at", "until")
     reached = F.max("until").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = parts.withColumn("new", F.when(F.col("at") <= reached, 0).otherwise(1)).withColumn(
-        "run", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    opens = parts.withColumn("opens", F.when(F.col("at") <= reached, 0).otherwise(1))
+    runs = opens.withColumn("run", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("opens")
+    return runs.withColumn("lead", F.min("class").over(Window.partitionBy("key", "first_id", "run")))
+
+
+def _joined(parts: DataFrame, edges: bool = False) -> DataFrame:
+    """One row for each run. ``edges`` adds where its ends lie in the document that keeps it."""
     ends = [F.min("at").alias("at"), F.max("until").alias("until"), F.min("start").alias("start"), F.max("end").alias("end"), F.min("class").alias("class")]
     if edges:
-        for side, edge, outermost in (("left", "at", F.min), ("right", "until", F.max)):
-            place = F.struct(F.col(edge).alias("own"), F.col("copy.key").alias("copy_id"), F.col(f"copy.{edge}").alias("copy"))
-            ends.append(outermost(F.when(F.col("copy.key") != F.col("key"), place)).alias(side))
-    return runs.groupBy("key", "first_id", "run").agg(*ends).drop("run")
-
-
-def _growth(runs: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
-    """What lies next to the runs and equals the words next to the earlier copy. The document
-    that keeps the passage gets the same words. A passage goes on for at most ``reach`` words
-    beyond its outermost windows."""
-    sides = F.array(*(F.struct(F.lit(step).alias("step"), F.col(side).alias("edge")) for step, side in ((-1, "left"), (1, "right"))))
-    edges = runs.select("key", "first_id", "class", F.inline(sides)).where("edge is not null").select("key", "first_id", "class", "step", "edge.*")
-    asked = edges.select("key", "step", F.col("own").alias("edge")).union(edges.select("copy_id", "step", "copy")).distinct()
-    beside = written(
+        ends.append(F.min(F.struct(F.col("at").alias("own"), F.col("copy.at").alias("copy"))).alias("left"))
+        until = F.col("copy.at") + F.col("until") - F.col("at")
+        ends.append(F.max(F.struct(F.col("until").alias("own"), until.alias("copy"))).alias("right"))
+    return parts.groupBy("key", "first_id", "run").agg(*ends).drop("run")
+
+
+def _beside(runs: DataFrame, texts: DataFrame, reach: int, shingle_words: int, similarity: float) -> DataFrame:
+    """What lies next to the runs and continues the passage, in the document itself and in the
+    one that keeps it."""
+    sides = F.array(*(F.struct(F.lit(step).alias("step"), f"{side}.own", f"{side}.copy") for step, side in ((-1, "left"), (1, "right"))))
+    edges = runs.where("key <> first_id").select("key", "first_id", "class", (F.col("until") - F.col("at")).alias("known"), F.inline(sides))
+    edges = edges.where("step > 0 or (own > 0 and copy > 0)")
+    asked = edges.select("key", "step", F.col("own").alias("edge")).union(edges.select("first_id", "step", "copy")).distinct()
+    words = written(
         texts.join(asked.groupBy("key").agg(F.collect_list(F.struct("step", "edge")).alias("edges")), "key")
         .select("key", "text", F.col("edges.step").alias("steps"), F.col("edges.edge").alias("edges"))
-        .mapInPandas(_words_beside(reach), "key bigint, step int, edge bigint, words array<bigint>, places array<bigint>")
+        .mapInPandas(_words_beside(reach), "key bigint, step int, edge int, words array<int>, places array<int>")
         .dropDuplicates(["key", "step", "edge"])
     )
-    own = beside.toDF("key", "step", "own", "own_words", "own_places")
-    copy = beside.toDF("copy_id", "step", "copy", "copy_words", "copy_places")
-    differs = F.array_position(F.zip_with("own_words", "copy_words", lambda a, b: a.eqNullSafe(b)), False)
-    equal = (
-        edges.join(own, ["key", "step", "own"])
-        .join(copy, ["copy_id", "step", "copy"])
-        .withColumn("n", F.when(differs == 0, F.size("own_words")).otherwise(differs - 1).cast("int"))
-        .where("n > 0")
+    pairs = edges.join(words.toDF("key", "step", "own", "own_words", "own_places"), ["key", "step", "own"]).join(
+        words.toDF("first_id", "step", "copy", "copy_words", "copy_places"), ["first_id", "step", "copy"]
     )
 
-    def part(document: str, side: str) -> Column:
-        edge, place = F.col(side), F.element_at(f"{side}_places", F.col("n"))
-        far = edge + F.col("step") * F.col("n")
-        places = F.least(edge, far).alias("at"), F.greatest(edge, far).alias("until"), place.alias("start"), place.alias("end")
-        return F.struct(F.col(document).alias("key"), "first_id", *places, "class")
+    columns = ["key", "first_id", "class", "step", "known", "own", "own_words", "own_places", "copy", "copy_words", "copy_places"]
 
-    both = F.array(part("key", "own"), F.when(F.col("copy_id") == F.col("first_id"), part("copy_id", "copy")))
-    return equal.select(F.explode(both).alias("part")).where("part is not null").select("part.*").distinct()
+    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for key, first_id, group, step, known, own, own_words, own_places, copy, copy_words, copy_places in batch.itertuples(index=False):
+                lengths = aligned(own_words, copy_words, known, shingle_words, similarity)
+                for document, edge, places, n in ((key, own, own_places, lengths[0]), (first_id, copy, copy_places, lengths[1])):
+                    if n:
+                        far, place = edge + step * n, places[n - 1]
+                        rows.append((document, first_id, min(edge, far), max(edge, far), place, place, group))
+            yield pd.DataFrame(rows, columns=["key", "first_id", "at", "until", "start", "end", "class"])
+
+    return pairs.select(columns).mapInPandas(align, f"key bigint, first_id bigint, {_PLACE}, class bigint").distinct()
 
 
 def _words_beside(reach: int):
@@ -283,10 +214,10 @@ def _words_beside(reach: int):
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            done, rows = 0, []
+            done = 0
             for chunk in chunks(batch["text"]):
-                words = find_words(chunk, UNSPACED, lower=True)
-                character, hashes = _characters(words), words.hashes.view(np.int64)
+                rows, words = [], find_words(chunk, UNSPACED, lower=True)
+                character, hashes = _characters(words), words.hashes.astype(np.uint32).view(np.int32)
                 for i in range(len(chunk)):
                     row = batch.iloc[done + i]
                     low, high, before = words.first[i], words.first[i + 1], character[words.text_start[i]]
@@ -297,9 +228,9 @@ def _words_beside(reach: int):
                             near = np.arange(low + edge, min(high, low + edge + reach))
                         near = near[near < high]
                         places = character[(words.start if step < 0 else words.end)[near]] - before
-                        rows.append((row["key"], step, edge, hashes[near], places))
+                        rows.append((row["key"], step, edge, hashes[near], places.astype(np.int32)))
                 done += len(chunk)
-            yield pd.DataFrame(rows, columns=["key", "step", "edge", "words", "places"])
+                yield pd.DataFrame(rows, columns=["key", "step", "edge", "words", "places"])
 
     return look
 

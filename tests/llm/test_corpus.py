@@ -388,19 +388,41 @@ def test_text_beside_an_earlier_passage_keeps_a_copy(spark):
     assert a in left[1] and left[2].strip("\0 ") == b and len(words(left[3].replace("\0", ""))) == 40
 
 
-def test_similar_pairs_connect_like_brute_force():
-    base = [[RANDOM.randrange(200) for _ in range(12)] for _ in range(40)]
-    sets = [np.unique([RANDOM.randrange(200) if RANDOM.random() < 0.05 else v for v in RANDOM.choice(base)]) for _ in range(150)]
-
-    def groups(links):
-        label = list(range(150))
-        for _ in label:
-            for a, b in links:
-                label[a] = label[b] = min(label[a], label[b])
-        return label
-
-    every = [(a, b) for a in range(150) for b in range(a) if len(set(sets[a]) & set(sets[b])) / len(set(sets[a]) | set(sets[b])) >= 0.8]
-    assert groups(passages.similar_pairs(list(range(150)), sets, 0.8)) == groups(every)
+def changed(text, share):
+    """The text with evenly spread words replaced, dropped or added."""
+    own = text.split(" ")
+    spots = range(len(own) // (share + 1), len(own) - 4, max(1, len(own) // (share + 1) + 1)) if share else []
+    for n, i in enumerate(reversed(spots)):
+        own[i : i + 1] = [["changed"], [], [own[i], "added"]][n % 3]
+    return " ".join(own)
+
+
+def jaccard(a, b):
+    a, b = ({tuple(t.split(" ")[i : i + 5]) for i in range(len(t.split(" ")) - 4)} for t in (a, b))
+    return len(a & b) / len(a | b)
+
+
+def test_near_copies_of_passages_are_found_whole(spark):
+    planted = [(p := prose(n), changed(p, share)) for n, share in ((60, 1), (80, 1), (100, 2), (150, 3), (200, 4)) for _ in range(40)]
+    planted = [pair for pair in planted if jaccard(*pair) >= 0.8]
+    assert len(planted) > 150
+    texts = {2 * i + j: f"{prose(30 + i % 40)} {p} {prose(45)}" for i, pair in enumerate(planted) for j, p in enumerate(pair)}
+    covered = Counter()
+    for r in passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect():
+        assert (r.first_id, r.removed) == (r.doc_id // 2 * 2, r.doc_id % 2 == 1)
+        covered[r.doc_id] = max(covered[r.doc_id], r.n_words)
+    whole = [0.8 * len(words(p)) <= covered[2 * i + j] <= len(words(p)) + 2 for i, pair in enumerate(planted) for j, p in enumerate(pair)]
+    assert sum(whole) >= 0.95 * len(whole)
+
+
+def test_alignment_passes_few_changed_words():
+    a = np.arange(60)
+    assert passages.aligned(a, a, 15, 5, 0.8) == (60, 60)
+    assert passages.aligned(a, np.delete(a, 30), 15, 5, 0.8) == (60, 59)
+    assert passages.aligned(np.where(a == 30, -1, a), a, 15, 5, 0.8) == (60, 60)
+    assert passages.aligned(np.where(a % 6 == 5, -1, a), a, 15, 5, 0.8) == (5, 5)
+    assert passages.aligned(a, a + 100, 15, 5, 0.8) == (0, 0)
+    assert passages.aligned(a[:0], a, 15, 5, 0.8) == (0, 0)
 
 
 def test_field_marginals_match_enumeration():
