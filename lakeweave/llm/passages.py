@@ -44,19 +44,29 @@ def lowest_shingles(values: np.ndarray, first: np.ndarray, size: int) -> np.ndar
     else:
         at = np.arange(len(values) - 2 * size + 2)
         at = at[at + 2 * size - 1 <= np.repeat(first[1:], np.diff(first))[at]]
-        starts = at + np.lib.stride_tricks.sliding_window_view(values, size)[at].argmin(axis=1)
+        starts = _thinned(values, np.unique(at + np.lib.stride_tricks.sliding_window_view(values, size).argmin(axis=1)[at]), size)
     long_enough = np.diff(first) >= size
     return np.unique(np.concatenate((starts, first[:-1][long_enough], first[1:][long_enough] - size)))
 
 
+def _thinned(values: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Where a text repeats a few words over and over, its lowest shingle comes again at once.
+    Of such a series, two in each ``size`` words and the last one are enough."""
+    if not len(starts):
+        return starts
+    opens = np.concatenate(([True], (np.diff(values[starts].view(np.int64)) != 0) | (np.diff(starts) >= size)))
+    part = (starts - np.maximum.accumulate(np.where(opens, starts, 0))) // (size // 2)
+    return starts[opens | np.append(opens[1:], True) | np.concatenate(([True], np.diff(part) != 0))]
+
+
 def _characters(words: Words) -> np.ndarray:
     """Characters before each byte. They begin at bytes that do not look like 10xxxxxx."""
     return np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
 
 
 def split_stretches(texts: list[bytes], shingle_words: int, size: int) -> pd.DataFrame:
-    """``size`` words from each lowest shingle of the texts, with their hash. Those at the two ends of a text
-    count too, so that whole copies need no search for their ends."""
+    """``size`` words from each lowest shingle of the texts, with their hash, and whether the text has
+    them before. Those at the two ends of a text count too, so that whole copies need no search for their ends."""
     words = find_words(texts, UNSPACED, lower=True)
     shingles = np.full(len(words.hashes), _NEVER)
     at = np.arange(max(0, len(words.hashes) - shingle_words + 1))
@@ -64,7 +74,7 @@ def split_stretches(texts: list[bytes], shingle_words: int, size: int) -> pd.Dat
     start = lowest_shingles(shingles, words.first, size)
     owner, character = words.owner[start], _characters(words)
     before = character[words.text_start[owner]]
-    return pd.DataFrame(
+    table = pd.DataFrame(
         {
             "owner": owner,
             "at": start - words.first[owner],
@@ -74,6 +84,8 @@ def split_stretches(texts: list[bytes], shingle_words: int, size: int) -> pd.Dat
             "hash": range_hashes(words.hashes, start, start + size).view(np.int64),
         }
     )
+    table["again"] = table.duplicated(["owner", "hash"])
+    return table
 
 
 def _stretches(texts: DataFrame, shingle_words: int, size: int) -> DataFrame:
@@ -86,7 +98,7 @@ def _stretches(texts: DataFrame, shingle_words: int, size: int) -> DataFrame:
                 yield table
                 done += len(chunk)
 
-    return texts.mapInPandas(rows, f"key bigint, {_PLACE}, hash bigint")
+    return texts.mapInPandas(rows, f"key bigint, {_PLACE}, hash bigint, again boolean")
 
 
 def aligned(own: np.ndarray, copy: np.ndarray, known: int, shingle_words: int, similarity: float) -> tuple[int, int]:
@@ -135,9 +147,9 @@ def repeated_passages(
     """
     texts = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("key"), F.col(text).cast("binary").alias("text"))
     stretches = written(_stretches(texts, shingle_words, stretch_words))
-    first = F.min(F.struct("key", "at")).alias("copy")
-    shared = stretches.groupBy("hash").agg(first, F.max("key").alias("last")).where("copy.key <> last").drop("last")
-    found = written(_numbered(stretches.join(shared, "hash").withColumnRenamed("hash", "class").withColumn("first_id", F.col("copy.key"))))
+    copies = F.min("key").alias("first_id"), F.min_by("at", "key").alias("copy"), F.max("key").alias("last")
+    shared = stretches.where("not again").groupBy("hash").agg(*copies).where("first_id <> last").drop("last")
+    found = written(_numbered(stretches.drop("again").join(shared, "hash").withColumnRenamed("hash", "class")))
     runs = written(_joined(found, edges=True))
     beside = _beside(runs, texts, REACH * stretch_words, shingle_words, similarity)
     grown = written(_numbered(runs.drop("left", "right").unionByName(beside)))
@@ -169,8 +181,8 @@ def _joined(parts: DataFrame, edges: bool = False) -> DataFrame:
     """One row for each run. ``edges`` adds where its ends lie in the document that keeps it."""
     ends = [F.min("at").alias("at"), F.max("until").alias("until"), F.min("start").alias("start"), F.max("end").alias("end"), F.min("class").alias("class")]
     if edges:
-        ends.append(F.min(F.struct(F.col("at").alias("own"), F.col("copy.at").alias("copy"))).alias("left"))
-        until = F.col("copy.at") + F.col("until") - F.col("at")
+        ends.append(F.min(F.struct(F.col("at").alias("own"), "copy")).alias("left"))
+        until = F.col("copy") + F.col("until") - F.col("at")
         ends.append(F.max(F.struct(F.col("until").alias("own"), until.alias("copy"))).alias("right"))
     return parts.groupBy("key", "first_id", "run").agg(*ends).drop("run")
 
