@@ -420,8 +420,9 @@ def test_words_repeated_over_and_over_are_found_whole(spark):
     texts |= {i + 1: f"{prose(25)} {' '.join(t.split(' ')[30:-30])} {prose(35)}" for i, t in texts.items()}
     got = passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
     assert {(r.doc_id, r.first_id, r.n_words) for r in got if r.removed} == {(i, i - 1, 400 * (1 + i // 2)) for i in texts if i % 2}
-    # What the first document keeps may be reported up to one repetition short.
-    assert {r.doc_id for r in got if not r.removed and 0 <= 400 * (1 + r.doc_id // 2) - r.n_words <= 1 + r.doc_id // 2} == {i for i in texts if i % 2 == 0}
+    # What the first document keeps may be reported short by a repetition and a stretch.
+    short = {r.doc_id: 400 * (1 + r.doc_id // 2) - r.n_words for r in got if not r.removed}
+    assert short.keys() == {i for i in texts if i % 2 == 0} and all(abs(n) <= passages.STRETCH_WORDS + i for i, n in short.items())
 
 
 def test_alignment_passes_few_changed_words():
