@@ -187,3 +187,12 @@ def test_message_values_are_read_with_their_json_type(spark):
     rows = spark.createDataFrame([(v,) for v in cases], "value binary")
     got = rows.select("value", parse_object(F.col("value"), "order_id string, store_id bigint").alias("o"), message_problem().alias("p"))
     assert {bytes(r.value): (r.o and tuple(r.o), r.p) for r in got.collect()} == cases
+
+
+def test_a_message_is_parsed_once(spark):
+    from lakeweave.sources.topic import ORDER_PAYLOAD, decode, message_problem
+
+    log = spark.createDataFrame([], "key binary, value binary, topic string, timestamp timestamp")
+    for rows in (decode(log, ORDER_PAYLOAD), log.select(message_problem().alias("problem"))):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == 1
