@@ -8,7 +8,7 @@ from lakeweave.sources.audit import AuditLog
 from lakeweave.sources.csv_schema import load_schema, schema_rows
 from lakeweave.sources.snapshot import EmptySnapshotError, ingest_snapshot
 from lakeweave.sources.topic import ORDER_PAYLOAD
-from lakeweave.streaming.ingest import KAFKA_RECORD_SCHEMA, ingest_csv_folder, ingest_topic, message_log_stream, read_bronze
+from lakeweave.streaming.ingest import KAFKA_RECORD_SCHEMA, files_by_header, ingest_csv_folder, ingest_topic, message_log_stream, read_bronze
 
 CLOCK = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 
@@ -196,3 +196,25 @@ def test_a_message_is_parsed_once(spark):
     for rows in (decode(log, ORDER_PAYLOAD), log.select(message_problem().alias("problem"))):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("from_json(") == 1
+
+
+def test_files_are_grouped_by_first_line_without_sorting_lines(spark, tmp_path, monkeypatch, capfd):
+    monkeypatch.setattr("lakeweave.streaming.ingest.HEADERS_AT_ONCE", 1)
+    # "c,d" also stands further down in a file with another header.
+    texts = {"1 x.csv": "a,b\n1,2\nc,d\n", "2.csv": "c,d\na,b\n", "3.csv": "a,b\n", "4.csv": "e\nc,d\n", "5.csv": "", "6.csv": "c,d\n3,4\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    plans = []
+    iterate = type(spark.range(0)).toLocalIterator
+
+    def watched(df, *args, **kwargs):
+        df.explain()
+        plans.append(capfd.readouterr().out)
+        return iterate(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark.range(0)), "toLocalIterator", watched)
+    groups = files_by_header(spark.read.text(str(tmp_path)).select("value", "_metadata"))
+    found = {header: [file.rpartition("/")[2] for file in files] for header, files in groups.items()}
+    assert found == {"a,b": ["1 x.csv", "3.csv"], "c,d": ["2.csv", "6.csv"], "e": ["4.csv"]}
+    assert list(found) == ["a,b", "c,d", "e"]
+    assert plans and not any("Sort" in plan for plan in plans)
