@@ -212,8 +212,12 @@ def products_bought_together(sales: DataFrame) -> DataFrame:
     """Pairs of products that share baskets (what one customer buys in one store on one day), and
     how much more often than chance they do."""
     basket = ["customer_id", "store_id", "day"]
-    items = sales.select("customer_id", "store_id", utc_day(F.col("transaction_date")).alias("day"), "product_id").dropna().distinct()
-    baskets = items.select(*basket).distinct().agg(F.count(F.lit(1))).scalar()
+    bought = sales.select("customer_id", "store_id", utc_day(F.col("transaction_date")).alias("day"), "product_id")
+    # Every step below needs all columns of the same rows, so that Spark works them out and shuffles
+    # them once: the joins find their NULL checks in place, and counting baskets looks at their products.
+    items = bought.where(" AND ".join(f"{c} IS NOT NULL" for c in bought.columns)).distinct()
+    sizes = items.groupBy(*basket).agg(F.count("product_id").alias("_size"))
+    baskets = sizes.agg(F.count_if(F.col("_size") > 0)).scalar()
     held = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_held"))
     pairs = (
         items.withColumnRenamed("product_id", "product_a")

@@ -1,5 +1,7 @@
 """Approximate reports stay within their stated error of the exact answers."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import functions as F
 
 from lakeweave.functions import utc_month_start
@@ -37,3 +39,19 @@ def test_quantiles_are_values_near_target_rank(spark):
             lo = sum(1 for x in v if x < got) + 1
             hi = sum(1 for x in v if x <= got)
             assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
+
+
+def test_baskets_are_worked_out_once(spark, tmp_path):
+    day = datetime(2026, 1, 5, tzinfo=timezone.utc)
+    rows = [("c", "s", "p1", day), ("c", "s", "p2", day), ("c", "s", "p2", day), ("d", "s", "p1", day), (None, "s", "p1", day), ("c", "s", "p3", None)]
+    spark.createDataFrame(rows, "customer_id string, store_id string, product_id string, transaction_date timestamp").write.parquet(str(tmp_path / "sales"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Without adaptive execution the plan shows what is reused before it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pairs = reports.products_bought_together(spark.read.parquet(str(tmp_path / "sales")))
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(row) for row in pairs.collect()] == [("p1", "p2", 1, 1.0)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("FileScan") == 1
