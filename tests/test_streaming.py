@@ -218,3 +218,38 @@ def test_files_are_grouped_by_first_line_without_sorting_lines(spark, tmp_path,
     assert found == {"a,b": ["1 x.csv", "3.csv"], "c,d": ["2.csv", "6.csv"], "e": ["4.csv"]}
     assert list(found) == ["a,b", "c,d", "e"]
     assert plans and not any("Sort" in plan for plan in plans)
+
+
+def test_copies_of_messages_are_dropped_without_sorting_the_input(spark, tmp_path):
+    from lakeweave.sources.topic import distinct_messages
+
+    # Made-up messages, one of them stored twice.
+    rows = [record(0, {"order_id": "o0"}), record(0, {"order_id": "o0"}), record(1, {"order_id": "o1"})]
+    spark.createDataFrame(rows, KAFKA_RECORD_SCHEMA).write.parquet(str(tmp_path / "log"))
+    messages = distinct_messages(spark.read.parquet(str(tmp_path / "log")))
+    above, shuffle, below = messages._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")
+    assert shuffle and "Sort" in above and "Sort" not in below
+    assert sorted(row.offset for row in messages.collect()) == [0, 1]
+
+
+def test_decoding_counts_what_it_cannot_read(spark):
+    from pyspark.sql import Observation
+
+    from lakeweave.sources.topic import ORDER_PAYLOAD, decode
+
+    # Made-up messages: one whole, one without a value, one cut off.
+    rows = [record(0, {"order_id": "o0"}), record(1, None), record(2, b'{"order_id": "o2"')]
+    counts = Observation()
+    decoded = decode(spark.createDataFrame(rows, KAFKA_RECORD_SCHEMA), ORDER_PAYLOAD, counts=counts)
+    assert {row.order_id for row in decoded.collect()} == {"o0", None}
+    assert counts.get == {"rows": 3, "undecodable": 2}
+
+
+def test_a_delivery_without_messages_adds_nothing(spark, tmp_path):
+    log, target, checkpoint = str(tmp_path / "log"), str(tmp_path / "bronze"), str(tmp_path / "cp")
+    # A made-up message, then a file that holds none.
+    for n, rows in enumerate([[record(0, {"order_id": "o0"})], []]):
+        spark.createDataFrame(rows, KAFKA_RECORD_SCHEMA).write.parquet(f"{log}/part={n}")
+        run = ingest_topic(message_log_stream(spark, log, recursive=True), "order-stream-v2", ORDER_PAYLOAD, target, checkpoint, CLOCK)
+        assert (run.input_rows, run.rows_written) == (len(rows), len(rows))
+    assert read_bronze(spark, target).count() == 1
