@@ -40,7 +40,7 @@ class RetailModel:
 
     @cached_property
     def silver_transactions(self) -> DataFrame:
-        return silver.silver_transactions(self.staged_transactions)
+        return silver.silver_transactions(silver.identified_transactions(self.raw["raw_transactions"], self.orders))
 
     @cached_property
     def quarantine_transactions(self) -> DataFrame:

@@ -129,6 +129,17 @@ def staged_transactions(raw_transactions: DataFrame, orders: DataFrame) -> DataF
     return first_per_key(unified, ["transaction_id"], STAGED_ORDER).select(*STAGED_COLUMNS)
 
 
+def identified_transactions(raw_transactions: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows of ``staged_transactions`` that have an id, for plans that need no others.
+
+    Few rows share an id, so they are compared after the shuffle only. Dropping some before it
+    too would make every task sort all the rows that it reads.
+    """
+    unified = batch_transactions(raw_transactions).unionByName(stream_transactions(orders))
+    dealt = unified.where(F.col("transaction_id").isNotNull()).repartition("transaction_id")
+    return first_per_key(dealt, ["transaction_id"], STAGED_ORDER).select(*STAGED_COLUMNS)
+
+
 def silver_transactions(staged: DataFrame) -> DataFrame:
     return expect_or_drop(staged, TRANSACTION_RULES)
 

@@ -72,6 +72,26 @@ def test_union_and_dedup_keeps_three_of_four(spark):
     assert {r.source_type for r in staged.collect()} == {"BATCH_CSV", "KAFKA_STREAM"}
 
 
+def test_sales_with_an_id_are_compared_after_the_shuffle_only(spark):
+    landed = spark.createDataFrame(
+        [("1997-01-03", 2, 11, 100, "1"), ("1997-01-03", 2, 11, 100, "5"), (None, None, None, 100, "x")],
+        "transaction_date string, product_id long, customer_id long, store_id long, quantity string",
+    )
+    orders = spark.createDataFrame(
+        [("o1", "2025-01-01", 3, 12, 101, 4), ("o1", "2025-01-02", 3, 12, 101, 4), (None, "2025-01-01", 3, 12, 101, 9), ("batch-100", None, 1, 1, 1, 1)],
+        "order_id string, transaction_date string, product_id long, customer_id long, store_id long, quantity int",
+    )
+    identified = silver.identified_transactions(landed, orders)
+    # What Spark does before the shuffle stands below it in the plan.
+    plan = identified._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(transaction_id") == 1
+    below = plan.split("Exchange hashpartitioning(transaction_id")[1]
+    assert "Sort" not in below and "WindowGroupLimit" not in below
+    staged = silver.staged_transactions(landed, orders)
+    assert sorted(map(str, identified.collect())) == sorted(map(str, staged.where("transaction_id IS NOT NULL").collect()))
+    assert identified.count() == 3
+
+
 def test_store_lookup_is_not_multiplied(spark):
     ts1, ts2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
     stores = spark.createDataFrame(
